@@ -21,6 +21,7 @@ no shuffle.
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import dataclass
 from urllib.parse import urlparse
@@ -58,18 +59,57 @@ def _qualified(spark: SparkSession, root: str):
     return fs, fs.makeQualified(path)
 
 
-def list_stage(spark: SparkSession, root: str) -> list[StagedFile]:
-    """Every file under ``root`` with its stage-relative path, time and size."""
-    fs, qroot = _qualified(spark, root)
-    prefix = qroot.toString().rstrip("/") + "/"
-    found = []
+def _walk_local(base: str):
+    """(relative path, modified ms, size) of every file under a local folder."""
+    stack = [base]
+    while stack:
+        with os.scandir(stack.pop()) as entries:
+            for entry in entries:
+                if entry.is_dir(follow_symlinks=False):
+                    stack.append(entry.path)
+                elif entry.is_file():
+                    st = entry.stat()
+                    yield (os.path.relpath(entry.path, base).replace(os.sep, "/"),
+                           st.st_mtime_ns // 1_000_000, st.st_size)
+
+
+def _walk_arrow(root_uri: str):
+    """The same through pyarrow's file systems (object stores, HDFS)."""
+    from pyarrow import fs as pafs
+    uri = root_uri.replace("s3a://", "s3://", 1)
+    filesystem, base = pafs.FileSystem.from_uri(uri)
+    base = base.rstrip("/")
+    for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
+        if info.type == pafs.FileType.File:
+            yield info.path[len(base) + 1:], info.mtime_ns // 1_000_000, info.size
+
+
+def _walk_hadoop(spark: SparkSession, fs, qroot, prefix: str):
     it = fs.listFiles(qroot, True)
     while it.hasNext():
-        status = it.next()
-        uri = status.getPath().toString()
-        found.append(StagedFile(uri, uri[len(prefix):], status.getModificationTime(),
-                                status.getLen()))
-    return found
+        st = it.next()
+        yield st.getPath().toString()[len(prefix):], st.getModificationTime(), st.getLen()
+
+
+def list_stage(spark: SparkSession, root: str) -> list[StagedFile]:
+    """Every file under ``root`` with its stage-relative path, time and size.
+
+    Listing is metadata only and runs where Spark's own file index runs, on
+    the driver: local folders are walked directly, other stores through
+    pyarrow's file systems, falling back to the Hadoop FileSystem API.
+    """
+    fs, qroot = _qualified(spark, root)
+    root_uri = qroot.toString().rstrip("/")
+    prefix = root_uri + "/"
+    parsed = urlparse(root_uri)
+    if parsed.scheme in ("", "file"):
+        walk = _walk_local(parsed.path)
+    else:
+        try:
+            walk = list(_walk_arrow(root_uri))
+        except Exception:
+            walk = _walk_hadoop(spark, fs, qroot, prefix)
+    return [StagedFile(prefix + rel, rel, modified, size) for rel, modified, size in walk]
 
 
 def stage_files(spark: SparkSession, root: str) -> DataFrame:
