@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from arledger.feeds import AR, AR_MANIFEST_PATTERN, FEEDS, MANIFEST_TABLES, feed_by_manifest
 from arledger.functions import matches_whole
 from arledger.schemas import MANIFEST, MANIFEST_HISTORY
-from arledger.sources.stage import file_records, with_parsed_lines
+from arledger.sources.stage import file_records, files_where, with_parsed_lines
 from arledger.sources.tables import read_or_empty
 
 MANIFEST_COLUMNS = ("filename", "uploadtime", "isflattened")
@@ -146,8 +146,8 @@ def compact(manifests: DataFrame) -> DataFrame:
 
 def flattened_files(contents: DataFrame) -> DataFrame:
     """(manifest_table, filename, uploadtime) of staged, loadable files of each feed."""
-    ok = with_parsed_lines(contents).where(F.col("n_corrupt") == 0).select("filename",
-                                                                          "uploadtime")
+    ok = files_where(with_parsed_lines(contents), F.col("n_corrupt") == 0).select(
+        "filename", "uploadtime")
     return files_for_manifests(ok)
 
 

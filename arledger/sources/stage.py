@@ -227,19 +227,32 @@ def stage_lines(contents: DataFrame) -> DataFrame:
         F.col("l.line").alias("line"), F.col("l.blank").alias("blank"), F.col("l.raw").alias("raw"))
 
 
+def files_where(parsed: DataFrame, cond: Column) -> DataFrame:
+    """The rows of a ``with_parsed_lines`` frame that meet ``cond``.
+
+    A plain filter on the per-file counts would be pushed below the
+    projection that parses the lines, and the parse would then run once for
+    the filter and again for the output.  Selecting through a one-element
+    array and ``explode`` keeps the parse to a single evaluation per line.
+    """
+    packed = F.struct(*[F.col(c) for c in parsed.columns])
+    kept = F.filter(F.array(packed), lambda _: cond)
+    return parsed.select(F.explode(kept).alias("_f")).select("_f.*")
+
+
 def file_records(contents: DataFrame) -> DataFrame:
     """Records of files with no corrupt line: filename, uploadtime, raw."""
-    parsed = with_parsed_lines(contents).where(F.col("n_corrupt") == 0)
-    return (parsed.select("filename", "uploadtime", F.explode("lines").alias("l"))
+    parsed = with_parsed_lines(contents)
+    ok_lines = F.when(F.col("n_corrupt") == 0, F.col("lines"))
+    return (parsed.select("filename", "uploadtime", F.explode(ok_lines).alias("l"))
             .where(F.col("l.raw").isNotNull())
             .select("filename", "uploadtime", F.col("l.raw").alias("raw")))
 
 
 def rejected_files(contents: DataFrame) -> DataFrame:
     """Files holding at least one corrupt line, with the first bad line and the count."""
-    parsed = with_parsed_lines(contents).where(F.col("n_corrupt") > 0)
+    parsed = files_where(with_parsed_lines(contents), F.col("n_corrupt") > 0)
     numbered = F.transform("lines", lambda x, i: F.when(~x["blank"] & x["raw"].isNull(), i + 1))
     first_bad = F.array_min(F.filter(numbered, lambda i: i.isNotNull()))
     return parsed.select("filename", "uploadtime", first_bad.cast("int").alias("first_bad_line"),
                          F.col("n_corrupt").alias("bad_lines"))
-
