@@ -36,3 +36,20 @@ def sampled_late_share(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     return name_clusters(_customers(spark, root))
+
+
+def agency_rating_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted agency rating for paying customers the agency does not rate."""
+    from arledger.operators.models import agency_rating_model as fit
+    agency = read_table(spark, root, "agency_rating", ["customer_name", "rating"])
+    customers = read_table(spark, root, "customer_master",
+                           ["customer_id", "customer_name", "region", "sub_region"])
+    return fit(_payments(spark, root), customers, agency)[0]
+
+
+def late_payment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each open invoice is paid after its due date."""
+    from arledger.operators.models import late_payment_model as fit
+    invoices = read_table(spark, root, "loaded_raw_data")
+    customers = read_table(spark, root, "customer_master")
+    return fit(invoices, _payments(spark, root), customers)[0]
