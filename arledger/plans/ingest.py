@@ -25,7 +25,7 @@ import os
 import re
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.feeds import FEEDS, STAGE_SOURCE_LABEL, Feed, feed_by_key
@@ -109,11 +109,10 @@ def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
         return 0
     contents = stage_contents(spark, stage_root, files=pending).cache()
     try:
-        seen = Observation(f"load_{feed.key}_{run}")
         records = file_records(contents).withColumn("run", F.lit(run).cast("bigint"))
-        (records.observe(seen, F.count(F.lit(1)).alias("n"))
-         .write.mode("overwrite").parquet(os.path.join(wh.staging(feed), f"run={run}")))
-        loaded = int(seen.get["n"])
+        partition = os.path.join(wh.staging(feed), f"run={run}")
+        records.write.mode("overwrite").parquet(partition)
+        loaded = spark.read.parquet(partition).count()
         rejected = rejected_files(contents).withColumn("run", F.lit(run).cast("bigint"))
         append(rejected.select("filename", "uploadtime", "first_bad_line", "bad_lines", "run"),
                wh.quarantine(feed))
@@ -138,10 +137,11 @@ def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: W
     feed = feed_by_key(feed_key)
     contents = stage_contents(spark, stage_root, pattern=manifest_pattern(feed_key),
                               files=listing)
-    seen = Observation(f"manifest_{feed_key}_{time.time_ns()}")
-    wh.manifests.append(feed.manifest_table,
-                        manifest_rows(contents).observe(seen, F.count(F.lit(1)).alias("n")))
-    return int(seen.get["n"])
+    batch = os.path.join(wh.root, "manifest_batches", f"{feed_key}-{time.time_ns()}")
+    manifest_rows(contents).write.parquet(batch)
+    appended = spark.read.parquet(batch)
+    wh.manifests.append(feed.manifest_table, appended)
+    return appended.count()
 
 
 def _record_run(spark: SparkSession, wh: Warehouse, job: str, state: str,

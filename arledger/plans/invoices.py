@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from arledger.operators import invoices as ops
 from arledger.schemas import LOADED_RAW_DATA, LOADED_RAW_DATA_COLUMNS
@@ -84,13 +83,24 @@ def invoice_batch_shape(spark: SparkSession, root: str) -> DataFrame:
 def append_invoice_batch(batch: DataFrame, target: str) -> tuple[int, int]:
     """Check the batch's width, bind it by position and append it to ``target`` in one job.
 
-    Returns (rows appended, width).  The row count is observed during the
-    write itself, so the batch is read once.
+    Returns (rows appended, width).  The batch is written once; its size is
+    counted from the footers of the files the write added.
     """
     bound = ops.bind_invoice_batch(batch)
-    seen = Observation("invoice_batch")
-    append(bound.observe(seen, F.count(F.lit(1)).alias("n_rows")), target)
-    return int(seen.get["n_rows"]), len(batch.columns)
+    before = set(_files(batch.sparkSession, target))
+    append(bound, target)
+    added = [f for f in _files(batch.sparkSession, target) if f not in before]
+    n = batch.sparkSession.read.parquet(*added).count() if added else 0
+    return n, len(batch.columns)
+
+
+def _files(spark: SparkSession, path: str) -> list[str]:
+    """Data files currently in the table folder at ``path``."""
+    from arledger.sources.stage import list_stage
+    try:
+        return [f.uri for f in list_stage(spark, path) if f.filename.endswith(".parquet")]
+    except Exception:
+        return []
 
 
 def invoice_batch_append(spark: SparkSession, root: str) -> DataFrame:
