@@ -185,8 +185,18 @@ def paid_late_invoices(invoices: DataFrame) -> DataFrame:
 
 
 def duplicate_invoice_rows(invoices: DataFrame) -> DataFrame:
-    """Groups of two or more rows equal in all 25 columns (NULL equal to NULL)."""
-    return (invoices.groupBy(*LOADED_RAW_DATA_COLUMNS)
+    """Groups of two or more rows equal in all 25 columns (NULL equal to NULL).
+
+    Equal rows share their (record_number, as_of_date), so keys seen twice are
+    found first with a narrow shuffle of two columns; only the rows of those
+    keys are then grouped on every column.
+    """
+    key = ["record_number", "as_of_date"]
+    repeated = (invoices.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= 2).select(*key))
+    candidates = invoices.join(repeated, [invoices[k].eqNullSafe(repeated[k]) for k in key],
+                               "left_semi")
+    return (candidates.groupBy(*LOADED_RAW_DATA_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("record_number", "as_of_date", "copies"))

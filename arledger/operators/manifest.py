@@ -20,7 +20,7 @@ from arledger.feeds import AR, AR_MANIFEST_PATTERN, FEEDS, MANIFEST_TABLES, feed
 from arledger.functions import matches_whole
 from arledger.schemas import MANIFEST, MANIFEST_HISTORY
 from arledger.sources.stage import file_records, files_where, with_parsed_lines
-from arledger.sources.tables import read_or_empty
+from arledger.sources.tables import append_counted, read_or_empty
 
 MANIFEST_COLUMNS = ("filename", "uploadtime", "isflattened")
 
@@ -57,8 +57,9 @@ class ManifestStore:
     def read(self, table: str) -> DataFrame:
         return read_or_empty(self.spark, self.path(table), MANIFEST)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.select(*MANIFEST_COLUMNS).write.mode("append").parquet(self.path(table))
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Append rows to a manifest table; returns how many were added."""
+        return append_counted(rows.select(*MANIFEST_COLUMNS), self.path(table))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         rows.select(*MANIFEST_COLUMNS).write.mode("overwrite").parquet(self.path(table))

@@ -2,7 +2,7 @@
 
 A job's runs are ordered by ``logical_ts`` then ``run_id``.  Per-job counts are
 plain aggregates (partial on the map side); the order-dependent measures use
-windows partitioned by job.
+positions built per (job, hour), so no window holds all runs of one job.
 """
 
 from __future__ import annotations
@@ -34,20 +34,46 @@ def job_run_summary(runs: DataFrame) -> DataFrame:
                  F.max("logical_ts").alias("last_logical_ts")))
 
 
+def _bucket() -> F.Column:
+    return F.date_trunc("hour", "logical_ts")
+
+
+def run_positions(runs: DataFrame, name: str = "pos") -> DataFrame:
+    """Add each run's 1-based position in its job's (logical_ts, run_id) order.
+
+    The position is the number of the job's runs in earlier hours (from a
+    small per-job, per-hour count table and a running sum over it) plus the
+    run's rank within its own hour.  No window ever holds all of one job's
+    runs, so a job with a large share of the history is spread over as many
+    tasks as it has hours.
+    """
+    bucketed = runs.withColumn("_b", _bucket())
+    counts = bucketed.groupBy("dag_id", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = (Window.partitionBy("dag_id").orderBy("_b")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("dag_id", "_b",
+                            F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
+    local = F.row_number().over(Window.partitionBy("dag_id", "_b")
+                                .orderBy("logical_ts", "run_id"))
+    return (bucketed.withColumn("_local", local)
+            .join(offsets, ["dag_id", "_b"])
+            .withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
+            .drop("_b", "_local", "_before"))
+
+
 def job_failure_streaks(runs: DataFrame) -> DataFrame:
     """Per job with failures: number of failed streaks, the longest and when it began.
 
     Gaps and islands: within a job, the difference between a run's position
     among all runs and its position among failed runs is constant along a
-    streak of consecutive failures, so it identifies the streak.
+    streak of consecutive failures, so it identifies the streak.  Both
+    positions come from ``run_positions``.
     """
-    order = Window.partitionBy("dag_id").orderBy("logical_ts", "run_id")
     failed = F.coalesce(F.col("state") == "failed", F.lit(False))
-    positioned = runs.select("dag_id", "run_id", "logical_ts", failed.alias("failed"),
-                             F.row_number().over(order).alias("pos"))
-    failed_order = Window.partitionBy("dag_id", "failed").orderBy("pos")
-    streak_rows = (positioned.where("failed")
-                   .withColumn("streak", F.col("pos") - F.row_number().over(failed_order)))
+    positioned = run_positions(runs.select("dag_id", "run_id", "logical_ts",
+                                           failed.alias("failed")))
+    failed_runs = run_positions(positioned.where("failed"), name="fpos")
+    streak_rows = failed_runs.withColumn("streak", F.col("pos") - F.col("fpos"))
     streaks = (streak_rows.groupBy("dag_id", "streak")
                .agg(F.count(F.lit(1)).alias("length"), F.min("pos").alias("first_pos"),
                     F.min_by("logical_ts", "pos").alias("start")))
@@ -62,14 +88,14 @@ def job_failure_streaks(runs: DataFrame) -> DataFrame:
 
 def superseded_unfinished_runs(runs: DataFrame) -> DataFrame:
     """Unfinished runs for which the same job has a later run, with how many."""
-    order = Window.partitionBy("dag_id").orderBy("logical_ts", "run_id")
-    whole = Window.partitionBy("dag_id")
     unfinished = F.col("end_date").isNull() & (
         F.col("state").isNull() | ~F.col("state").isin(*FINISHED_STATES))
-    ranked = runs.select("dag_id", "run_id", "state", "logical_ts", unfinished.alias("open"),
-                         (F.count(F.lit(1)).over(whole) - F.row_number().over(order))
-                         .alias("later_runs"))
-    return (ranked.where(F.col("open") & (F.col("later_runs") > 0))
+    totals = runs.groupBy("dag_id").agg(F.count(F.lit(1)).alias("_total"))
+    positioned = run_positions(runs.select("dag_id", "run_id", "state", "logical_ts",
+                                           unfinished.alias("open")))
+    ranked = (positioned.where("open").join(totals, "dag_id")
+              .withColumn("later_runs", F.col("_total") - F.col("pos")))
+    return (ranked.where(F.col("later_runs") > 0)
             .select("dag_id", "run_id", "state", "logical_ts", "later_runs"))
 
 

@@ -137,11 +137,7 @@ def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: W
     feed = feed_by_key(feed_key)
     contents = stage_contents(spark, stage_root, pattern=manifest_pattern(feed_key),
                               files=listing)
-    batch = os.path.join(wh.root, "manifest_batches", f"{feed_key}-{time.time_ns()}")
-    manifest_rows(contents).write.parquet(batch)
-    appended = spark.read.parquet(batch)
-    wh.manifests.append(feed.manifest_table, appended)
-    return appended.count()
+    return wh.manifests.append(feed.manifest_table, manifest_rows(contents))
 
 
 def _record_run(spark: SparkSession, wh: Warehouse, job: str, state: str,

@@ -8,7 +8,7 @@ from arledger.operators import invoices as ops
 from arledger.schemas import LOADED_RAW_DATA, LOADED_RAW_DATA_COLUMNS
 from arledger.session import fresh_dir
 from arledger.sources import keyed_table
-from arledger.sources.tables import append, read_table
+from arledger.sources.tables import append, append_counted, read_table
 
 UPSERT_COLUMNS = ("record_number", "as_of_date", "customer_id", "state", "when_modified",
                   "date_fully_paid", "total_amount", "total_paid", "total_due", "total_due_base")
@@ -83,24 +83,9 @@ def invoice_batch_shape(spark: SparkSession, root: str) -> DataFrame:
 def append_invoice_batch(batch: DataFrame, target: str) -> tuple[int, int]:
     """Check the batch's width, bind it by position and append it to ``target`` in one job.
 
-    Returns (rows appended, width).  The batch is written once; its size is
-    counted from the footers of the files the write added.
+    Returns (rows appended, width).
     """
-    bound = ops.bind_invoice_batch(batch)
-    before = set(_files(batch.sparkSession, target))
-    append(bound, target)
-    added = [f for f in _files(batch.sparkSession, target) if f not in before]
-    n = batch.sparkSession.read.parquet(*added).count() if added else 0
-    return n, len(batch.columns)
-
-
-def _files(spark: SparkSession, path: str) -> list[str]:
-    """Data files currently in the table folder at ``path``."""
-    from arledger.sources.stage import list_stage
-    try:
-        return [f.uri for f in list_stage(spark, path) if f.filename.endswith(".parquet")]
-    except Exception:
-        return []
+    return append_counted(ops.bind_invoice_batch(batch), target), len(batch.columns)
 
 
 def invoice_batch_append(spark: SparkSession, root: str) -> DataFrame:

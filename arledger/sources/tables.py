@@ -42,6 +42,27 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def _data_files(spark: SparkSession, path: str) -> set[str]:
+    from arledger.sources.stage import list_stage
+    try:
+        return {f.uri for f in list_stage(spark, path) if f.filename.endswith(".parquet")}
+    except Exception:
+        return set()
+
+
+def append_counted(df: DataFrame, path: str) -> int:
+    """Append rows to a Parquet table and return how many the write added.
+
+    The rows are written once; the count comes from the footers of the files
+    the write added, so the input is not evaluated a second time.
+    """
+    spark = df.sparkSession
+    before = _data_files(spark, path)
+    append(df, path)
+    added = sorted(_data_files(spark, path) - before)
+    return spark.read.parquet(*added).count() if added else 0
+
+
 def replace(df: DataFrame, path: str) -> None:
     """Replace a Parquet table in full; no rows of earlier runs remain."""
     df.write.mode("overwrite").parquet(path)

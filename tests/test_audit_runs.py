@@ -64,3 +64,20 @@ def test_hand_sized_audit_cases(spark):
         assert prefix == r.jobName and 0 <= int(n) <= 100
     rejected = {(r.dagId, r.reason) for r in ops.rejected_requests(requests, runs).collect()}
     assert rejected == {("", "no job name"), (None, "no job name"), ("none", "no runs")}
+
+
+def test_positions_cross_hour_buckets(spark):
+    # one job, runs spread over three hours, failures spanning an hour boundary
+    rows = [("j", i, _ts(f"2024-01-01 0{h}:{m:02d}:00"), st, None, None)
+            for i, (h, m, st) in enumerate([(1, 0, "success"), (1, 50, "failed"), (2, 5, "failed"),
+                                            (2, 30, "failed"), (3, 0, "running"),
+                                            (3, 10, "failed")])]
+    runs = spark.createDataFrame(rows, "dag_id STRING, run_id BIGINT, logical_ts TIMESTAMP, "
+                                 "state STRING, start_date TIMESTAMP, end_date TIMESTAMP")
+    pos = {r.run_id: r.pos for r in run_ops.run_positions(runs).collect()}
+    assert pos == {i: i + 1 for i in range(6)}
+    streak = run_ops.job_failure_streaks(runs).collect()[0]
+    assert (streak.n_streaks, streak.longest_streak) == (2, 3)
+    assert streak.streak_start == _ts("2024-01-01 01:50:00")
+    stuck = {r.run_id: r.later_runs for r in run_ops.superseded_unfinished_runs(runs).collect()}
+    assert stuck == {4: 1}
