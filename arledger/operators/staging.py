@@ -75,17 +75,15 @@ def late_arriving_files(files: DataFrame, max_lag_days: int = 7) -> DataFrame:
 def duplicate_content_files(contents: DataFrame) -> DataFrame:
     """Files whose content equals another file's, with the group's first name and size.
 
-    Candidates are found by a content hash, so only files that may be copies
-    shuffle their content; equality is then decided on the content itself.
+    Files are grouped by (SHA-256 of the content, content length), so the
+    stage is read once and only one small row per file is shuffled.
     """
-    hashed = contents.select("filename", "content", F.sha2("content", 256).alias("h"))
-    shared = (hashed.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= 2).select("h"))
-    candidates = hashed.join(shared, "h", "left_semi")
-    group = Window.partitionBy("content")
-    return (candidates.select("filename",
-                              F.min("filename").over(group).alias("first_filename"),
-                              F.count(F.lit(1)).over(group).alias("copies"))
+    keyed = contents.select("filename", F.sha2("content", 256).alias("h"),
+                            F.length("content").alias("n"))
+    group = Window.partitionBy("h", "n")
+    return (keyed.select("filename",
+                         F.min("filename").over(group).alias("first_filename"),
+                         F.count(F.lit(1)).over(group).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

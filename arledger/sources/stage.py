@@ -30,8 +30,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arledger.functions import matches_whole
-
 WHITESPACE = " \t\n\r\x0b\x0c"
 
 FILE_SCHEMA = "uri STRING, filename STRING, modified_ms BIGINT, size BIGINT"
@@ -165,15 +163,13 @@ def stage_contents(spark: SparkSession, root: str, pattern: str | None = None,
     empty = [f for f in listing if f.size == 0]
     parts = []
     if visible:
-        if files is None:
+        if files is None and pattern is None:
             scan = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
         else:
             scan = spark.read.text([f.uri for f in visible], wholetext=True)
         scan = scan.select(_relative_name(F.col("_metadata.file_path"), root_uri).alias("filename"),
                            F.col("_metadata.file_modification_time").alias("uploadtime"),
                            F.col("value").alias("content"))
-        if pattern is not None:
-            scan = scan.where(matches_whole("filename", pattern))
         parts.append(scan)
     if hidden:
         rows = [(f.uri, f.filename, f.modified_ms, f.size) for f in hidden]
