@@ -38,27 +38,35 @@ def _bucket() -> F.Column:
     return F.date_trunc("hour", "logical_ts")
 
 
-def run_positions(runs: DataFrame, name: str = "pos") -> DataFrame:
+def run_positions(runs: DataFrame, name: str = "pos", flag: str | None = None) -> DataFrame:
     """Add each run's 1-based position in its job's (logical_ts, run_id) order.
 
     The position is the number of the job's runs in earlier hours (from a
     small per-job, per-hour count table and a running sum over it) plus the
     run's rank within its own hour.  No window ever holds all of one job's
     runs, so a job with a large share of the history is spread over as many
-    tasks as it has hours.
+    tasks as it has hours.  With ``flag`` (a boolean column), ``<name>_flag``
+    also gives each flagged run its position among the job's flagged runs.
     """
     bucketed = runs.withColumn("_b", _bucket())
-    counts = bucketed.groupBy("dag_id", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    is_flag = F.col(flag).cast("int") if flag else F.lit(0)
+    counts = bucketed.groupBy("dag_id", "_b").agg(F.count(F.lit(1)).alias("_c"),
+                                                   F.sum(is_flag).alias("_cf"))
     earlier = (Window.partitionBy("dag_id").orderBy("_b")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("dag_id", "_b",
-                            F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
-    local = F.row_number().over(Window.partitionBy("dag_id", "_b")
-                                .orderBy("logical_ts", "run_id"))
-    return (bucketed.withColumn("_local", local)
-            .join(offsets, ["dag_id", "_b"])
-            .withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
-            .drop("_b", "_local", "_before"))
+                            F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"),
+                            F.coalesce(F.sum("_cf").over(earlier), F.lit(0)).alias("_before_f"))
+    in_hour = (Window.partitionBy("dag_id", "_b").orderBy("logical_ts", "run_id")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    out = (bucketed.withColumn("_local", F.count(F.lit(1)).over(in_hour))
+           .withColumn("_local_f", F.sum(is_flag).over(in_hour))
+           .join(offsets, ["dag_id", "_b"])
+           .withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint")))
+    if flag:
+        out = out.withColumn(f"{name}_flag", (F.col("_before_f") + F.col("_local_f"))
+                             .cast("bigint"))
+    return out.drop("_b", "_local", "_local_f", "_before", "_before_f")
 
 
 def job_failure_streaks(runs: DataFrame) -> DataFrame:
@@ -67,13 +75,13 @@ def job_failure_streaks(runs: DataFrame) -> DataFrame:
     Gaps and islands: within a job, the difference between a run's position
     among all runs and its position among failed runs is constant along a
     streak of consecutive failures, so it identifies the streak.  Both
-    positions come from ``run_positions``.
+    positions come from one ``run_positions`` pass.
     """
     failed = F.coalesce(F.col("state") == "failed", F.lit(False))
     positioned = run_positions(runs.select("dag_id", "run_id", "logical_ts",
-                                           failed.alias("failed")))
-    failed_runs = run_positions(positioned.where("failed"), name="fpos")
-    streak_rows = failed_runs.withColumn("streak", F.col("pos") - F.col("fpos"))
+                                           failed.alias("failed")), flag="failed")
+    streak_rows = (positioned.where("failed")
+                   .withColumn("streak", F.col("pos") - F.col("pos_flag")))
     streaks = (streak_rows.groupBy("dag_id", "streak")
                .agg(F.count(F.lit(1)).alias("length"), F.min("pos").alias("first_pos"),
                     F.min_by("logical_ts", "pos").alias("start")))

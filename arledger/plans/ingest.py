@@ -3,8 +3,9 @@
 Warehouse layout under one root folder:
 
 - ``staging/<STAGING_TABLE>/run=<n>/``  records loaded by run ``n`` (raw variant)
-- ``loaded/<FEED>/``                    files handled per run: the load's saved state
-- ``quarantine/<FEED>/``                files rejected for an unparsable line
+- ``loaded/<FEED>/run=<n>/``            files run ``n`` handled, loaded or rejected (with the
+                                        first unparsable line): the load's saved state and
+                                        its quarantine list
 - ``manifest/<MANIFEST_TABLE>/``        manifest rows
 - ``job_runs/``, ``audit_log/``         run history of these jobs and their audit rows
 
@@ -32,14 +33,15 @@ from arledger.feeds import FEEDS, STAGE_SOURCE_LABEL, Feed, feed_by_key
 from arledger.operators import audit as audit_ops
 from arledger.operators.manifest import ManifestStore, manifest_pattern, manifest_rows
 from arledger.schemas import JOB_RUNS
-from arledger.sources.stage import (StagedFile, file_records, list_stage, rejected_files,
-                                    stage_contents)
+from arledger.sources.stage import (StagedFile, file_records, list_stage, stage_contents,
+                                    with_parsed_lines)
 from arledger.sources.tables import append, read_or_empty
 
-STATE_SCHEMA = "filename STRING, uploadtime TIMESTAMP, run BIGINT, status STRING"
-STAGING_SCHEMA = "filename STRING, uploadtime TIMESTAMP, raw VARIANT, run BIGINT"
-QUARANTINE_SCHEMA = ("filename STRING, uploadtime TIMESTAMP, first_bad_line INT, "
-                     "bad_lines BIGINT, run BIGINT")
+STATE_SCHEMA = ("filename STRING, uploadtime TIMESTAMP, status STRING, n_records BIGINT, "
+                "first_bad_line INT, bad_lines BIGINT")
+STAGING_SCHEMA = "filename STRING, uploadtime TIMESTAMP, raw VARIANT"
+
+_RUN_FOLDER = re.compile(r"run=(\d+)/_SUCCESS")
 
 
 class Warehouse:
@@ -55,9 +57,6 @@ class Warehouse:
     def state(self, feed: Feed) -> str:
         return os.path.join(self.root, "loaded", feed.key)
 
-    def quarantine(self, feed: Feed) -> str:
-        return os.path.join(self.root, "quarantine", feed.key)
-
     @property
     def manifests(self) -> ManifestStore:
         return ManifestStore(self.spark, os.path.join(self.root, "manifest"))
@@ -70,59 +69,93 @@ class Warehouse:
     def audit_log(self) -> str:
         return os.path.join(self.root, "audit_log")
 
+    def _written_runs(self, path: str) -> list[int]:
+        """Run folders under ``path`` whose write completed (they hold ``_SUCCESS``)."""
+        try:
+            listing = list_stage(self.spark, path)
+        except (FileNotFoundError, OSError):
+            return []
+        return sorted(int(m.group(1)) for f in listing
+                      if (m := _RUN_FOLDER.fullmatch(f.filename)))
+
+    def committed_runs(self, feed: Feed) -> list[int]:
+        """Runs whose saved state was written in full."""
+        return self._written_runs(self.state(feed))
+
+    def _runs_of(self, path: str, schema: str, runs: list[int]) -> DataFrame:
+        present = set(self._written_runs(path))
+        existing = [os.path.join(path, f"run={n}") for n in runs if n in present]
+        if not existing:
+            return self.spark.createDataFrame([], schema + ", run BIGINT")
+        return (self.spark.read.schema(schema).option("basePath", path).parquet(*existing)
+                .withColumn("run", F.col("run").cast("bigint")))
+
     def read_state(self, feed: Feed) -> DataFrame:
-        return read_or_empty(self.spark, self.state(feed), STATE_SCHEMA)
+        """Every file a committed run handled, with its status and the run number."""
+        return self._runs_of(self.state(feed), STATE_SCHEMA, self.committed_runs(feed))
 
     def read_staging(self, feed: Feed) -> DataFrame:
-        """Committed staging rows: runs that reached the saved state."""
-        rows = read_or_empty(self.spark, self.staging(feed), STAGING_SCHEMA)
-        committed = self.read_state(feed).select("run").distinct()
-        return rows.join(committed, "run", "left_semi").select("filename", "uploadtime", "raw")
+        """Staging rows of committed runs; a run that stopped before its state is left out."""
+        rows = self._runs_of(self.staging(feed), STAGING_SCHEMA, self.committed_runs(feed))
+        return rows.select("filename", "uploadtime", "raw")
+
+    def read_quarantine(self, feed: Feed) -> DataFrame:
+        """Files the loads rejected for an unparsable line, with where the first one is."""
+        return (self.read_state(feed).where(F.col("status") == "rejected")
+                .select("filename", "uploadtime", "first_bad_line", "bad_lines", "run"))
 
 
 def _pending_files(spark: SparkSession, wh: Warehouse, feed: Feed,
-                   listing: list[StagedFile]) -> tuple[list[StagedFile], int]:
-    """The feed's staged files not yet in its saved state, and the next run number."""
-    state = wh.read_state(feed)
-    summary = state.agg(F.max("run").alias("last")).first()
-    next_run = (summary["last"] or 0) + 1
+                   listing: list[StagedFile]) -> list[StagedFile]:
+    """The feed's staged files whose (path, time) no committed run has handled."""
     rx = re.compile(feed.load_pattern)
     mine = [f for f in listing if rx.fullmatch(f.filename)]
-    if not mine:
-        return [], next_run
+    if not mine or not wh.committed_runs(feed):
+        return mine
     frame = spark.createDataFrame([(f.filename, f.modified_ms) for f in mine],
                                   "filename STRING, modified_ms BIGINT")
     frame = frame.select("filename", "modified_ms",
                          F.timestamp_millis("modified_ms").alias("uploadtime"))
-    seen = state.select("filename", "uploadtime")
+    seen = wh.read_state(feed).select("filename", "uploadtime")
     new = {(r["filename"], r["modified_ms"])
            for r in frame.join(seen, ["filename", "uploadtime"], "left_anti").collect()}
-    return [f for f in mine if (f.filename, f.modified_ms) in new], next_run
+    return [f for f in mine if (f.filename, f.modified_ms) in new]
+
+
+def _file_status(contents: DataFrame) -> DataFrame:
+    """Per file: loaded or rejected, its records, and the first unparsable line."""
+    parsed = with_parsed_lines(contents)
+    numbered = F.transform("lines", lambda x, i: F.when(~x["blank"] & x["raw"].isNull(), i + 1))
+    rejected = F.col("n_corrupt") > 0
+    return parsed.select(
+        "filename", "uploadtime",
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
+        F.when(rejected, F.lit(0)).otherwise(F.col("n_records")).cast("bigint")
+        .alias("n_records"),
+        F.array_min(F.filter(numbered, lambda i: i.isNotNull())).cast("int")
+        .alias("first_bad_line"),
+        F.col("n_corrupt").alias("bad_lines"))
 
 
 def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
               listing: list[StagedFile] | None = None) -> int:
-    """Load the feed's newly staged files into its staging table; return rows loaded."""
+    """Load the feed's newly staged files into its staging table; return rows loaded.
+
+    The run writes its records to its own staging partition, then its per-file
+    status to its own state folder; the state folder is the commit point.
+    """
     listing = list_stage(spark, stage_root) if listing is None else listing
-    pending, run = _pending_files(spark, wh, feed, listing)
+    run = max(wh.committed_runs(feed), default=0) + 1
+    pending = _pending_files(spark, wh, feed, listing)
     if not pending:
         return 0
     contents = stage_contents(spark, stage_root, files=pending).cache()
     try:
-        records = file_records(contents).withColumn("run", F.lit(run).cast("bigint"))
         partition = os.path.join(wh.staging(feed), f"run={run}")
-        records.write.mode("overwrite").parquet(partition)
+        file_records(contents).write.mode("overwrite").parquet(partition)
         loaded = spark.read.parquet(partition).count()
-        rejected = rejected_files(contents).withColumn("run", F.lit(run).cast("bigint"))
-        append(rejected.select("filename", "uploadtime", "first_bad_line", "bad_lines", "run"),
-               wh.quarantine(feed))
-        bad = rejected.select("filename", "uploadtime")
-        state = (contents.select("filename", "uploadtime")
-                 .join(bad.withColumn("status", F.lit("rejected")),
-                       ["filename", "uploadtime"], "left")
-                 .select("filename", "uploadtime", F.lit(run).cast("bigint").alias("run"),
-                         F.coalesce("status", F.lit("loaded")).alias("status")))
-        append(state, wh.state(feed))
+        (_file_status(contents).write.mode("overwrite")
+         .parquet(os.path.join(wh.state(feed), f"run={run}")))
     finally:
         contents.unpersist()
     return loaded

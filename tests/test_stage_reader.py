@@ -64,7 +64,7 @@ def test_feed_loads_follow_whole_path_patterns(spark, tmp_path):
                       ("_ar_details_hidden.json", 8)}
     assert ingest.load_feed(spark, stage_root, PAYMENT, wh) == 1
     assert ingest.load_feed(spark, stage_root, CUSTOMER, wh) == 0
-    bad = spark.read.parquet(wh.quarantine(CUSTOMER)).collect()
+    bad = wh.read_quarantine(CUSTOMER).collect()
     assert [(r.filename, r.first_bad_line, r.bad_lines) for r in bad] == [
         ("customer_details_bad.json", 2, 1)]
     # a second run finds nothing new; a new file adds only its own rows
@@ -84,3 +84,20 @@ def test_manifest_pattern_is_looser_for_ar(spark, tmp_path):
     assert "ar_details_xjson" in names and "ar_details_3.json.bak" not in names
     assert ingest.register_manifest(spark, stage_root, AR.key, wh) == 8
     assert wh.manifests.read(AR.manifest_table).count() == 16
+
+
+def test_stopped_run_is_invisible_and_redone(spark, tmp_path):
+    stage_root = str(tmp_path / "stage")
+    _write_stage(stage_root)
+    wh = ingest.Warehouse(spark, str(tmp_path / "wh"))
+    assert ingest.load_feed(spark, stage_root, AR, wh) == 7
+    # a second run that wrote its staging rows but stopped before its saved state
+    staging = wh.staging(AR)
+    spark.read.parquet(os.path.join(staging, "run=1")).write.parquet(
+        os.path.join(staging, "run=2"))
+    assert wh.read_staging(AR).count() == 7
+    with open(os.path.join(stage_root, "ar_details_late.json"), "w") as fh:
+        fh.write('{"a": 12}')
+    assert ingest.load_feed(spark, stage_root, AR, wh) == 1
+    assert wh.committed_runs(AR) == [1, 2]
+    assert wh.read_staging(AR).count() == 8
