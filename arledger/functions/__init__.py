@@ -11,7 +11,10 @@ from arledger.functions.columns import (
     on_time_score,
     python_time_text,
     rating_bucket,
+    utc_date,
+    utc_week_start,
 )
 
 __all__ = ["audit_message", "audit_run_id", "delayed_time", "file_extension", "is_late",
-           "late_flag", "matches_whole", "on_time_score", "python_time_text", "rating_bucket"]
+           "late_flag", "matches_whole", "on_time_score", "python_time_text", "rating_bucket",
+           "utc_date", "utc_week_start"]

@@ -85,6 +85,17 @@ def python_time_text(ts: str | Column) -> Column:
     return F.coalesce(text, F.lit("None"))
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+
+
+def utc_week_start(ts: str | Column) -> Column:
+    """The Monday on or before the UTC date of a timestamp."""
+    d = utc_date(ts)
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
+
+
 def matches_whole(path: str | Column, pattern: str) -> Column:
     """True when the regex matches the entire string, case-sensitively.
 

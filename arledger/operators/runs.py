@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.feeds import FEEDS
+from arledger.functions import utc_date
 
 FINISHED_STATES = ("success", "failed", "skipped", "upstream_failed")
 
@@ -109,7 +110,7 @@ def superseded_unfinished_runs(runs: DataFrame) -> DataFrame:
 
 def run_state_daily_counts(runs: DataFrame) -> DataFrame:
     """Runs and distinct jobs per UTC logical date and state."""
-    return (runs.groupBy(F.to_date("logical_ts").alias("day"), "state")
+    return (runs.groupBy(utc_date("logical_ts").alias("day"), "state")
             .agg(F.count(F.lit(1)).alias("n_runs"),
                  F.countDistinct("dag_id").alias("n_jobs")))
 
@@ -117,7 +118,7 @@ def run_state_daily_counts(runs: DataFrame) -> DataFrame:
 def feed_schedule_gaps(runs: DataFrame, jobs=tuple(f.job_name for f in FEEDS)) -> DataFrame:
     """Weekly slots, from each feed job's first to last run date, with no run that day."""
     feed_runs = runs.where(F.col("dag_id").isin(*jobs)).select(
-        "dag_id", F.to_date("logical_ts").alias("day"))
+        "dag_id", utc_date("logical_ts").alias("day"))
     span = feed_runs.groupBy("dag_id").agg(F.min("day").alias("first"),
                                            F.max("day").alias("last"))
     slots = span.select("dag_id", F.explode(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.feeds import AR, AR_MANIFEST_PATTERN, CUSTOMER, FEEDS, PAYMENT
-from arledger.functions import file_extension, matches_whole
+from arledger.functions import file_extension, matches_whole, utc_date, utc_week_start
 from arledger.schemas import CUSTOMER_RECORD_FIELDS, LOADED_RAW_DATA_FIELDS, PAYMENT_RECORD_FIELDS
 from arledger.sources.stage import rejected_files, stage_lines, with_parsed_lines
 
@@ -68,7 +68,7 @@ def late_arriving_files(files: DataFrame, max_lag_days: int = 7) -> DataFrame:
     digits = F.regexp_extract(base, r"(?is)^(?:(?!details_).)*details_(\d{8})", 1)
     data_date = F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
     out = files.select("filename", data_date.alias("data_date"), "uploadtime")
-    out = out.withColumn("lag_days", F.datediff(F.to_date("uploadtime"), "data_date"))
+    out = out.withColumn("lag_days", F.datediff(utc_date("uploadtime"), "data_date"))
     return out.where(F.col("data_date").isNotNull() & (F.col("lag_days") > max_lag_days))
 
 
@@ -98,7 +98,7 @@ def feed_weekly_volume(contents: DataFrame) -> DataFrame:
     """Files, rejected files and loadable records per feed and ISO week of arrival."""
     per_file = with_parsed_lines(contents).select(
         feed_of("filename").alias("feed"),
-        F.to_date(F.date_trunc("week", "uploadtime")).alias("week_start"),
+        utc_week_start("uploadtime").alias("week_start"),
         (F.col("n_corrupt") > 0).alias("rejected"), "n_records")
     return (per_file.where(F.col("feed").isNotNull())
             .groupBy("feed", "week_start")

@@ -42,13 +42,23 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared checkpoint folder configured for this session."""
+    """The shared checkpoint folder configured for this session.
+
+    When none is configured, a local-mode session (everything runs on one
+    machine) gets a private folder; a cluster session must name shared storage
+    in ``spark.checkpoint.dir``.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root is not None:
+            spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir()
     if root is None and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="arledger-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 

@@ -5,7 +5,7 @@ import pytest
 from arledger.operators import audit as ops
 from arledger.operators import runs as run_ops
 from arledger.plans import audit as jobs
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_rows, normalize
 
 CASES = [
     ("audit_log", jobs.audit_log, ops.AUDIT_LOG_SQL),
@@ -81,3 +81,17 @@ def test_positions_cross_hour_buckets(spark):
     assert streak.streak_start == _ts("2024-01-01 01:50:00")
     stuck = {r.run_id: r.later_runs for r in run_ops.superseded_unfinished_runs(runs).collect()}
     assert stuck == {4: 1}
+
+
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in (
+    "audit_log_text_times", "run_state_daily_counts", "feed_schedule_gaps", "job_run_summary")],
+    ids=["text_times", "daily", "gaps", "summary"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf01, name, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = job(spark, sf01)
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert normalize([tuple(r) for r in rows]) == normalize(duck_rows(sf01, sql))
