@@ -35,7 +35,7 @@ from arledger.operators.manifest import ManifestStore, manifest_pattern, manifes
 from arledger.schemas import JOB_RUNS
 from arledger.sources.stage import (StagedFile, file_records, list_stage, stage_contents,
                                     with_parsed_lines)
-from arledger.sources.tables import append, read_or_empty
+from arledger.sources.tables import append
 
 STATE_SCHEMA = ("filename STRING, uploadtime TIMESTAMP, status STRING, n_records BIGINT, "
                 "first_bad_line INT, bad_lines BIGINT")

@@ -124,7 +124,7 @@ def _read_text(uri: str) -> str:
             data = fh.read()
     else:
         from pyarrow import fs as pafs
-        filesystem, path = pafs.FileSystem.from_uri(uri)
+        filesystem, path = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         with filesystem.open_input_stream(path) as fh:
             data = fh.read()
     return data.decode("utf-8", errors="replace")
