@@ -101,3 +101,22 @@ def test_stopped_run_is_invisible_and_redone(spark, tmp_path):
     assert ingest.load_feed(spark, stage_root, AR, wh) == 1
     assert wh.committed_runs(AR) == [1, 2]
     assert wh.read_staging(AR).count() == 8
+
+
+def test_unknown_feed_type_is_an_error(spark, tmp_path):
+    import pytest
+    wh = ingest.Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(ValueError):
+        ingest.register_manifest(spark, str(tmp_path), "INVOICE_DATA", wh)
+
+
+def test_failed_feed_job_is_recorded_and_audited(spark, tmp_path):
+    import pytest
+    wh = ingest.Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(Exception):
+        ingest.ingest_feed(spark, str(tmp_path / "no_such_stage"), AR, wh)
+    runs = spark.read.parquet(wh.job_runs).collect()
+    assert [(r.dag_id, r.state) for r in runs] == [(AR.job_name, "failed")]
+    audit = spark.read.parquet(wh.audit_log).collect()
+    assert [(r.jobName, r.status, r.message, r.desc) for r in audit] == [
+        (AR.job_name, "failed", "DAG failed", "AR data json file load - 0rows")]
