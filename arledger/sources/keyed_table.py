@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 BUCKET = "bucket"
 
@@ -54,7 +55,8 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
          .partitionBy(BUCKET).parquet(target))
         return
     touched = incoming.select(BUCKET).distinct()
-    stored = (spark.read.parquet(target)
+    stored_schema = StructType(batch.schema.fields + [StructField(BUCKET, IntegerType())])
+    stored = (spark.read.schema(stored_schema).parquet(target)
               .join(touched, BUCKET, "left_semi")
               .withColumn("_incoming", F.lit(0)))
     combined = stored.select(*columns, "_incoming", BUCKET).unionByName(
