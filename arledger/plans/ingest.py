@@ -26,14 +26,16 @@ import os
 import re
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.feeds import FEEDS, STAGE_SOURCE_LABEL, Feed, feed_by_key
 from arledger.operators import audit as audit_ops
-from arledger.operators.manifest import ManifestStore, manifest_pattern, manifest_rows
+from arledger.operators.manifest import ManifestStore, manifest_pattern
 from arledger.schemas import JOB_RUNS
-from arledger.sources.stage import (StagedFile, file_records, list_stage, stage_contents,
+from arledger.sources.stage import (StagedFile, file_records, line_rows, list_stage,
+                                    loadable_records, parse_line_rows, stage_contents,
                                     with_parsed_lines)
 from arledger.sources.tables import append
 
@@ -122,19 +124,74 @@ def _pending_files(spark: SparkSession, wh: Warehouse, feed: Feed,
     return [f for f in mine if (f.filename, f.modified_ms) in new]
 
 
-def _file_status(contents: DataFrame) -> DataFrame:
-    """Per file: loaded or rejected, its records, and the first unparsable line."""
-    parsed = with_parsed_lines(contents)
-    numbered = F.transform("lines", lambda x, i: F.when(~x["blank"] & x["raw"].isNull(), i + 1))
-    rejected = F.col("n_corrupt") > 0
-    return parsed.select(
-        "filename", "uploadtime",
-        F.when(rejected, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
-        F.when(rejected, F.lit(0)).otherwise(F.col("n_records")).cast("bigint")
-        .alias("n_records"),
-        F.array_min(F.filter(numbered, lambda i: i.isNotNull())).cast("int")
-        .alias("first_bad_line"),
-        F.col("n_corrupt").alias("bad_lines"))
+# Files up to this size are read whole, one row per file, so rejecting a file
+# needs no shuffle; larger files are read line by line and split across tasks.
+WHOLE_FILE_BYTES = 128 * 1024 * 1024
+
+
+class _RunInput:
+    """The files of one run, read and parsed once and kept for the run's writes."""
+
+    def __init__(self, spark: SparkSession, stage_root: str, files: list[StagedFile]):
+        self.spark = spark
+        self.files = files
+        small = [f for f in files if f.size <= WHOLE_FILE_BYTES]
+        self.large = [f for f in files if f.size > WHOLE_FILE_BYTES]
+        self.contents = (stage_contents(spark, stage_root, files=small).cache()
+                         if small else None)
+        self.lines = (parse_line_rows(line_rows(spark, stage_root, self.large))
+                      .persist(StorageLevel.MEMORY_AND_DISK) if self.large else None)
+
+    def records(self) -> DataFrame:
+        """Records of files with no unparsable line: filename, uploadtime, raw."""
+        parts = []
+        if self.contents is not None:
+            parts.append(file_records(self.contents))
+        if self.lines is not None:
+            parts.append(loadable_records(self.lines))
+        if not parts:
+            return self.spark.createDataFrame([], "filename STRING, uploadtime TIMESTAMP, "
+                                                  "raw VARIANT")
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def status(self) -> DataFrame:
+        """Per file: loaded or rejected, its records and the first unparsable line.
+
+        Line positions are known for files read whole; for the large files
+        read line by line the first bad line is left NULL.
+        """
+        parts = []
+        if self.contents is not None:
+            parsed = with_parsed_lines(self.contents)
+            numbered = F.transform("lines",
+                                   lambda x, i: F.when(~x["blank"] & x["raw"].isNull(), i + 1))
+            bad = F.col("n_corrupt") > 0
+            parts.append(parsed.select(
+                "filename", "uploadtime",
+                F.when(bad, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
+                F.when(bad, F.lit(0)).otherwise(F.col("n_records")).cast("bigint")
+                .alias("n_records"),
+                F.array_min(F.filter(numbered, lambda i: i.isNotNull())).cast("int")
+                .alias("first_bad_line"),
+                F.col("n_corrupt").cast("bigint").alias("bad_lines")))
+        if self.lines is not None:
+            per_file = self.lines.groupBy("filename", "uploadtime").agg(
+                F.count("raw").alias("records"),
+                F.count(F.when(F.col("corrupt"), 1)).alias("bad"))
+            bad = F.col("bad") > 0
+            parts.append(per_file.select(
+                "filename", "uploadtime",
+                F.when(bad, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
+                F.when(bad, F.lit(0)).otherwise(F.col("records")).cast("bigint")
+                .alias("n_records"),
+                F.lit(None).cast("int").alias("first_bad_line"),
+                F.col("bad").cast("bigint").alias("bad_lines")))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def release(self) -> None:
+        for df in (self.contents, self.lines):
+            if df is not None:
+                df.unpersist()
 
 
 def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
@@ -149,15 +206,15 @@ def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
     pending = _pending_files(spark, wh, feed, listing)
     if not pending:
         return 0
-    contents = stage_contents(spark, stage_root, files=pending).cache()
+    batch = _RunInput(spark, stage_root, pending)
     try:
         partition = os.path.join(wh.staging(feed), f"run={run}")
-        file_records(contents).write.mode("overwrite").parquet(partition)
+        batch.records().write.mode("overwrite").parquet(partition)
         loaded = spark.read.parquet(partition).count()
-        (_file_status(contents).write.mode("overwrite")
-         .parquet(os.path.join(wh.state(feed), f"run={run}")))
+        batch.status().write.mode("overwrite").parquet(
+            os.path.join(wh.state(feed), f"run={run}"))
     finally:
-        contents.unpersist()
+        batch.release()
     return loaded
 
 
@@ -168,9 +225,18 @@ def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: W
     Existing manifest rows are not consulted, so every run appends again.
     """
     feed = feed_by_key(feed_key)
-    contents = stage_contents(spark, stage_root, pattern=manifest_pattern(feed_key),
-                              files=listing)
-    return wh.manifests.append(feed.manifest_table, manifest_rows(contents))
+    listing = list_stage(spark, stage_root) if listing is None else listing
+    rx = re.compile(manifest_pattern(feed_key))
+    files = [f for f in listing if rx.fullmatch(f.filename)]
+    if not files:
+        return 0
+    batch = _RunInput(spark, stage_root, files)
+    try:
+        rows = batch.records().select("filename", "uploadtime",
+                                      F.lit(False).alias("isflattened"))
+        return wh.manifests.append(feed.manifest_table, rows)
+    finally:
+        batch.release()
 
 
 def _record_run(spark: SparkSession, wh: Warehouse, job: str, state: str,

@@ -139,6 +139,21 @@ def _read_files_in_tasks(batches):
         })
 
 
+def _read_lines_in_tasks(batches):
+    for pdf in batches:
+        names, times, lines = [], [], []
+        for uri, name, modified in zip(pdf["uri"], pdf["filename"], pdf["modified_ms"]):
+            for line in _read_text(uri).split("\n"):
+                names.append(name)
+                times.append(modified)
+                lines.append(line)
+        yield pd.DataFrame({
+            "filename": names,
+            "uploadtime": pd.to_datetime(pd.Series(times, dtype="int64"), unit="ms", utc=True),
+            "line": lines,
+        })
+
+
 def _relative_name(file_path: Column, root_uri: str) -> Column:
     decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     return F.substring(decoded, len(root_uri) + 2, 1 << 30)
@@ -189,6 +204,64 @@ def stage_contents(spark: SparkSession, root: str, pattern: str | None = None,
     return out
 
 
+def line_rows(spark: SparkSession, root: str, files: list[StagedFile]) -> DataFrame:
+    """One row per line of the given files: filename, uploadtime, line.
+
+    Ordinary files are read by Spark's line-mode text source, which splits
+    large files across tasks; only names Spark's file sources skip go through
+    a task-side reader.  Line numbers are not kept.
+    """
+    _, qroot = _qualified(spark, root)
+    root_uri = qroot.toString().rstrip("/")
+    hidden = [f for f in files
+              if f.size > 0 and any(_hidden_to_spark(p) for p in f.filename.split("/"))]
+    visible = [f for f in files if f.size > 0 and f not in hidden]
+    parts = []
+    if visible:
+        scan = spark.read.text([f.uri for f in visible], lineSep="\n")
+        parts.append(scan.select(
+            _relative_name(F.col("_metadata.file_path"), root_uri).alias("filename"),
+            F.col("_metadata.file_modification_time").alias("uploadtime"),
+            F.col("value").alias("line")))
+    if hidden:
+        rows = [(f.uri, f.filename, f.modified_ms, f.size) for f in hidden]
+        src = spark.createDataFrame(rows, FILE_SCHEMA)
+        parts.append(src.repartition(max(1, min(len(rows), spark.sparkContext.defaultParallelism)))
+                     .mapInPandas(_read_lines_in_tasks,
+                                  "filename STRING, uploadtime TIMESTAMP, line STRING"))
+    if not parts:
+        return spark.createDataFrame([], "filename STRING, uploadtime TIMESTAMP, line STRING")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def parse_line_rows(lines: DataFrame) -> DataFrame:
+    """Add ``raw`` (the parsed record, or NULL) and ``corrupt`` (non-blank, not a record).
+
+    Callers persist the result before filtering on it, so the parse runs once
+    per line rather than once per predicate.
+    """
+    flagged = lines.select("filename", "uploadtime", _blank(F.col("line")).alias("blank"),
+                           _parse(F.col("line")).alias("raw"))
+    return flagged.select("filename", "uploadtime", "raw",
+                          (~F.col("blank") & F.col("raw").isNull()).alias("corrupt"))
+
+
+def files_with_corrupt_lines(parsed: DataFrame) -> DataFrame:
+    """Names of files holding an unparsable line (a partial aggregate: one row per file)."""
+    return parsed.where(F.col("corrupt")).select("filename").distinct()
+
+
+def loadable_records(parsed: DataFrame) -> DataFrame:
+    """Records of files with no unparsable line: filename, uploadtime, raw."""
+    bad = files_with_corrupt_lines(parsed)
+    return (parsed.where(F.col("raw").isNotNull())
+            .join(bad, "filename", "left_anti")
+            .select("filename", "uploadtime", "raw"))
+
+
 def _blank(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITESPACE)) == ""
 

@@ -120,3 +120,23 @@ def test_failed_feed_job_is_recorded_and_audited(spark, tmp_path):
     audit = spark.read.parquet(wh.audit_log).collect()
     assert [(r.jobName, r.status, r.message, r.desc) for r in audit] == [
         (AR.job_name, "failed", "DAG failed", "AR data json file load - 0rows")]
+
+
+def test_line_by_line_reading_of_large_files_gives_the_same_load(spark, tmp_path, monkeypatch):
+    stage_root = str(tmp_path / "stage")
+    _write_stage(stage_root)
+    whole = ingest.Warehouse(spark, str(tmp_path / "whole"))
+    assert ingest.load_feed(spark, stage_root, AR, whole) == 7
+    monkeypatch.setattr(ingest, "WHOLE_FILE_BYTES", 0)
+    split = ingest.Warehouse(spark, str(tmp_path / "split"))
+    assert ingest.load_feed(spark, stage_root, AR, split) == 7
+    assert ingest.load_feed(spark, stage_root, CUSTOMER, split) == 0
+    assert ingest.register_manifest(spark, stage_root, AR.key, split) == 8
+
+    def rows(wh):
+        return sorted((r.filename, r.uploadtime, r.j) for r in wh.read_staging(AR).select(
+            "filename", "uploadtime", F.to_json("raw").alias("j")).collect())
+    assert rows(whole) == rows(split)
+    bad = [(r.filename, r.first_bad_line, r.bad_lines)
+           for r in split.read_quarantine(CUSTOMER).collect()]
+    assert bad == [("customer_details_bad.json", None, 1)]
