@@ -6,8 +6,9 @@ gives every name the smallest label among its ids and every id the smallest
 label among its names, until no label changes.  Each round is two joins and
 two partial aggregates over the (id, name) pairs, and the labels are
 checkpointed to the shared checkpoint folder so the plan does not grow with
-the number of rounds.  Rounds needed grow with the longest chain of links,
-not with the data.
+the number of rounds.  Each round also replaces an id's label by its label's
+label (pointer jumping), so the rounds needed grow with the logarithm of the
+longest chain of links, not with the data.
 """
 
 from __future__ import annotations
@@ -34,11 +35,17 @@ def name_clusters(customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
                    .groupBy("name").agg(F.min("label").alias("name_label")))
         offered = (pairs.join(by_name, "name")
                    .groupBy("customer_id").agg(F.min("name_label").alias("offer")))
-        updated = (labels.join(offered, "customer_id", "left")
-                   .select("customer_id", F.least("label", F.coalesce("offer", "label"))
-                           .alias("label"),
-                           (F.coalesce(F.col("offer"), F.col("label")) < F.col("label"))
-                           .alias("changed"))
+        stepped = (labels.join(offered, "customer_id", "left")
+                   .select("customer_id", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("offer", "label")).alias("label")))
+        # pointer jumping: an id's label is an id of the same cluster, so its
+        # label is too; taking it doubles how far a label travels per round
+        via = stepped.select(F.col("customer_id").alias("via"), F.col("label").alias("via_label"))
+        updated = (stepped.join(via, stepped.label == via.via, "left")
+                   .select("customer_id",
+                           F.least("label", F.coalesce("via_label", "label")).alias("label"),
+                           "old")
+                   .withColumn("changed", F.col("label") < F.col("old"))
                    .checkpoint(eager=True))
         labels = updated.select("customer_id", "label")
         if updated.where("changed").isEmpty():

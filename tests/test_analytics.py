@@ -113,3 +113,14 @@ def test_name_clusters_follow_chains(spark):
     from arledger.operators.clusters import name_clusters
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in name_clusters(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
+
+
+def test_name_clusters_long_chain(spark):
+    # made-up chain: id i shares a name with id i+1, 40 links long, listed in shuffled order
+    import random
+    rows = [(i, f"n{i}") for i in range(41)] + [(i + 1, f"n{i}") for i in range(40)]
+    random.Random(5).shuffle(rows)
+    df = spark.createDataFrame(rows, "customer_id BIGINT, customer_name STRING")
+    from arledger.operators.clusters import name_clusters
+    got = {(r.cluster_id, r.cluster_size) for r in name_clusters(df, max_rounds=12).collect()}
+    assert got == {(0, 41)}
