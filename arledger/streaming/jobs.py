@@ -19,8 +19,15 @@ from arledger.operators import audit as audit_ops
 from arledger.sources import keyed_table
 
 
+# The file source ignores files older than the newest one it has seen by more
+# than ``maxFileAge``; back-dated deliveries must still count, so the limit is
+# raised far beyond any data's age.  The source then remembers every file
+# name it has processed, which grows with the number of files, not rows.
+MAX_FILE_AGE = "36500d"
+
+
 def _source(spark: SparkSession, folder: str, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
