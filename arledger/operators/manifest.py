@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from arledger.feeds import AR, AR_MANIFEST_PATTERN, FEEDS, MANIFEST_TABLES, feed_by_manifest
 from arledger.functions import matches_whole
-from arledger.schemas import MANIFEST, MANIFEST_HISTORY
+from arledger.schemas import MANIFEST
 from arledger.sources.stage import file_records, files_where, with_parsed_lines
 from arledger.sources.tables import append_counted, read_or_empty
 
@@ -165,5 +165,3 @@ def mark_flattened(manifests: DataFrame, flattened: DataFrame) -> DataFrame:
                          (manifests.isflattened | F.coalesce(F.col("hit"), F.lit(False)))
                          .alias("isflattened"))
 
-
-HISTORY_SCHEMA = MANIFEST_HISTORY

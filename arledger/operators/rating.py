@@ -74,9 +74,8 @@ def rating_rows(payments: DataFrame, customers: DataFrame, agency: DataFrame) ->
     ag = agency.select(F.col("customer_name").alias("agency_name"),
                        F.col("rating").alias("global_rating"))
     rated = enriched.join(ag, enriched.customer_name == ag.agency_name, "inner")
-    return rated.select(
-        "customerid", "customer_name", "region", "sub_region", "country", "sys_rating",
-        "global_rating", rating_bucket("sys_rating").alias("rating_bucket"))
+    return (rated.withColumn("rating_bucket", rating_bucket("sys_rating"))
+            .select(*RATING_COLUMNS))
 
 
 def unmatched_payers(payments: DataFrame, customers: DataFrame) -> DataFrame:
