@@ -37,14 +37,24 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("dagId").isNotNull() & (F.col("dagId") != ""))
 
 
+def requests_with_latest_run(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """Valid requests joined with their job's latest run (inner: jobs without runs drop)."""
+    latest = latest_run_per_job(runs)
+    return valid_requests(requests).join(latest, F.col("dagId") == F.col("dag_id"), "inner")
+
+
+def latest_run_messages(runs: DataFrame) -> DataFrame:
+    """Each job's latest run with the audit message its state produces."""
+    return latest_run_per_job(runs).withColumn("message", audit_message("state"))
+
+
 def audit_records(requests: DataFrame, runs: DataFrame, text_times: bool = False) -> DataFrame:
     """Audit rows for each request whose job has runs, in the audit log's column order.
 
     With ``text_times`` the start and end times are written as text the way
     Python prints an aware UTC datetime, with 'None' for a missing time.
     """
-    latest = latest_run_per_job(runs)
-    joined = valid_requests(requests).join(latest, F.col("dagId") == F.col("dag_id"), "inner")
+    joined = requests_with_latest_run(requests, runs)
     start, end = F.col("start_date"), F.col("end_date")
     if text_times:
         start, end = python_time_text(start), python_time_text(end)
@@ -116,3 +126,22 @@ from audit_requests r
 where dagId is null or dagId = ''
    or not exists (select 1 from job_runs j where j.dag_id = r.dagId)
 """
+
+VALID_AUDIT_REQUESTS_SQL = "select * from audit_requests where dagId <> ''"
+
+LATEST_RUN_MESSAGES_SQL = """
+select dag_id, run_id, logical_ts, state, start_date, end_date,
+       case when state = 'success' then 'DAG succeeded' when state = 'failed' then 'DAG failed'
+            else 'DAG is in ' || coalesce(state, 'None') || ' state' end as message
+from (select *, row_number() over (partition by dag_id order by logical_ts desc, run_id desc) rn
+      from job_runs) where rn = 1
+"""
+
+REQUESTS_WITH_LATEST_RUN_SQL = """
+select r.*, l.dag_id, l.run_id, l.logical_ts, l.state, l.start_date, l.end_date
+from audit_requests r
+join (select * from (select *, row_number() over (partition by dag_id
+                                                  order by logical_ts desc, run_id desc) rn
+                     from job_runs) where rn = 1) l on r.dagId = l.dag_id
+where r.dagId <> ''
+"""

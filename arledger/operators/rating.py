@@ -58,6 +58,23 @@ def customer_payment_stats(payments: DataFrame) -> DataFrame:
         "rating1", F.col("avg_delayed_time") * F.lit(5) / F.lit(270))
 
 
+def scored_customers(payments: DataFrame) -> DataFrame:
+    """Per customerid: the on-time score as ``sys_rating`` and its bucket."""
+    scores = customer_payment_counts(payments).select(
+        "customerid", F.col("rating").alias("sys_rating"))
+    return scores.withColumn("rating_bucket", rating_bucket("sys_rating"))
+
+
+def customers_with_scores(payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Scored payers joined to their customer-master rows by id (inner)."""
+    require_columns(customers, CUSTOMER_COLUMNS, "customer_master")
+    scores = scored_customers(payments)
+    cust = customers.select(*CUSTOMER_COLUMNS)
+    joined = scores.join(cust, scores.customerid == cust.customer_id, "inner")
+    return joined.select("customerid", "customer_name", "region", "sub_region", "country",
+                         "sys_rating", "rating_bucket")
+
+
 def rating_rows(payments: DataFrame, customers: DataFrame, agency: DataFrame) -> DataFrame:
     """The rating model: score, enrich by id then by exact name, bucket.
 
@@ -67,15 +84,11 @@ def rating_rows(payments: DataFrame, customers: DataFrame, agency: DataFrame) ->
     require_columns(payments, PAYMENT_COLUMNS, "payment_master")
     require_columns(customers, CUSTOMER_COLUMNS, "customer_master")
     require_columns(agency, AGENCY_COLUMNS, "agency_rating")
-    scores = customer_payment_counts(payments).select(
-        "customerid", F.col("rating").alias("sys_rating"))
-    cust = customers.select(*CUSTOMER_COLUMNS)
-    enriched = scores.join(cust, scores.customerid == cust.customer_id, "inner")
+    enriched = customers_with_scores(payments, customers)
     ag = agency.select(F.col("customer_name").alias("agency_name"),
                        F.col("rating").alias("global_rating"))
     rated = enriched.join(ag, enriched.customer_name == ag.agency_name, "inner")
-    return (rated.withColumn("rating_bucket", rating_bucket("sys_rating"))
-            .select(*RATING_COLUMNS))
+    return rated.select(*RATING_COLUMNS)
 
 
 def unmatched_payers(payments: DataFrame, customers: DataFrame) -> DataFrame:
@@ -313,3 +326,25 @@ select region, rank, customerid, sys_rating from (
     from (select distinct region, customerid, sys_rating from rated))
 where rank <= 5
 """
+
+CUSTOMER_RATING_BUCKETS_SQL = _RATING_CTE + """
+select customerid, sys_rating,
+       case when sys_rating between 0 and 2.5 then 'Bad'
+            when sys_rating between 2.5 and 4 then 'Average'
+            when sys_rating > 4 then 'Good' end as rating_bucket
+from scores
+"""
+
+CUSTOMERS_WITH_SCORES_SQL = _RATING_CTE + """
+select s.customerid, c.customer_name, c.region, c.sub_region, c.country, s.sys_rating,
+       case when s.sys_rating between 0 and 2.5 then 'Bad'
+            when s.sys_rating between 2.5 and 4 then 'Average'
+            when s.sys_rating > 4 then 'Good' end as rating_bucket
+from scores s join customer_master c on s.customerid = c.customer_id
+"""
+
+SOURCE_SCAN_SQL = """
+select 'payment_master' as source, count(*) as n_rows from payment_master
+union all select 'customer_master', count(*) from customer_master
+union all select 'agency_rating', count(*) from agency_rating
+"""

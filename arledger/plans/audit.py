@@ -36,6 +36,26 @@ def audit_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(AUDIT_LOG_SCHEMA).parquet(target)
 
 
+def valid_audit_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that name a job (NULL or empty names write nothing)."""
+    return ops.valid_requests(_requests(spark, root))
+
+
+def requests_with_latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid request with its job's latest run."""
+    return ops.requests_with_latest_run(_requests(spark, root), _runs(spark, root))
+
+
+def latest_run_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's latest run with its audit message."""
+    return ops.latest_run_messages(_runs(spark, root))
+
+
+def audit_records(spark: SparkSession, root: str) -> DataFrame:
+    """The audit rows for all requests, computed but not appended."""
+    return ops.audit_records(_requests(spark, root), _runs(spark, root))
+
+
 def audit_log_text_times(spark: SparkSession, root: str) -> DataFrame:
     """The audit rows with start and end times as text, 'None' when missing."""
     return ops.audit_records(_requests(spark, root), _runs(spark, root), text_times=True)

@@ -239,6 +239,12 @@ def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: W
         batch.release()
 
 
+def audit_request_row(feed: Feed, rows_loaded: int) -> tuple[str, str, str, str]:
+    """The audit request a feed job sends: job, source label, staging table, description."""
+    return (feed.job_name, STAGE_SOURCE_LABEL, feed.staging_table,
+            f"{feed.audit_prefix} json file load - {rows_loaded}rows")
+
+
 def _record_run(spark: SparkSession, wh: Warehouse, job: str, state: str,
                 started: _dt.datetime, ended: _dt.datetime) -> None:
     run_id = time.time_ns() // 1000
@@ -263,8 +269,7 @@ def ingest_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse)
     ended = _dt.datetime.now(_dt.timezone.utc)
     _record_run(spark, wh, feed.job_name, "failed" if error else "success", started, ended)
     request = spark.createDataFrame(
-        [(feed.job_name, STAGE_SOURCE_LABEL, feed.staging_table,
-          f"{feed.audit_prefix} json file load - {loaded}rows")],
+        [audit_request_row(feed, loaded)],
         "dagId STRING, sourceTable STRING, destTable STRING, desc STRING")
     runs = spark.read.schema(JOB_RUNS).parquet(wh.job_runs)
     append(audit_ops.audit_records(request, runs), wh.audit_log)

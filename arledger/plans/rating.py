@@ -7,6 +7,7 @@ Each function takes the session and the folder holding ``payment_master``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arledger.operators import rating as ops
 from arledger.schemas import RATING_MASTER
@@ -37,6 +38,27 @@ def refresh_rating_table(spark: SparkSession, root: str, target: str) -> DataFra
     return spark.read.schema(RATING_MASTER).parquet(target)
 
 
+def source_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The rating's three inputs, read in full after their required columns are checked:
+    one row per input with its row count."""
+    parts = [df.groupBy().count().select(F.lit(name).alias("source"),
+                                         F.col("count").alias("n_rows"))
+             for name, df in (("payment_master", _payments(spark, root)),
+                              ("customer_master", _customers(spark, root)),
+                              ("agency_rating", _agency(spark, root)))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def customer_rating_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Every payer's on-time score and bucket, before any join."""
+    return ops.scored_customers(_payments(spark, root))
+
+
+def customers_with_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scored payers with their customer-master geography, before the agency join."""
+    return ops.customers_with_scores(_payments(spark, root), _customers(spark, root))
+
+
 def rating_master(spark: SparkSession, root: str) -> DataFrame:
     """Rate every paying customer and store the result as a freshly rebuilt table."""
     return refresh_rating_table(spark, root, fresh_dir(spark, "rating_master"))
