@@ -17,6 +17,7 @@ import inspect
 import sys
 
 from arledger.plans import analytics, audit, ingest, invoices, rating
+from arledger.sources.tables import replace
 
 JOB_MODULES = (rating, audit, invoices, analytics)
 
@@ -69,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
         jobs = table_jobs()
         if args.job not in jobs:
             parser.error(f"unknown job {args.job!r}; see 'list'")
-        jobs[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        replace(jobs[args.job](spark, args.tables), args.out)
     elif args.command == "ingest":
         wh = ingest.Warehouse(spark, args.warehouse)
         rows = ingest.ingest_feed(spark, args.stage, ingest.feed_by_key(args.feed), wh)

@@ -20,7 +20,7 @@ from arledger.feeds import AR, AR_MANIFEST_PATTERN, FEEDS, MANIFEST_TABLES, feed
 from arledger.functions import matches_whole
 from arledger.schemas import MANIFEST
 from arledger.sources.stage import file_records, files_where, with_parsed_lines
-from arledger.sources.tables import append_counted, read_or_empty
+from arledger.sources.tables import append_counted, overwrite, read_or_empty
 
 MANIFEST_COLUMNS = ("filename", "uploadtime", "isflattened")
 
@@ -62,7 +62,7 @@ class ManifestStore:
         return append_counted(rows.select(*MANIFEST_COLUMNS), self.path(table))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.select(*MANIFEST_COLUMNS).write.mode("overwrite").parquet(self.path(table))
+        overwrite(rows.select(*MANIFEST_COLUMNS), self.path(table))
 
     def read_all(self) -> DataFrame:
         parts = [self.read(f.manifest_table).select(

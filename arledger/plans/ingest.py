@@ -37,7 +37,7 @@ from arledger.schemas import JOB_RUNS
 from arledger.sources.stage import (StagedFile, file_records, line_rows, list_stage,
                                     loadable_records, parse_line_rows, stage_contents,
                                     with_parsed_lines)
-from arledger.sources.tables import append
+from arledger.sources.tables import append, overwrite
 
 STATE_SCHEMA = ("filename STRING, uploadtime TIMESTAMP, status STRING, n_records BIGINT, "
                 "first_bad_line INT, bad_lines BIGINT")
@@ -209,10 +209,9 @@ def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
     batch = _RunInput(spark, stage_root, pending)
     try:
         partition = os.path.join(wh.staging(feed), f"run={run}")
-        batch.records().write.mode("overwrite").parquet(partition)
+        overwrite(batch.records(), partition)
         loaded = spark.read.parquet(partition).count()
-        batch.status().write.mode("overwrite").parquet(
-            os.path.join(wh.state(feed), f"run={run}"))
+        overwrite(batch.status(), os.path.join(wh.state(feed), f"run={run}"))
     finally:
         batch.release()
     return loaded

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from arledger.sources.tables import check_replaceable
+
 BUCKET = "bucket"
 
 
@@ -50,6 +52,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
     incoming = latest_by_key(batch, key, [version]).withColumn("_incoming", F.lit(1))
     incoming = incoming.withColumn(BUCKET, bucket_of(key, buckets))
     writer_opts = {"partitionOverwriteMode": "dynamic"}
+    check_replaceable(spark, target)
     if not _exists(spark, target):
         (incoming.select(*columns, BUCKET).write.mode("overwrite").options(**writer_opts)
          .partitionBy(BUCKET).parquet(target))

@@ -8,6 +8,7 @@ so a renamed upstream column fails fast instead of producing NULLs.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,9 +64,43 @@ def append_counted(df: DataFrame, path: str) -> int:
     return spark.read.parquet(*added).count() if added else 0
 
 
+_TABLE_FILE = re.compile(r"(?:[^/]+=[^/]+/)*(?:[^/]+\.parquet|_SUCCESS|\.[^/]*\.crc)")
+
+
+class NotATableError(ValueError):
+    pass
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder that holds anything but a Parquet table.
+
+    Replacing a table deletes its files, so the target must be missing, empty,
+    or hold only Parquet data files, ``_SUCCESS`` markers and checksums, in
+    ``key=value`` partition folders at most.
+    """
+    for name in _data_files_relative(spark, path):
+        if not _TABLE_FILE.fullmatch(name):
+            raise NotATableError(f"{path} holds {name!r}; refusing to overwrite a folder "
+                                 "that is not a Parquet table")
+
+
+def _data_files_relative(spark: SparkSession, path: str) -> list[str]:
+    from arledger.sources.stage import list_stage
+    try:
+        return [f.filename for f in list_stage(spark, path)]
+    except (FileNotFoundError, NotADirectoryError, OSError):
+        return []
+
+
+def overwrite(df: DataFrame, path: str, **options) -> None:
+    """Overwrite the Parquet table at ``path`` after checking it is one."""
+    check_replaceable(df.sparkSession, path)
+    df.write.mode("overwrite").options(**options).parquet(path)
+
+
 def replace(df: DataFrame, path: str) -> None:
     """Replace a Parquet table in full; no rows of earlier runs remain."""
-    df.write.mode("overwrite").parquet(path)
+    overwrite(df, path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

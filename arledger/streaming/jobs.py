@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from arledger.functions import late_flag, on_time_score
 from arledger.operators import audit as audit_ops
 from arledger.sources import keyed_table
+from arledger.sources.tables import overwrite
 
 
 # The file source ignores files older than the newest one it has seen by more
@@ -99,7 +100,7 @@ def run_state_window_stream(spark: SparkSession, source: str, schema, checkpoint
                       "state", "n_runs"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        overwrite(batch, target)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

@@ -14,3 +14,18 @@ def test_run_writes_the_result(spark, sf001, tmp_path):
     df = spark.read.parquet(out)
     assert df.columns == ["customerid", "total_delayed_pays", "total_invoice_pays", "rating"]
     assert df.count() > 0
+
+
+def test_overwrite_refuses_a_folder_that_is_not_a_table(spark, tmp_path):
+    import pytest
+    from arledger.sources.tables import NotATableError, replace
+    folder = tmp_path / "mixed"
+    folder.mkdir()
+    (folder / "notes.txt").write_text("kept")
+    with pytest.raises(NotATableError):
+        replace(spark.range(3), str(folder))
+    assert (folder / "notes.txt").read_text() == "kept"
+    table = str(tmp_path / "table")
+    replace(spark.range(3), table)
+    replace(spark.range(5), table)
+    assert spark.read.parquet(table).count() == 5
