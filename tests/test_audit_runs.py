@@ -33,6 +33,7 @@ def _ts(s):
 
 
 def test_hand_sized_audit_cases(spark):
+    # made-up run history and audit requests covering each message and reject reason
     runs = spark.createDataFrame([
         ("ok", 1, _ts("2024-01-01 00:00:00"), "failed", _ts("2024-01-01 00:01:00"), None),
         ("ok", 2, _ts("2024-01-08 00:00:00"), "success", _ts("2024-01-08 00:01:00"),

@@ -70,7 +70,7 @@ def test_upsert_equals_latest_snapshot_and_is_rerunnable(spark, sf01, tmp_path):
 
 def test_month_end_balances_brute_force(spark):
     d = dt.date
-    rows = [  # record, as_of, due_base
+    rows = [  # made-up snapshots: record, as_of, due_base
         (1, d(2023, 1, 5), 10), (1, d(2023, 3, 2), 0), (2, d(2023, 2, 28), 5),
         (2, d(2023, 2, 28), 5), (3, d(2023, 1, 10), 7), (3, d(2023, 1, 20), 8),
     ]

@@ -39,6 +39,7 @@ def _payments(spark, rows):
 
 
 def test_hand_sized_rating_cases(spark):
+    # made-up payments, customers and agency rows for the rating's edge cases
     payments = _payments(spark, [
         (1, 10), (1, 30),                      # paying on the last day is on time
         (2, 40), (2, 20),                      # exactly 2.5 is Bad
