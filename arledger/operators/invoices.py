@@ -5,9 +5,8 @@ rising ``as_of_date``; ``(record_number, as_of_date)`` identifies a snapshot
 and exact repeats may be delivered.  "Latest" always means greatest
 ``as_of_date``; ``when_modified`` never decides.
 
-Picking one row per invoice is an aggregate (max over a struct led by the
-ordering column), so repeats collapse on the map side and no window has to
-hold a whole key group.  Reports keyed by customer aggregate invoices per
+Picking one row per invoice is a ``row_number() = 1`` window, which Spark
+plans with a map-side group limit, so repeats collapse before the shuffle.  Reports keyed by customer aggregate invoices per
 customer before joining anything, which keeps a customer with a large share of
 the invoices from concentrating a join on one task.
 """
@@ -29,11 +28,15 @@ SNAPSHOT_COLUMNS = ("record_number",) + tuple(
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` values, keeping ``columns``."""
-    rest = [c for c in columns if c != key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    return (df.groupBy(key).agg(F.max(packed).alias("_r"))
-            .select(key, *[F.col(f"_r.{c}").alias(c) for c in order + rest]))
+    """One row per ``key``: the row with the greatest ``order`` values, keeping ``columns``.
+
+    ``row_number() = 1`` is planned with a map-side group limit, so each map
+    task keeps a single row per key before the shuffle.
+    """
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
+    keep = [key] + [c for c in columns if c != key]
+    return (df.select(*dict.fromkeys(keep + order)).withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).select(*keep))
 
 
 def latest_snapshot(invoices: DataFrame, columns=SNAPSHOT_COLUMNS) -> DataFrame:

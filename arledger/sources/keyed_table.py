@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -32,11 +32,14 @@ def bucket_of(key: str, buckets: int) -> F.Column:
 
 
 def latest_by_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest ``order`` values (earlier entries decide first)."""
-    rest = [c for c in rows.columns if c != key and c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest])
-    return (rows.groupBy(key).agg(F.max(packed).alias("_r"))
-            .select(key, *[F.col(f"_r.{c}").alias(c) for c in list(order) + rest]))
+    """One row per key: the greatest ``order`` values (earlier entries decide first).
+
+    ``row_number() = 1`` is planned with a map-side group limit, so each map
+    task keeps a single row per key before the shuffle.
+    """
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
+    return (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .drop("_rn"))
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
