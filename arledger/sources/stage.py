@@ -6,8 +6,10 @@ empty files, so the stage is listed with the Hadoop FileSystem API (metadata
 only, on the driver, as Spark's own file index does) and each file is read by
 the cheapest reader that sees it:
 
-- ordinary files by Spark's text source in ``wholetext`` mode, one row per
-  file, with name and time from the hidden ``_metadata`` column;
+- ordinary files by Spark's text source, with name and time from the hidden
+  ``_metadata`` column: in ``wholetext`` mode, one row per file
+  (``stage_contents``), or line by line, split across tasks, for files too
+  large to hold as one row (``line_rows``);
 - names Spark refuses by a small ``mapInPandas`` reader over just those files;
 - empty files straight from the listing.
 
