@@ -2,9 +2,10 @@
 
 A stage is a folder tree of feed files.  Every file counts, whatever its
 name: Spark's file sources skip names starting with ``_`` or ``.`` and
-empty files, so the stage is listed with the Hadoop FileSystem API (metadata
-only, on the driver, as Spark's own file index does) and each file is read by
-the cheapest reader that sees it:
+empty files, so the stage is listed on the driver (metadata only, as Spark's
+own file index does: local folders directly, other stores through pyarrow or
+the Hadoop FileSystem API) and each file is read by the cheapest reader that
+sees it:
 
 - ordinary files by Spark's text source, with name and time from the hidden
   ``_metadata`` column: in ``wholetext`` mode, one row per file
