@@ -12,9 +12,9 @@ Warehouse layout under one root folder:
 An incremental load lists the stage, keeps the feed's files whose (path,
 modification time) its saved state lacks, reads only those, and writes their
 records into the run's own staging partition.  The run becomes visible when
-its files are appended to the saved state; a run that stopped before that is
-redone under the same number, overwriting its partial partition, so a file
-is never loaded twice and a stop loses nothing.  Files are tracked by the
+its state folder is written; a run that stopped before that is redone under
+the same number, overwriting its partial partition, so a file is never
+loaded twice and a stop loses nothing.  Files are tracked by the
 load itself rather than by a file-stream source because every staged file
 counts, including names that Spark's file sources skip.
 """
