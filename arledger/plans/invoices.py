@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arledger.operators import invoices as ops
 from arledger.schemas import LOADED_RAW_DATA, LOADED_RAW_DATA_COLUMNS
@@ -95,8 +96,17 @@ def invoice_batch_append(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOADED_RAW_DATA).parquet(target)
 
 
+def invoice_month() -> F.Column:
+    """Where an invoice is stored: the month of its invoice date.
+
+    New snapshots concern recent invoices, so a weekly batch touches a few
+    recent months and the merge rewrites only those.
+    """
+    return F.date_format("invoice_date", "yyyy-MM")
+
+
 def merge_invoice_batch(spark: SparkSession, batch: DataFrame, target: str,
-                        buckets: int = 64) -> None:
+                        columns=UPSERT_COLUMNS) -> None:
     """Merge a batch of invoice snapshots into the current-invoice table at ``target``."""
-    keyed_table.merge_latest(spark, batch.select(*UPSERT_COLUMNS), target,
-                             key="record_number", version="as_of_date", buckets=buckets)
+    keyed_table.merge_latest(spark, batch, target, key="record_number", version="as_of_date",
+                             columns=columns, partition=invoice_month())

@@ -1,9 +1,14 @@
 """A Parquet table updated in place by key.
 
-Rows are spread over a fixed number of hash buckets of the key, stored as
-``bucket=<n>`` partitions.  A merge reads only the buckets its batch touches,
-combines stored and incoming rows, and overwrites just those partitions with
-dynamic partition overwrite; untouched buckets are never rewritten.  The
+Rows are stored in ``part=<value>`` partitions given by a partition
+expression: hash buckets of the key by default, or a stable attribute of the
+row such as its invoice month, so that a batch touches only the partitions
+its rows belong to.  A merge first finds where the batch's keys are stored
+now (a scan of the key and partition columns only), reads just those
+partitions and the ones the incoming rows go to, combines stored and incoming
+rows, and overwrites exactly those partitions with dynamic partition
+overwrite; untouched partitions are never rewritten.  A key whose partition
+value changes moves: its old partition is rewritten without it.  The
 combined rows are checkpointed to the shared checkpoint folder first, so the
 write does not read from the partitions it replaces.
 """
@@ -12,13 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from arledger.sources.tables import check_replaceable
 
-BUCKET = "bucket"
+PART = "part"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -27,7 +32,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
+def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
@@ -43,36 +48,43 @@ def latest_by_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
-                 version: str, buckets: int = 64) -> None:
+                 version: str, columns: Sequence[str] | None = None, buckets: int = 64,
+                 partition: Column | None = None) -> None:
     """Merge ``batch`` into the keyed table at ``target``.
 
     Within the batch the row with the greatest ``version`` per key applies.
     It replaces the stored row when its version is equal or later, and is
     inserted when the key is new; stored rows are never deleted.  Merging the
-    same batch again changes nothing.
+    same batch again changes nothing.  ``columns`` (default: all of the
+    batch's) are stored; ``partition`` is evaluated on the batch to place each
+    row (default: ``buckets`` hash buckets of the key).
     """
-    columns = batch.columns
-    incoming = latest_by_key(batch, key, [version]).withColumn("_incoming", F.lit(1))
-    incoming = incoming.withColumn(BUCKET, bucket_of(key, buckets))
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
+    columns = list(columns or batch.columns)
+    part = partition if partition is not None else bucket_of(key, buckets)
+    incoming = (latest_by_key(batch.withColumn(PART, part), key, [version])
+                .select(*columns, PART).withColumn("_incoming", F.lit(1)))
     check_replaceable(spark, target)
+    writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not _exists(spark, target):
-        (incoming.select(*columns, BUCKET).write.mode("overwrite").options(**writer_opts)
-         .partitionBy(BUCKET).parquet(target))
+        (incoming.drop("_incoming").write.mode("overwrite").options(**writer_opts)
+         .partitionBy(PART).parquet(target))
         return
-    touched = incoming.select(BUCKET).distinct()
-    stored_schema = StructType(batch.schema.fields + [StructField(BUCKET, IntegerType())])
-    stored = (spark.read.schema(stored_schema).parquet(target)
-              .join(touched, BUCKET, "left_semi")
+    fields = {f.name: f for f in incoming.schema.fields}
+    schema = StructType([fields[c] for c in columns] + [StructField(PART, fields[PART].dataType)])
+    stored_all = spark.read.schema(schema).parquet(target)
+    current_homes = (stored_all.select(key, PART)
+                     .join(incoming.select(key), key, "left_semi").select(PART))
+    touched = [r[PART] for r in incoming.select(PART).union(current_homes).distinct().collect()]
+    stored = (stored_all.where(F.col(PART).isin(touched))
               .withColumn("_incoming", F.lit(0)))
-    combined = stored.select(*columns, "_incoming", BUCKET).unionByName(
-        incoming.select(*columns, "_incoming", BUCKET))
-    merged = latest_by_key(combined, key, [version, "_incoming"]).select(*columns, BUCKET)
+    combined = stored.select(*columns, PART, "_incoming").unionByName(
+        incoming.select(*columns, PART, "_incoming"))
+    merged = latest_by_key(combined, key, [version, "_incoming"]).select(*columns, PART)
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").options(**writer_opts)
-     .partitionBy(BUCKET).parquet(target))
+     .partitionBy(PART).parquet(target))
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
-    """The table's rows without the bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+    """The table's rows without the partition column."""
+    return spark.read.parquet(target).drop(PART)

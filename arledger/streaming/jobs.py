@@ -111,11 +111,11 @@ def invoice_upsert_stream(spark: SparkSession, source: str, schema, checkpoint:
                           target: str, columns, trigger_once: bool = True,
                           max_files: int | None = None) -> StreamingQuery:
     """Merge each micro-batch of invoice snapshots into the current-invoice table."""
-    snapshots = _source(spark, source, schema, max_files).select(*columns)
+    from arledger.plans.invoices import merge_invoice_batch
+    snapshots = _source(spark, source, schema, max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.merge_latest(spark, batch, target, key="record_number",
-                                 version="as_of_date", buckets=16)
+        merge_invoice_batch(spark, batch, target, columns=columns)
 
     writer = (snapshots.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from arledger.operators import invoices as ops
 from arledger.plans import invoices as jobs
@@ -60,9 +61,9 @@ def test_upsert_equals_latest_snapshot_and_is_rerunnable(spark, sf01, tmp_path):
     early = rows.where("as_of_date < date'2023-01-01'")
     late = rows.where("as_of_date >= date'2023-01-01'")
     target = str(tmp_path / "current")
-    jobs.merge_invoice_batch(spark, late, target, buckets=8)
-    jobs.merge_invoice_batch(spark, early, target, buckets=8)   # older batch arrives last
-    jobs.merge_invoice_batch(spark, late, target, buckets=8)    # replayed batch
+    jobs.merge_invoice_batch(spark, late, target)
+    jobs.merge_invoice_batch(spark, early, target)   # older batch arrives last
+    jobs.merge_invoice_batch(spark, late, target)    # replayed batch
     got = normalize(spark_rows(read_keyed(spark, target).select(*jobs.UPSERT_COLUMNS)))
     want = normalize(spark_rows(ops.latest_snapshot(rows, list(jobs.UPSERT_COLUMNS))))
     assert got == want
@@ -88,3 +89,18 @@ def test_month_end_balances_brute_force(spark):
         open_ = [v for v in latest.values() if v != 0]
         want[m] = (len(open_), float(sum(open_)))
     assert got == want
+
+
+def test_merge_moves_a_key_whose_partition_changes(spark, tmp_path):
+    from arledger.sources import keyed_table
+    # made-up rows: key 1 is re-dated into another month by its later version
+    schema = "k BIGINT, v INT, month STRING, payload STRING"
+    first = spark.createDataFrame([(1, 1, "2023-01", "a"), (2, 1, "2023-01", "b")], schema)
+    second = spark.createDataFrame([(1, 2, "2023-03", "c")], schema)
+    target = str(tmp_path / "t")
+    for batch in (first, second, second):
+        keyed_table.merge_latest(spark, batch, target, key="k", version="v",
+                                 partition=F.col("month"))
+    got = sorted(tuple(r) for r in spark.read.parquet(target)
+                 .select("k", "v", "payload", "part").collect())
+    assert got == [(1, 2, "c", "2023-03"), (2, 1, "b", "2023-01")]
