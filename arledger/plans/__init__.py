@@ -1,0 +1 @@
+"""Jobs: read a folder of tables (or a stage), run operators, write or return results."""

@@ -142,20 +142,44 @@ def _read_files_in_tasks(batches):
         })
 
 
+LINES_PER_BATCH = 50_000
+
+
+def _open_text(uri: str):
+    """A text stream over a staged file; only a newline ends a line."""
+    parsed = urlparse(uri)
+    if parsed.scheme in ("", "file"):
+        return open(parsed.path, encoding="utf-8", errors="replace", newline="\n")
+    import io
+    from pyarrow import fs as pafs
+    filesystem, path = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return io.TextIOWrapper(filesystem.open_input_stream(path), encoding="utf-8",
+                            errors="replace", newline="\n")
+
+
 def _read_lines_in_tasks(batches):
-    for pdf in batches:
-        names, times, lines = [], [], []
-        for uri, name, modified in zip(pdf["uri"], pdf["filename"], pdf["modified_ms"]):
-            for line in _read_text(uri).split("\n"):
-                names.append(name)
-                times.append(modified)
-                lines.append(line)
-        yield pd.DataFrame({
+    """Stream the lines of each file, in bounded batches, without holding whole files."""
+    def batch(names, times, lines):
+        return pd.DataFrame({
             "filename": names,
             "uploadtime": pd.to_datetime(pd.Series(times, dtype="int64"), unit="ms", utc=True),
             "line": lines,
         })
 
+    for pdf in batches:
+        names, times, lines = [], [], []
+        for uri, name, modified in zip(pdf["uri"], pdf["filename"], pdf["modified_ms"]):
+            with _open_text(uri) as fh:
+                for line in fh:
+                    names.append(name)
+                    times.append(modified)
+                    lines.append(line[:-1] if line.endswith("\n") else line)
+                    if len(lines) >= LINES_PER_BATCH:
+                        yield batch(names, times, lines)
+                        names, times, lines = [], [], []
+        if lines:
+            yield batch(names, times, lines)
+
 
 def _relative_name(file_path: Column, root_uri: str) -> Column:
     decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
