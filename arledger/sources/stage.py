@@ -35,6 +35,9 @@ from pyspark.sql import functions as F
 
 WHITESPACE = " \t\n\r\x0b\x0c"
 
+# A file read whole becomes one string value; Spark caps a value near 2 GB.
+MAX_WHOLE_FILE_BYTES = 1 << 30
+
 FILE_SCHEMA = "uri STRING, filename STRING, modified_ms BIGINT, size BIGINT"
 CONTENT_SCHEMA = "filename STRING, uploadtime TIMESTAMP, content STRING"
 
@@ -197,6 +200,11 @@ def stage_contents(spark: SparkSession, root: str, pattern: str | None = None,
     if pattern is not None:
         rx = re.compile(pattern)
         listing = [f for f in listing if rx.fullmatch(f.filename)]
+    too_large = [f for f in listing if f.size > MAX_WHOLE_FILE_BYTES]
+    if too_large:
+        f = too_large[0]
+        raise ValueError(f"{f.filename} has {f.size} bytes, too large to read as one row; "
+                         "read it line by line with line_rows (feed loads do so)")
     _, qroot = _qualified(spark, root)
     root_uri = qroot.toString().rstrip("/")
     hidden = [f for f in listing

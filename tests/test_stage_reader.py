@@ -140,3 +140,11 @@ def test_line_by_line_reading_of_large_files_gives_the_same_load(spark, tmp_path
     bad = [(r.filename, r.first_bad_line, r.bad_lines)
            for r in split.read_quarantine(CUSTOMER).collect()]
     assert bad == [("customer_details_bad.json", None, 1)]
+
+
+def test_whole_file_reads_refuse_files_over_the_row_limit(spark, tmp_path, monkeypatch):
+    import pytest
+    _write_stage(str(tmp_path))
+    monkeypatch.setattr(src, "MAX_WHOLE_FILE_BYTES", 10)
+    with pytest.raises(ValueError, match="too large"):
+        src.stage_contents(spark, str(tmp_path))
