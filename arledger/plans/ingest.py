@@ -194,6 +194,36 @@ class _RunInput:
                 df.unpersist()
 
 
+def _load_from(spark: SparkSession, batch: _RunInput, feed: Feed, wh: Warehouse, run: int,
+               pending: list[StagedFile] | None = None) -> int:
+    """Write a run's records and per-file state from files already read into ``batch``.
+
+    With ``pending``, only those files of the batch are loaded.
+    """
+    records, status = batch.records(), batch.status()
+    if pending is not None:
+        keep = spark.createDataFrame([(f.filename, f.modified_ms) for f in pending],
+                                     "filename STRING, modified_ms BIGINT").select(
+            "filename", F.timestamp_millis("modified_ms").alias("uploadtime"))
+        records = records.join(keep, ["filename", "uploadtime"], "left_semi")
+        status = status.join(keep, ["filename", "uploadtime"], "left_semi")
+    partition = os.path.join(wh.staging(feed), f"run={run}")
+    overwrite(records, partition)
+    loaded = spark.read.parquet(partition).count()
+    overwrite(status, os.path.join(wh.state(feed), f"run={run}"))
+    return loaded
+
+
+def _register_from(batch: _RunInput, feed: Feed, wh: Warehouse) -> int:
+    rows = batch.records().select("filename", "uploadtime", F.lit(False).alias("isflattened"))
+    return wh.manifests.append(feed.manifest_table, rows)
+
+
+def _manifest_files(listing: list[StagedFile], feed_key: str) -> list[StagedFile]:
+    rx = re.compile(manifest_pattern(feed_key))
+    return [f for f in listing if rx.fullmatch(f.filename)]
+
+
 def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
               listing: list[StagedFile] | None = None) -> int:
     """Load the feed's newly staged files into its staging table; return rows loaded.
@@ -208,13 +238,9 @@ def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
         return 0
     batch = _RunInput(spark, stage_root, pending)
     try:
-        partition = os.path.join(wh.staging(feed), f"run={run}")
-        overwrite(batch.records(), partition)
-        loaded = spark.read.parquet(partition).count()
-        overwrite(batch.status(), os.path.join(wh.state(feed), f"run={run}"))
+        return _load_from(spark, batch, feed, wh, run)
     finally:
         batch.release()
-    return loaded
 
 
 def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: Warehouse,
@@ -225,15 +251,37 @@ def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: W
     """
     feed = feed_by_key(feed_key)
     listing = list_stage(spark, stage_root) if listing is None else listing
-    rx = re.compile(manifest_pattern(feed_key))
-    files = [f for f in listing if rx.fullmatch(f.filename)]
+    files = _manifest_files(listing, feed_key)
+    if not files:
+        return 0
+    batch = _RunInput(spark, stage_root, files)
+    try:
+        return _register_from(batch, feed, wh)
+    finally:
+        batch.release()
+
+
+def _register_and_load(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
+                       listing: list[StagedFile]) -> int:
+    """Manifest, then load, reading each staged file once.
+
+    The files a run loads are always among those the manifest registers (the
+    AR manifest pattern is looser than its load pattern; the other feeds
+    register what they load), so both steps use one read of the stage.
+    """
+    files = _manifest_files(listing, feed.key)
+    run = max(wh.committed_runs(feed), default=0) + 1
+    pending = _pending_files(spark, wh, feed, listing)
+    registered = {(f.filename, f.modified_ms) for f in files}
+    if not all((f.filename, f.modified_ms) in registered for f in pending):
+        register_manifest(spark, stage_root, feed.key, wh, listing)
+        return load_feed(spark, stage_root, feed, wh, listing)
     if not files:
         return 0
     batch = _RunInput(spark, stage_root, files)
     try:
-        rows = batch.records().select("filename", "uploadtime",
-                                      F.lit(False).alias("isflattened"))
-        return wh.manifests.append(feed.manifest_table, rows)
+        _register_from(batch, feed, wh)
+        return _load_from(spark, batch, feed, wh, run, pending) if pending else 0
     finally:
         batch.release()
 
@@ -261,8 +309,7 @@ def ingest_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse)
     loaded, error = 0, None
     try:
         listing = list_stage(spark, stage_root)
-        register_manifest(spark, stage_root, feed.key, wh, listing)
-        loaded = load_feed(spark, stage_root, feed, wh, listing)
+        loaded = _register_and_load(spark, stage_root, feed, wh, listing)
     except Exception as exc:
         error = exc
     ended = _dt.datetime.now(_dt.timezone.utc)

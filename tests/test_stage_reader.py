@@ -148,3 +148,15 @@ def test_whole_file_reads_refuse_files_over_the_row_limit(spark, tmp_path, monke
     monkeypatch.setattr(src, "MAX_WHOLE_FILE_BYTES", 10)
     with pytest.raises(ValueError, match="too large"):
         src.stage_contents(spark, str(tmp_path))
+
+
+def test_weekly_job_twice_registers_again_and_loads_nothing_new(spark, tmp_path):
+    stage_root = str(tmp_path / "stage")
+    _write_stage(stage_root)
+    wh = ingest.Warehouse(spark, str(tmp_path / "wh"))
+    assert ingest.ingest_feed(spark, stage_root, AR, wh) == 7
+    assert ingest.ingest_feed(spark, stage_root, AR, wh) == 0
+    assert wh.read_staging(AR).count() == 7
+    assert wh.manifests.read(AR.manifest_table).count() == 16
+    descs = sorted(r.desc for r in spark.read.parquet(wh.audit_log).collect())
+    assert descs == ["AR data json file load - 0rows", "AR data json file load - 7rows"]
