@@ -57,9 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     feed.add_argument("feed", choices=[f.key for f in ingest.FEEDS])
     feed.add_argument("--stage", required=True)
     feed.add_argument("--warehouse", required=True)
+    feed.add_argument("--layout", choices=ingest.LAYOUTS, default="lines")
     load = sub.add_parser("load", help="one incremental load of all feeds")
     load.add_argument("--stage", required=True)
     load.add_argument("--warehouse", required=True)
+    load.add_argument("--layout", choices=ingest.LAYOUTS, default="lines")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -73,10 +75,12 @@ def main(argv: list[str] | None = None) -> int:
         replace(jobs[args.job](spark, args.tables), args.out)
     elif args.command == "ingest":
         wh = ingest.Warehouse(spark, args.warehouse)
-        rows = ingest.ingest_feed(spark, args.stage, ingest.feed_by_key(args.feed), wh)
+        rows = ingest.ingest_feed(spark, args.stage, ingest.feed_by_key(args.feed), wh,
+                                  layout=args.layout)
         print(f"{args.feed}: {rows} rows loaded")
     else:
-        counts = ingest.load_all_feeds(spark, args.stage, ingest.Warehouse(spark, args.warehouse))
+        counts = ingest.load_all_feeds(spark, args.stage, ingest.Warehouse(spark, args.warehouse),
+                                       layout=args.layout)
         for key, rows in counts.items():
             print(f"{key}: {rows} rows loaded")
     return 0

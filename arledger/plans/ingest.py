@@ -34,9 +34,9 @@ from arledger.feeds import FEEDS, STAGE_SOURCE_LABEL, Feed, feed_by_key
 from arledger.operators import audit as audit_ops
 from arledger.operators.manifest import ManifestStore, manifest_pattern
 from arledger.schemas import JOB_RUNS
-from arledger.sources.stage import (StagedFile, file_records, line_rows, list_stage,
-                                    loadable_records, parse_line_rows, stage_contents,
-                                    with_parsed_lines)
+from arledger.sources.stage import (StagedFile, array_file_records, file_records, line_rows,
+                                    list_stage, loadable_records, parse_line_rows,
+                                    stage_contents, with_parsed_arrays, with_parsed_lines)
 from arledger.sources.tables import append, overwrite
 
 STATE_SCHEMA = ("filename STRING, uploadtime TIMESTAMP, status STRING, n_records BIGINT, "
@@ -124,6 +124,10 @@ def _pending_files(spark: SparkSession, wh: Warehouse, feed: Feed,
     return [f for f in mine if (f.filename, f.modified_ms) in new]
 
 
+# File layouts: JSON Lines (one record per line), or one JSON array of records
+# per file.
+LAYOUTS = ("lines", "array")
+
 # Files up to this size are read whole, one row per file, so rejecting a file
 # needs no shuffle; larger files are read line by line and split across tasks.
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
@@ -132,11 +136,16 @@ WHOLE_FILE_BYTES = 128 * 1024 * 1024
 class _RunInput:
     """The files of one run, read and parsed once and kept for the run's writes."""
 
-    def __init__(self, spark: SparkSession, stage_root: str, files: list[StagedFile]):
+    def __init__(self, spark: SparkSession, stage_root: str, files: list[StagedFile],
+                 layout: str = "lines"):
+        if layout not in LAYOUTS:
+            raise ValueError(f"unknown file layout {layout!r}; expected one of {LAYOUTS}")
         self.spark = spark
         self.files = files
-        small = [f for f in files if f.size <= WHOLE_FILE_BYTES]
-        self.large = [f for f in files if f.size > WHOLE_FILE_BYTES]
+        self.layout = layout
+        whole = layout == "array"
+        small = [f for f in files if whole or f.size <= WHOLE_FILE_BYTES]
+        self.large = [f for f in files if not whole and f.size > WHOLE_FILE_BYTES]
         self.contents = (stage_contents(spark, stage_root, files=small).cache()
                          if small else None)
         self.lines = (parse_line_rows(line_rows(spark, stage_root, self.large))
@@ -145,7 +154,9 @@ class _RunInput:
     def records(self) -> DataFrame:
         """Records of files with no unparsable line: filename, uploadtime, raw."""
         parts = []
-        if self.contents is not None:
+        if self.contents is not None and self.layout == "array":
+            parts.append(array_file_records(self.contents))
+        elif self.contents is not None:
             parts.append(file_records(self.contents))
         if self.lines is not None:
             parts.append(loadable_records(self.lines))
@@ -161,7 +172,15 @@ class _RunInput:
         read line by line the first bad line is left NULL.
         """
         parts = []
-        if self.contents is not None:
+        if self.contents is not None and self.layout == "array":
+            parsed = with_parsed_arrays(self.contents)
+            bad = F.col("records").isNull()
+            parts.append(parsed.select(
+                "filename", "uploadtime",
+                F.when(bad, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
+                "n_records", F.lit(None).cast("int").alias("first_bad_line"),
+                F.when(bad, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("bad_lines")))
+        elif self.contents is not None:
             parsed = with_parsed_lines(self.contents)
             numbered = F.transform("lines",
                                    lambda x, i: F.when(~x["blank"] & x["raw"].isNull(), i + 1))
@@ -225,7 +244,7 @@ def _manifest_files(listing: list[StagedFile], feed_key: str) -> list[StagedFile
 
 
 def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
-              listing: list[StagedFile] | None = None) -> int:
+              listing: list[StagedFile] | None = None, layout: str = "lines") -> int:
     """Load the feed's newly staged files into its staging table; return rows loaded.
 
     The run writes its records to its own staging partition, then its per-file
@@ -236,7 +255,7 @@ def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
     pending = _pending_files(spark, wh, feed, listing)
     if not pending:
         return 0
-    batch = _RunInput(spark, stage_root, pending)
+    batch = _RunInput(spark, stage_root, pending, layout)
     try:
         return _load_from(spark, batch, feed, wh, run)
     finally:
@@ -244,7 +263,7 @@ def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
 
 
 def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: Warehouse,
-                      listing: list[StagedFile] | None = None) -> int:
+                      listing: list[StagedFile] | None = None, layout: str = "lines") -> int:
     """Append record-grain manifest rows for the feed's staged files; return how many.
 
     Existing manifest rows are not consulted, so every run appends again.
@@ -254,7 +273,7 @@ def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: W
     files = _manifest_files(listing, feed_key)
     if not files:
         return 0
-    batch = _RunInput(spark, stage_root, files)
+    batch = _RunInput(spark, stage_root, files, layout)
     try:
         return _register_from(batch, feed, wh)
     finally:
@@ -262,7 +281,7 @@ def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: W
 
 
 def _register_and_load(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
-                       listing: list[StagedFile]) -> int:
+                       listing: list[StagedFile], layout: str = "lines") -> int:
     """Manifest, then load, reading each staged file once.
 
     The files a run loads are always among those the manifest registers (the
@@ -274,11 +293,11 @@ def _register_and_load(spark: SparkSession, stage_root: str, feed: Feed, wh: War
     pending = _pending_files(spark, wh, feed, listing)
     registered = {(f.filename, f.modified_ms) for f in files}
     if not all((f.filename, f.modified_ms) in registered for f in pending):
-        register_manifest(spark, stage_root, feed.key, wh, listing)
-        return load_feed(spark, stage_root, feed, wh, listing)
+        register_manifest(spark, stage_root, feed.key, wh, listing, layout)
+        return load_feed(spark, stage_root, feed, wh, listing, layout)
     if not files:
         return 0
-    batch = _RunInput(spark, stage_root, files)
+    batch = _RunInput(spark, stage_root, files, layout)
     try:
         _register_from(batch, feed, wh)
         return _load_from(spark, batch, feed, wh, run, pending) if pending else 0
@@ -299,7 +318,8 @@ def _record_run(spark: SparkSession, wh: Warehouse, job: str, state: str,
     append(spark.createDataFrame(row, JOB_RUNS), wh.job_runs)
 
 
-def ingest_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse) -> int:
+def ingest_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
+                layout: str = "lines") -> int:
     """The weekly feed job: manifest, then load, then audit; returns rows loaded.
 
     The job's own final state goes to the run history before the audit row is
@@ -309,7 +329,7 @@ def ingest_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse)
     loaded, error = 0, None
     try:
         listing = list_stage(spark, stage_root)
-        loaded = _register_and_load(spark, stage_root, feed, wh, listing)
+        loaded = _register_and_load(spark, stage_root, feed, wh, listing, layout)
     except Exception as exc:
         error = exc
     ended = _dt.datetime.now(_dt.timezone.utc)
@@ -324,10 +344,11 @@ def ingest_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse)
     return loaded
 
 
-def load_all_feeds(spark: SparkSession, stage_root: str, wh: Warehouse) -> dict[str, int]:
+def load_all_feeds(spark: SparkSession, stage_root: str, wh: Warehouse,
+                   layout: str = "lines") -> dict[str, int]:
     """One incremental run of all three feeds over one stage listing."""
     listing = list_stage(spark, stage_root)
-    return {f.key: load_feed(spark, stage_root, f, wh, listing) for f in FEEDS}
+    return {f.key: load_feed(spark, stage_root, f, wh, listing, layout) for f in FEEDS}
 
 
 def manifest_compact(spark: SparkSession, root: str) -> DataFrame:

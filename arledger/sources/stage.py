@@ -284,6 +284,27 @@ def parse_line_rows(lines: DataFrame) -> DataFrame:
                           (~F.col("blank") & F.col("raw").isNull()).alias("corrupt"))
 
 
+def _is_object(v: Column) -> Column:
+    return F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
+
+
+def with_parsed_arrays(contents: DataFrame) -> DataFrame:
+    """For files holding one JSON array of objects: ``records`` (array of variants), or
+    NULL when the file is not such an array; an empty file holds no records."""
+    elements = F.try_variant_get(F.try_parse_json(F.col("content")), "$", "array<variant>")
+    valid = elements.isNotNull() & F.forall(elements, _is_object)
+    records = (F.when(F.col("content") == "", F.array().cast("array<variant>"))
+               .when(valid, elements))
+    return contents.withColumn("records", records).withColumn(
+        "n_records", F.coalesce(F.size("records"), F.lit(0)).cast("bigint"))
+
+
+def array_file_records(contents: DataFrame) -> DataFrame:
+    """Records of files that hold one JSON array of objects: filename, uploadtime, raw."""
+    parsed = with_parsed_arrays(contents)
+    return parsed.select("filename", "uploadtime", F.explode("records").alias("raw"))
+
+
 def files_with_corrupt_lines(parsed: DataFrame) -> DataFrame:
     """Names of files holding an unparsable line (a partial aggregate: one row per file)."""
     return parsed.where(F.col("corrupt")).select("filename").distinct()

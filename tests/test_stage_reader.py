@@ -160,3 +160,22 @@ def test_weekly_job_twice_registers_again_and_loads_nothing_new(spark, tmp_path)
     assert wh.manifests.read(AR.manifest_table).count() == 16
     descs = sorted(r.desc for r in spark.read.parquet(wh.audit_log).collect())
     assert descs == ["AR data json file load - 0rows", "AR data json file load - 7rows"]
+
+
+def test_array_per_file_layout(spark, tmp_path):
+    # made-up files: two arrays of records, an empty file, one non-array and one bad array
+    stage_root = tmp_path / "stage"
+    stage_root.mkdir()
+    (stage_root / "ar_details_1.json").write_text('[{"a": 1},\n {"a": 2}]')
+    (stage_root / "ar_details_2.json").write_text('  [ {"a": 3} ]\n')
+    (stage_root / "ar_details_3.json").write_text("")
+    (stage_root / "ar_details_4.json").write_text('{"a": 4}')
+    (stage_root / "ar_details_5.json").write_text('[{"a": 5}, 6]')
+    wh = ingest.Warehouse(spark, str(tmp_path / "wh"))
+    assert ingest.ingest_feed(spark, str(stage_root), AR, wh, layout="array") == 3
+    got = sorted(json.loads(r.j)["a"] for r in
+                 wh.read_staging(AR).select(F.to_json("raw").alias("j")).collect())
+    assert got == [1, 2, 3]
+    rejected = sorted(r.filename for r in wh.read_quarantine(AR).collect())
+    assert rejected == ["ar_details_4.json", "ar_details_5.json"]
+    assert wh.manifests.read(AR.manifest_table).count() == 3
