@@ -29,3 +29,17 @@ def test_overwrite_refuses_a_folder_that_is_not_a_table(spark, tmp_path):
     replace(spark.range(3), table)
     replace(spark.range(5), table)
     assert spark.read.parquet(table).count() == 5
+
+
+def test_ingest_and_load_commands(spark, tmp_path, capsys):
+    # made-up stage with one AR file and one payment file
+    stage = tmp_path / "stage"
+    stage.mkdir()
+    (stage / "ar_details_1.json").write_text('{"a": 1}\n{"a": 2}')
+    (stage / "PAYMENT_DETAILS_1.json").write_text('{"customerid": 1}')
+    wh = str(tmp_path / "wh")
+    assert main(["ingest", "AR_DATA", "--stage", str(stage), "--warehouse", wh]) == 0
+    assert "AR_DATA: 2 rows loaded" in capsys.readouterr().out
+    assert main(["load", "--stage", str(stage), "--warehouse", wh]) == 0
+    out = capsys.readouterr().out
+    assert "AR_DATA: 0 rows loaded" in out and "PAYMENT_DATA: 1 rows loaded" in out
