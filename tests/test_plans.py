@@ -38,3 +38,14 @@ def test_payments_are_reduced_before_joining(spark, sf01):
         assert "partial_count" in plan or "partial_sum" in plan
         scan = [line for line in plan.splitlines() if "payment_master" in line]
         assert scan and all("age_weighted_amount" not in line for line in scan)
+
+
+def test_stage_reads_use_python_only_for_hidden_names(spark, tmp_path):
+    from arledger.sources import stage as src
+    # made-up stage files
+    (tmp_path / "ar_details_1.json").write_text('{"a": 1}')
+    plan = _plan(src.file_records(src.stage_contents(spark, str(tmp_path))))
+    assert "MapInPandas" not in plan and "BatchEvalPython" not in plan
+    (tmp_path / "_ar_details_2.json").write_text('{"a": 2}')
+    plan = _plan(src.file_records(src.stage_contents(spark, str(tmp_path))))
+    assert "MapInPandas" in plan
