@@ -27,17 +27,39 @@ def feed_of(path: str | Column) -> Column:
     return expr
 
 
-def stage_scan_json(contents: DataFrame) -> DataFrame:
-    """Every non-blank line of every file, parsed, with unparsable lines kept aside."""
-    lines = stage_lines(contents).where(~F.col("blank"))
+def stage_scan_json(contents: DataFrame, large_lines: DataFrame | None = None) -> DataFrame:
+    """Every non-blank line of every file, parsed, with unparsable lines kept aside.
+
+    ``large_lines`` adds the numbered lines of files too large to read whole.
+    """
+    lines = stage_lines(contents)
+    if large_lines is not None:
+        lines = lines.unionByName(large_lines.select(*lines.columns))
+    lines = lines.where(~F.col("blank"))
     return lines.select("filename", "uploadtime", "line_no", "raw",
                         F.when(F.col("raw").isNull(), F.col("line")).alias("corrupt_line"))
 
 
-def stage_file_metadata(contents: DataFrame) -> DataFrame:
-    """Per file: time and counts of lines, blank lines, records and unparsable lines."""
-    return with_parsed_lines(contents).select("filename", "uploadtime", "n_lines", "n_blank",
-                                              "n_records", "n_corrupt")
+def _large_file_counts(large_lines: DataFrame) -> DataFrame:
+    corrupt = ~F.col("blank") & F.col("raw").isNull()
+    return (large_lines.groupBy("filename", "uploadtime")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count(F.when(F.col("blank"), 1)).alias("n_blank"),
+                 F.count("raw").alias("n_records"),
+                 F.count(F.when(corrupt, 1)).alias("n_corrupt"),
+                 F.min(F.when(corrupt, F.col("line_no"))).alias("first_bad_line")))
+
+
+def stage_file_metadata(contents: DataFrame, large_lines: DataFrame | None = None) -> DataFrame:
+    """Per file: time and counts of lines, blank lines, records and unparsable lines.
+
+    ``large_lines`` adds files too large to read whole, counted from their lines.
+    """
+    out = with_parsed_lines(contents).select("filename", "uploadtime", "n_lines", "n_blank",
+                                             "n_records", "n_corrupt")
+    if large_lines is not None:
+        out = out.unionByName(_large_file_counts(large_lines).select(*out.columns))
+    return out
 
 
 def stage_pattern_filter(files: DataFrame) -> DataFrame:
@@ -87,9 +109,18 @@ def duplicate_content_files(contents: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def quarantine_broken_files(contents: DataFrame) -> DataFrame:
-    """Files with unparsable lines: first bad line, number of bad lines, feed."""
+def quarantine_broken_files(contents: DataFrame,
+                            large_lines: DataFrame | None = None) -> DataFrame:
+    """Files with unparsable lines: first bad line, number of bad lines, feed.
+
+    ``large_lines`` adds files too large to read whole, from their numbered lines.
+    """
     bad = rejected_files(contents)
+    if large_lines is not None:
+        big = (_large_file_counts(large_lines).where(F.col("n_corrupt") > 0)
+               .select("filename", "uploadtime", F.col("first_bad_line").cast("int"),
+                       F.col("n_corrupt").alias("bad_lines")))
+        bad = bad.unionByName(big)
     return bad.select("filename", "uploadtime", "first_bad_line", "bad_lines",
                       feed_of("filename").alias("feed"))
 

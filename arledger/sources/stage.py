@@ -184,13 +184,65 @@ def _read_lines_in_tasks(batches):
             yield batch(names, times, lines)
 
 
+def _read_numbered_lines_in_tasks(batches):
+    """Stream each file's lines with their 1-based numbers, in bounded batches."""
+    def batch(names, times, numbers, lines):
+        return pd.DataFrame({
+            "filename": names,
+            "uploadtime": pd.to_datetime(pd.Series(times, dtype="int64"), unit="ms", utc=True),
+            "line_no": pd.Series(numbers, dtype="int32"),
+            "line": lines,
+        })
+
+    for pdf in batches:
+        names, times, numbers, lines = [], [], [], []
+        for uri, name, modified in zip(pdf["uri"], pdf["filename"], pdf["modified_ms"]):
+            n = 0
+            with _open_text(uri) as fh:
+                for n, line in enumerate(fh, start=1):
+                    names.append(name)
+                    times.append(modified)
+                    numbers.append(n)
+                    lines.append(line[:-1] if line.endswith("\n") else line)
+                    if len(lines) >= LINES_PER_BATCH:
+                        yield batch(names, times, numbers, lines)
+                        names, times, numbers, lines = [], [], [], []
+                # a file ending in a newline has a last, empty line
+                if n and line.endswith("\n"):
+                    names.append(name)
+                    times.append(modified)
+                    numbers.append(n + 1)
+                    lines.append("")
+        if lines:
+            yield batch(names, times, numbers, lines)
+
+
+def large_file_lines(spark: SparkSession, root: str) -> DataFrame | None:
+    """Numbered, parsed lines of the files too large to read whole, or None if there are none.
+
+    Each such file is streamed by one task, so its size is bounded by the
+    task's time, not its memory.  Columns: filename, uploadtime, line_no,
+    line, blank, raw.
+    """
+    large = [f for f in list_stage(spark, root) if f.size > MAX_WHOLE_FILE_BYTES]
+    if not large:
+        return None
+    rows = [(f.uri, f.filename, f.modified_ms, f.size) for f in large]
+    src = spark.createDataFrame(rows, FILE_SCHEMA).repartition(len(rows))
+    lines = src.mapInPandas(_read_numbered_lines_in_tasks,
+                            "filename STRING, uploadtime TIMESTAMP, line_no INT, line STRING")
+    return lines.select("filename", "uploadtime", "line_no", "line",
+                        _blank(F.col("line")).alias("blank"), _parse(F.col("line")).alias("raw"))
+
+
 def _relative_name(file_path: Column, root_uri: str) -> Column:
     decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     return F.substring(decoded, len(root_uri) + 2, 1 << 30)
 
 
 def stage_contents(spark: SparkSession, root: str, pattern: str | None = None,
-                   files: list[StagedFile] | None = None) -> DataFrame:
+                   files: list[StagedFile] | None = None,
+                   skip_large: bool = False) -> DataFrame:
     """One row per staged file (optionally only paths matching ``pattern``): its content.
 
     ``files`` restricts the read to the given listing entries; by default the
@@ -201,7 +253,10 @@ def stage_contents(spark: SparkSession, root: str, pattern: str | None = None,
         rx = re.compile(pattern)
         listing = [f for f in listing if rx.fullmatch(f.filename)]
     too_large = [f for f in listing if f.size > MAX_WHOLE_FILE_BYTES]
-    if too_large:
+    if too_large and skip_large:
+        listing = [f for f in listing if f.size <= MAX_WHOLE_FILE_BYTES]
+        files = listing
+    elif too_large:
         f = too_large[0]
         raise ValueError(f"{f.filename} has {f.size} bytes, too large to read as one row; "
                          "read it line by line with line_rows (feed loads do so)")

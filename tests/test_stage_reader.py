@@ -179,3 +179,24 @@ def test_array_per_file_layout(spark, tmp_path):
     rejected = sorted(r.filename for r in wh.read_quarantine(AR).collect())
     assert rejected == ["ar_details_4.json", "ar_details_5.json"]
     assert wh.manifests.read(AR.manifest_table).count() == 3
+
+
+def test_reports_stream_files_too_large_to_read_whole(spark, tmp_path, monkeypatch):
+    _write_stage(str(tmp_path))
+    (tmp_path / "ar_details_trailing.json").write_text('{"a": 1}\n')   # ends in a newline
+    root = str(tmp_path)
+
+    def reports():
+        contents = src.stage_contents(spark, root, skip_large=True)
+        large = src.large_file_lines(spark, root)
+        meta = sorted(tuple(r) for r in sops.stage_file_metadata(contents, large).collect())
+        scan = sorted((r.filename, r.line_no, r.corrupt_line) for r in
+                      sops.stage_scan_json(contents, large).collect())
+        bad = sorted(tuple(r) for r in sops.quarantine_broken_files(contents, large).collect())
+        return meta, scan, bad, large is not None
+
+    *whole, used_large = reports()
+    assert not used_large
+    monkeypatch.setattr(src, "MAX_WHOLE_FILE_BYTES", 12)
+    *streamed, used_large = reports()
+    assert used_large and streamed == whole
