@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arledger.llm import decontamination, sharding, simhash, url_rules
+from arledger.llm import decontamination, language, sentencepiece, sharding, simhash, token_counts, url_rules
+from arledger.llm.text import in_fold
 from arledger.sources.tables import read_table
 
 URL_RULES = [
@@ -17,6 +21,32 @@ URL_RULES = [
 ]
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """The content of a file in the tokenizer folder, which TOKENIZER_DIR names by default."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def sentencepiece_documents(spark: SparkSession, tables: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Every document's piece ids, their number, and whether they decode to its text again."""
+    data = tokenizer_file(model)
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"]).select("doc_id", "text")
+    both = sentencepiece.decoded(sentencepiece.encoded(docs, data), data)
+    return both.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, tables, "documents", ["doc_id", "text", "lang"])
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    found = language.identify(docs, language.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", F.size("spans").alias("n_spans"))
+
+
+def line_token_counts(spark: SparkSession, tables: str, ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:
+    """The tokens in every line of every document."""
+    return token_counts.section_tokens(read_table(spark, tables, "documents", ["doc_id", "text"]), tokenizer_file(ranks))
+
+
 def shards_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in 8 shards of nearly equal bytes."""
     rows = sharding.document_shards(read_table(spark, tables, "documents", ["doc_id", "text"]), 8)
