@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arledger.llm import decontamination, language, sentencepiece, sharding, simhash, token_counts, url_rules
+from arledger.llm import decontamination, language, sentencepiece, sharding, simhash, token_counts, toxicity, url_rules
 from arledger.llm.text import in_fold
 from arledger.sources.tables import read_table
 
@@ -42,6 +42,14 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", F.size("spans").alias("n_spans"))
 
 
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, tables, "documents", ["doc_id", "text"]), read_table(spark, tables, "labels", ["doc_id", "toxic"])
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    scored = toxicity.toxicity(docs, toxicity.learn_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def line_token_counts(spark: SparkSession, tables: str, ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:
     """The tokens in every line of every document."""
     return token_counts.section_tokens(read_table(spark, tables, "documents", ["doc_id", "text"]), tokenizer_file(ranks))
