@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arledger.llm.text import keyed
 from arledger.llm.words import NO_LETTER, Words, pieces
 
 #: First code point of ranges that hold one script; the name "" stands for signs.
@@ -149,7 +150,8 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     score is the share of the text's letters in words of that language that give evidence for
     it. spans are runs of words of one language: lang, first and end (word numbers). A text
     without letters, or null, has lang `und`, score 0 and no spans. On a tie the language
-    that is commoner among the labelled texts wins.
+    that is commoner among the labelled texts wins. A model that has learned no language
+    gives `und` to all.
     """
     text_ = F.col(f"`{text}`")
     rows = docs.select(F.col(f"`{key}`").alias("key"), text_.alias("text"), F.coalesce(text_.rlike(r"\p{L}"), F.lit(False)).alias("letters"))
@@ -179,7 +181,6 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
                 names=["key", "lang", "score", "spans"],
             )
 
-    kind = rows.schema["key"].dataType.simpleString()
     if not k:
-        raise ValueError("no labelled text to learn a language from")
-    return rows.mapInArrow(run, f"key {kind}, lang string, score double, spans array<struct<lang:string,first:int,end:int>>").withColumnRenamed("key", key)
+        return rows.select(F.col("key").alias(key), F.lit("und").alias("lang"), F.lit(0.0).alias("score"), F.array().cast("array<struct<lang:string,first:int,end:int>>").alias("spans"))
+    return rows.mapInArrow(run, keyed(rows, "lang string, score double, spans array<struct<lang:string,first:int,end:int>>")).withColumnRenamed("key", key)

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arledger.llm import decontamination, language, sentencepiece, sharding, simhash, token_counts, toxicity, url_rules
+from arledger.llm import decontamination, language, language_model, neighbours, sentencepiece, sharding, simhash, token_counts, toxicity, url_rules
 from arledger.llm.text import in_fold
 from arledger.sources.tables import read_table
 
@@ -50,6 +50,20 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's log10 probability, learned from four fifths of them."""
+    held_out = in_fold(F.col("doc_id"), 5, 1)
+    scored = language_model.text_scores(read_table(spark, tables, "documents", ["doc_id", "text"]), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding."""
+    rows = read_table(spark, tables, "embeddings", ["vec_id", "embedding"])
+    found = neighbours.nearest(rows, F.col("vec_id") % 20 == 0, 20)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
 def line_token_counts(spark: SparkSession, tables: str, ranks: str = "byte_bpe_50k.tiktoken") -> DataFrame:
     """The tokens in every line of every document."""
     return token_counts.section_tokens(read_table(spark, tables, "documents", ["doc_id", "text"]), tokenizer_file(ranks))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arledger.llm.components import components
+from arledger.llm.text import keyed
 from arledger.llm.words import Words, pieces, ranges
 from arledger.session import checkpoint_root
 
@@ -72,7 +73,7 @@ def with_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays([batch.column("key"), codes], names=["key", "fingerprint"])
 
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, fingerprint long")
+    return rows.mapInArrow(run, keyed(rows, "fingerprint long"))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -20,3 +21,8 @@ def fold(key: Column, folds: int) -> Column:
 
 def in_fold(key: Column, folds: int, number: int) -> Column:
     return F.coalesce(fold(key, folds) == number, F.lit(False))
+
+
+def keyed(rows: DataFrame, fields: str) -> StructType:
+    """The schema of rows that keep the column `key` of `rows`, of whatever type, before `fields`."""
+    return StructType([rows.schema["key"], *StructType.fromDDL(fields).fields])

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arledger.llm.text import keyed
 from arledger.llm.words import pieces, ranges, text_buffers
 
 #: How the byte-level vocabularies split a text before merging.
@@ -95,5 +96,4 @@ def section_tokens(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str
                 names=["key", "section", "first", "end", "tokens", "crossing"],
             )
 
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, section long, first long, end long, tokens long, crossing long").withColumnRenamed("key", key)
+    return rows.mapInArrow(run, keyed(rows, "section long, first long, end long, tokens long, crossing long")).withColumnRenamed("key", key)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arledger.llm.text import keyed
 from arledger.llm.words import NO_LETTER, Words, pieces, ranges
 
 #: About as many labelled texts of each class are learned from, at most.
@@ -226,7 +227,9 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Train on about `rows` labelled texts of each class at most, chosen by a hash of the
-    key, on the driver. Only their keys are sent to the tasks and only their texts come back."""
+    key, on the driver. Only their keys are sent to the tasks and only their texts come back.
+    Where one class has no texts, the model knows no better than that class: it gives all texts
+    0, or 1 if all labelled ones are toxic. Null and unknown labels are left out."""
     known = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{toxic}`").cast("int").alias("toxic")).where("key is not null and toxic in (0, 1)").distinct()
     count = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     place = F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1_000_000))
@@ -235,7 +238,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     table = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).dropna().join(chosen, "key").select("text", "toxic").toArrow()
     label = table.column("toxic").to_numpy()
     if len(set(label.tolist())) < 2:
-        raise ValueError("texts labelled toxic and texts labelled not toxic are both needed")
+        nothing = tuple(np.zeros(1 << bits, np.float32) for bits in (WORD_BITS, GROUP_BITS))
+        return ToxicityModel(nothing, Network(4), 0.0, 30.0 if label.any() else -30.0)
     return train(table.column("text").combine_chunks(), label)
 
 
@@ -248,4 +252,4 @@ def toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: s
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(score.astype(np.float64))], names=["key", "score"])
 
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, score double").withColumnRenamed("key", key)
+    return rows.mapInArrow(run, keyed(rows, "score double")).withColumnRenamed("key", key)
