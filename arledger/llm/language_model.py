@@ -72,14 +72,19 @@ class Block:
             yield from ((kind, i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a)
 
 
-def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as steps, with the bytes of equal weight together: the highest are zeros,
-    which compress away."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers with their bytes of equal weight together. In small numbers the higher bytes
+    are all zeros, which Spark's compression then takes away."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+def steps(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys as differences, which are smaller; a running sum undoes it."""
+    return np.diff(keys, prepend=np.uint64(0))
 
 
 ASKED = "part long, kind int, block long, keys binary, counts binary"
@@ -91,7 +96,7 @@ def _asking(number: int):
         block, out = Block(rows), []
         name = rows.column("block")[0].as_py()
         for kind, part, at in block.ranges(number):
-            out.append({"part": part, "kind": kind, "block": name, "keys": pack(block.keys[kind][at]), "counts": block.own[kind][at].astype("<i8").tobytes()})
+            out.append({"part": part, "kind": kind, "block": name, "keys": pack(steps(block.keys[kind][at])), "counts": pack(block.own[kind][at])})
         return pa.Table.from_pylist(out, pa.schema([("part", pa.int64()), ("kind", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
     return run
@@ -101,15 +106,15 @@ def _answering(rows: pa.Table) -> pa.Table:
     """For each block, which of its keys other blocks have too, and the counts of those over all
     blocks. The first row also has the range's learned tokens and distinct learned words."""
     asked = rows.to_pylist()
-    keys = [unpack(r["keys"]) for r in asked]
+    keys = [np.cumsum(unpack(r["keys"]), dtype=np.uint64) for r in asked]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    own = np.frombuffer(b"".join(r["counts"] for r in asked), "<i8")
+    own = np.concatenate([unpack(r["counts"]) for r in asked])
     total = np.bincount(at, own, len(distinct)).astype(np.int64)
     held = np.bincount(at, minlength=len(distinct)) > 1
     cuts, out = np.cumsum([0] + [len(k) for k in keys]), []
     for r, a, b in zip(asked, cuts[:-1], cuts[1:]):
         shared = held[at[a:b]]
-        out.append({**{k: r[k] for k in ("part", "kind", "block")}, "shared": np.packbits(shared).tobytes(), "counts": total[at[a:b]][shared].astype("<i8").tobytes(), "tokens": 0, "words": 0})
+        out.append({**{k: r[k] for k in ("part", "kind", "block")}, "shared": np.packbits(shared).tobytes(), "counts": pack(total[at[a:b]][shared]), "tokens": 0, "words": 0})
     if asked[0]["kind"] == 0:
         out[0] |= {"tokens": int(total.sum()), "words": int((total > 0).sum())}
     return pa.Table.from_pylist(out, pa.schema([("part", pa.int64()), ("kind", pa.int32()), ("block", pa.int64()), ("shared", pa.binary()), ("counts", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64())]))
@@ -122,7 +127,7 @@ def _reading(number: int, learned: int, distinct: int):
         for kind, part, at in block.ranges(number):
             r = answer[kind, part]
             shared = np.unpackbits(np.frombuffer(r["shared"], np.uint8), count=at.stop - at.start).astype(bool)
-            block.own[kind][at][shared] = np.frombuffer(r["counts"], "<i8")
+            block.own[kind][at][shared] = unpack(r["counts"])
         words, pairs = (own[at] for own, at in zip(block.own, block.at))
         ends = np.cumsum(block.counts)
         begins = ends - block.counts
