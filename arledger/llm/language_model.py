@@ -32,6 +32,9 @@ BLOCK_BYTES = 12 << 20
 #: The end of a text, which is also what the first word follows.
 END = np.uint64(1)
 
+#: Pairs, by far the most keys, are told apart by the upper 56 bits of their hash. Words have all 64.
+PAIR_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
+
 #: How far a word's state trusts its own pairs: after a word seen c times, the root counts
 #: as much as DOUBT * c ** GROWTH observed words. Chosen on held-out text.
 DOUBT, GROWTH = 4.0, 0.8
@@ -56,7 +59,7 @@ class Block:
     def __init__(self, rows: pa.Table):
         tokens, self.counts = tokens_of(rows.column("text"))
         learn = np.repeat(rows.column("learn").to_numpy(), self.counts)
-        pairs = mix(np.concatenate([[END], tokens[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + tokens)
+        pairs = mix(np.concatenate([[END], tokens[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + tokens) & PAIR_BITS
         self.keys, self.at, self.own = [], [], []
         for keys in (tokens, pairs):
             distinct, at = np.unique(keys, return_inverse=True)
