@@ -150,10 +150,11 @@ class ToxicityModel:
     slope: float = 1.0
     base: float = 0.0
 
-    def most_suspicious(self, words: Words) -> np.ndarray:
-        """The largest window logit of each text; minus infinity without words."""
+    def most_suspicious(self, words: Words, x: np.ndarray) -> np.ndarray:
+        """The largest window logit of each text, given each word's inputs; minus infinity
+        without words."""
         text, first, size = windows(words.counts, words.row[:-1])
-        x, out = inputs(words, self.odds), np.full(len(words.counts), -np.inf)
+        out = np.full(len(words.counts), -np.inf)
         for at in range(0, len(text), 4096):
             some = slice(at, at + 4096)
             step = np.arange(size[some].max())[:, None]
@@ -164,7 +165,7 @@ class ToxicityModel:
         return out
 
     def score(self, words: Words) -> np.ndarray:
-        most = self.most_suspicious(words)
+        most = self.most_suspicious(words, inputs(words, self.odds))
         return np.where(np.isfinite(most), sigmoid(self.slope * np.where(np.isfinite(most), most, 0) + self.base), 0.0)
 
 
@@ -174,45 +175,62 @@ def _log_odds(toxic: np.ndarray, other: np.ndarray, n: tuple[int, int]) -> np.nd
     return (np.log((toxic + prior[0]) / (other + prior[1])) - np.log(n[0] / n[1])).astype(np.float32)
 
 
-def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Fit a model to labelled texts, which both classes must have.
+def _row_counts(words: Words, toxic: np.ndarray) -> list[np.ndarray]:
+    """How many toxic and other texts have each word bucket and each letter group bucket."""
+    word, group = buckets(words)
+    row, size, out = np.repeat(np.arange(len(toxic)), words.counts), words.end - words.start, []
+    for where, what, bits in ((row, word, WORD_BITS), (np.repeat(row, size), group[ranges(words.start, size)], GROUP_BITS)):
+        once = np.unique(where << bits | what)  # a text counts once
+        out += [np.bincount((once & (1 << bits) - 1)[toxic[once >> bits] == y], minlength=1 << bits) for y in (True, False)]
+    return out
+
+
+def train(texts: pa.Table) -> ToxicityModel:
+    """Fit a model to a table of text and toxic, which must have both classes.
 
     The log-odds that the network sees in training leave out the text at hand, as they will for texts it
     has never seen. It learns from each text's window with the largest log-odds and, of
     texts that aren't toxic, another one. The last step fits how a text's highest window
-    logit becomes its score.
+    logit becomes its score. Texts are worked through in pieces, so little is in memory.
     """
-    words, toxic = Words.of(texts, NO_LETTER), toxic.astype(bool)
-    word, group = buckets(words)
-    row, n = np.repeat(np.arange(len(toxic)), words.counts), (int(toxic.sum()), int((~toxic).sum()))
-    byte_row = np.repeat(row, words.end - words.start)
-    group_of = group[ranges(words.start, words.end - words.start)]
-    tables, unseen = [], {True: [], False: []}
-    for where, what, bits in ((row, word, WORD_BITS), (byte_row, group_of, GROUP_BITS)):
-        once = np.unique(where << bits | what)  # a text counts once
-        counts = [np.bincount((once & (1 << bits) - 1)[toxic[once >> bits] == y], minlength=1 << bits).astype(np.float64) for y in (True, False)]
-        tables.append(_log_odds(*counts, n))
-        unseen[True].append(_log_odds(np.maximum(counts[0] - 1, 0), counts[1], n))
-        unseen[False].append(_log_odds(counts[0], np.maximum(counts[1] - 1, 0), n))
-    x = np.where(toxic[row][:, None], *(inputs(words, tuple(unseen[y])) for y in (True, False)))
-    text, first, size = windows(words.counts, words.row[:-1])
-    sums = np.concatenate([[0], np.cumsum(np.maximum(x[:, :3], 0).sum(1), dtype=np.float64)])
-    order = np.lexsort((-(sums[first + size] - sums[first]), text))
-    top = order[np.r_[True, np.diff(text[order]) > 0]]
-    others = np.setdiff1d(np.arange(len(text))[~toxic[text]], top)
-    others = np.random.default_rng(3).permutation(others)[: len(top)]
-    chosen = np.concatenate([top, others])
-    step = np.arange(WINDOW)[:, None]
-    index = np.minimum(first[chosen] + step, len(x) - 1)
-    network = Network(x.shape[1])
-    network.fit(x[index], step < size[chosen], toxic[text[chosen]].astype(np.float32))
-    model = ToxicityModel(tuple(tables), network)
-    # Highest window of each text, from the same inputs as in training.
-    most = np.full(len(toxic), -np.inf)
-    for at in range(0, len(text), 4096):
-        some = slice(at, at + 4096)
-        logit, _ = network.forward(x, step < size[some], np.minimum(first[some] + step, len(x) - 1))
-        np.maximum.at(most, text[some], logit)
+    label = texts.column("toxic").to_numpy().astype(bool)
+    n, draw = (int(label.sum()), int((~label).sum())), np.random.default_rng(3)
+
+    def parts() -> Iterator[tuple[Words, np.ndarray]]:
+        for piece in pieces(iter(texts.to_batches()), "text", 1 << 20):
+            yield Words.of(piece.column("text"), NO_LETTER), piece.column("toxic").to_numpy().astype(bool)
+
+    counts = [np.zeros(1)] * 4
+    for words, toxic in parts():
+        counts = [old + new for old, new in zip(counts, _row_counts(words, toxic))]
+    tables = _log_odds(counts[0], counts[1], n), _log_odds(counts[2], counts[3], n)
+    without = [np.maximum(c - 1, 0) for c in counts]
+    unseen = {
+        True: (_log_odds(without[0], counts[1], n), _log_odds(without[2], counts[3], n)),
+        False: (_log_odds(counts[0], without[1], n), _log_odds(counts[2], without[3], n)),
+    }
+
+    def seen_in_training(words: Words, toxic: np.ndarray) -> np.ndarray:
+        return np.where(np.repeat(toxic, words.counts)[:, None], inputs(words, unseen[True]), inputs(words, unseen[False]))
+
+    step, chosen = np.arange(WINDOW)[:, None], []
+    for words, toxic in parts():
+        x = seen_in_training(words, toxic)
+        text, first, size = windows(words.counts, words.row[:-1])
+        if not len(text):
+            continue
+        sums = np.concatenate([[0], np.cumsum(np.maximum(x[:, :3], 0).sum(1), dtype=np.float64)])
+        order = np.lexsort((-(sums[first + size] - sums[first]), text))
+        top = order[np.r_[True, np.diff(text[order]) > 0]]
+        others = draw.permutation(np.setdiff1d(np.arange(len(text))[~toxic[text]], top))[: len(top)]
+        some = np.concatenate([top, others])
+        chosen.append((x[np.minimum(first[some] + step, len(x) - 1)], step < size[some], toxic[text[some]]))
+    network = Network(4)
+    x, real, toxic = (np.concatenate(c, axis=-2 if i == 0 else -1) for i, c in enumerate(zip(*chosen)))
+    network.fit(x, real, toxic.astype(np.float32))
+    model = ToxicityModel(tables, network)
+    most = np.concatenate([model.most_suspicious(words, seen_in_training(words, toxic)) for words, toxic in parts()])
+    toxic = label
     seen, weight = np.isfinite(most), np.where(toxic, 0.5 / n[0], 0.5 / n[1])
     a = b = 0.0
     for _ in range(50):  # Newton's method for two numbers
@@ -237,10 +255,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     chosen = F.broadcast(known.where(place < share * 1_000_000))  # about 2 * rows
     table = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).dropna().join(chosen, "key").select("text", "toxic").toArrow()
     label = table.column("toxic").to_numpy()
-    if len(set(label.tolist())) < 2:
+    if label.all() or not label.any():
         nothing = tuple(np.zeros(1 << bits, np.float32) for bits in (WORD_BITS, GROUP_BITS))
-        return ToxicityModel(nothing, Network(4), 0.0, 30.0 if label.any() else -30.0)
-    return train(table.column("text").combine_chunks(), label)
+        return ToxicityModel(nothing, Network(4), 0.0, 30.0 if len(label) and label.all() else -30.0)
+    return train(table)
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
