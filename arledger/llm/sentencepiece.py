@@ -27,9 +27,11 @@ from arledger.llm.words import mix, pieces, powers, ranges
 
 SPACE = "▁"
 #: Encoded words kept per Python worker.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 250_000
 #: Characters of the words that are searched at once.
-SEARCH_CHARS = 1 << 18
+SEARCH_CHARS = 1 << 16
+#: Bytes of text encoded, and ids decoded, at once.
+TEXT_BYTES, IDS = 3 << 20, 1 << 19
 NONE = -np.inf
 
 
@@ -259,7 +261,7 @@ def encoded(docs: DataFrame, model: bytes, text: str = "text", ids: str = "token
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pieces_of(model)
-        for batch in pieces(batches, "text", 16 << 20):
+        for batch in pieces(batches, "text", TEXT_BYTES):
             texts = batch.column("text")
             data = table.encode([t or "" for t in texts.to_pylist()])
             ends = np.cumsum([0] + [len(d) // 4 for d in data]).astype(np.int32)
@@ -280,8 +282,10 @@ def decoded(tokens: DataFrame, model: bytes, ids: str = "token_ids", text: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pieces_of(model)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            ends, at = np.cumsum(whole.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)), 0
+            while at < whole.num_rows:
+                stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + IDS, "right")))
+                batch, at = whole.slice(at, stop - at), stop
                 lists = batch.column("ids")
                 row = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
                 texts = table.decode(lists.flatten().to_numpy(zero_copy_only=False), row)
