@@ -33,6 +33,8 @@ SEARCH_CHARS = 1 << 16
 #: Bytes of text encoded, and ids decoded, at once.
 TEXT_BYTES, IDS = 3 << 20, 1 << 19
 NONE = -np.inf
+#: Upper bits of a hash that lead to its place in a table.
+SLOT_BITS = 19
 
 
 def char_keys(chars: np.ndarray) -> np.ndarray:
@@ -92,6 +94,7 @@ class Pieces:
             self.hash[i] = self.prefix_sums(np.array([[ord(c) for c in texts[i]]]))[0, -1]
         order = np.array(sorted(plain, key=lambda i: self.hash[i]))
         self.keys, self.ids = self.hash[order], order
+        self._index()
         self.by_text = {texts[i]: i for i in plain}
         # A word begins at a space and holds none later, unless some piece does.
         inner = any(SPACE in texts[i].lstrip(SPACE) for i in plain)
@@ -110,9 +113,18 @@ class Pieces:
         np.cumsum(char_keys(chars) * up[: chars.shape[1]], axis=1, out=sums[:, 1:])
         return sums
 
+    def _index(self) -> None:
+        """Where the sorted keys with each value of the upper bits begin."""
+        upper = self.keys >> np.uint64(64 - SLOT_BITS)
+        self.slots = np.searchsorted(upper, np.arange(1 << SLOT_BITS)).astype(np.int32)
+        self.most_in_slot = int(np.bincount(upper.astype(np.int64)).max())
+        self.keys, self.ids = np.append(self.keys, np.uint64(2**64 - 1)), np.append(self.ids, -1)
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The ids of the pieces with these hashes, or -1."""
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at = self.slots[keys >> np.uint64(64 - SLOT_BITS)]
+        for _ in range(self.most_in_slot):
+            at = at + (self.keys[at] < keys)
         return np.where(self.keys[at] == keys, self.ids[at], -1)
 
     def _merge_steps(self, texts: list[str], plain: list[int]) -> None:
@@ -132,19 +144,20 @@ class Pieces:
                 best, k = max(joins)
                 self.next_score[i, n], self.head[i, n], self.tail[i, n] = best, find(parts[0], -1), find(parts[-1], -1)
                 parts[-k : 2 - k], n = [parts[-k] + parts[1 - k]], n + 1
-        self.pair_keys, self.pair_apart = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.pairs, self.pair_apart = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, bool)
 
     def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the characters of both pieces together gives just these two."""
-        pairs, back = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
-        at = np.searchsorted(self.pair_keys, pairs)
-        new = (at == len(self.pair_keys)) | (self.pair_keys[np.minimum(at, max(len(self.pair_keys) - 1, 0))] != pairs) if len(self.pair_keys) else np.ones(len(pairs), bool)
-        if new.any():
-            added = pairs[new]
-            keys = np.concatenate([self.pair_keys, added])
-            order = np.argsort(keys)
-            self.pair_keys, self.pair_apart = keys[order], np.concatenate([self.pair_apart, self._merged_apart(added >> 32, added & 0xFFFFFFFF)])[order]
-        return self.pair_apart[np.searchsorted(self.pair_keys, pairs)][back]
+        pairs = left.astype(np.int64) << 32 | right
+        slot = (mix(pairs) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)  # known pairs; a new one takes an old one's place
+        out, new = self.pair_apart[slot], np.flatnonzero(self.pairs[slot] != pairs)
+        if len(new):
+            added, first, back = np.unique(pairs[new], return_index=True, return_inverse=True)
+            found = self._merged_apart(added >> 32, added & 0xFFFFFFFF)
+            out[new] = found[back]
+            slot, first_place = np.unique(slot[new][first], return_index=True)
+            self.pairs[slot], self.pair_apart[slot] = added[first_place], found[first_place]
+        return out
 
     def _merged_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Runs the merges of both pieces side by side, best score first and then leftmost,
