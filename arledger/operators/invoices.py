@@ -165,12 +165,15 @@ def month_end_balances(invoices: DataFrame) -> DataFrame:
     months = bounds.select(F.explode(F.sequence(F.trunc("lo", "MM"), F.trunc("hi", "MM"),
                                                 F.expr("interval 1 month"))).alias("first_day"))
     months = months.select(F.last_day("first_day").alias("eom_date"))
-    joined = months.join(deltas, months.eom_date == deltas.m, "left")
-    running = Window.orderBy("eom_date").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
+    # A change may be dated before the first month end; it counts from there on.
+    joined = months.join(deltas, months.eom_date == deltas.m, "full")
+    running = Window.orderBy(F.coalesce("eom_date", "m")).rowsBetween(Window.unboundedPreceding, 0)
+    sums = joined.select("eom_date", F.sum("dn").over(running).alias("dn"),
+                         F.sum("da").over(running).alias("da"))
+    return sums.where(F.col("eom_date").isNotNull()).select(
         "eom_date",
-        F.coalesce(F.sum("dn").over(running), F.lit(0)).cast("bigint").alias("open_invoices"),
-        F.coalesce(F.sum("da").over(running), F.lit(0)).cast("decimal(28,2)").alias("due_base"))
+        F.coalesce("dn", F.lit(0)).cast("bigint").alias("open_invoices"),
+        F.coalesce("da", F.lit(0)).cast("decimal(28,2)").alias("due_base"))
 
 
 def paid_late_invoices(invoices: DataFrame) -> DataFrame:

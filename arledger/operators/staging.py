@@ -166,11 +166,18 @@ def feed_field_profile(records: DataFrame) -> DataFrame:
                  F.array_join(F.array_sort(F.collect_set("t")), ",").alias("json_types")))
 
 
+# Values of these types must be written in full: no partial dates, no fractions or booleans as ids.
+STRICT_FORMS = {"date": r"^\d{4}-\d{2}-\d{2}$", "bigint": r"^-?\d+$", "int": r"^-?\d+$"}
+
+
 def _typed_fields(fields) -> list[Column]:
     out = []
     for name, dtype in fields:
         path = "$['" + name + "']"
-        out.append(F.try_variant_get("raw", path, dtype.lower()).alias(name))
+        value = F.try_variant_get("raw", path, dtype.lower())
+        if form := STRICT_FORMS.get(dtype.lower()):
+            value = F.when(F.try_variant_get("raw", path, "string").rlike(form), value)
+        out.append(value.alias(name))
     return out
 
 

@@ -19,11 +19,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from arledger.sources.tables import check_replaceable
 
 PART = "part"
+#: True in the one row that a partition keeps when all its rows have moved away: an overwrite
+#: replaces only partitions that it has rows for.
+GONE = "_gone"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -66,25 +69,35 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
     check_replaceable(spark, target)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not _exists(spark, target):
-        (incoming.drop("_incoming").write.mode("overwrite").options(**writer_opts)
+        (incoming.drop("_incoming").withColumn(GONE, F.lit(False)).write.mode("overwrite").options(**writer_opts)
          .partitionBy(PART).parquet(target))
         return
     fields = {f.name: f for f in incoming.schema.fields}
-    schema = StructType([fields[c] for c in columns] + [StructField(PART, fields[PART].dataType)])
-    stored_all = spark.read.schema(schema).parquet(target)
+    part_field = StructField(PART, fields[PART].dataType)
+    schema = StructType([StructField(c, fields[c].dataType) for c in columns]
+                        + [StructField(GONE, BooleanType()), part_field])
+    stored_all = spark.read.schema(schema).parquet(target).where(~F.coalesce(GONE, F.lit(False)))
     current_homes = (stored_all.select(key, PART)
                      .join(incoming.select(key), key, "left_semi").select(PART))
     touched = [r[PART] for r in incoming.select(PART).union(current_homes).distinct().collect()]
-    stored = (stored_all.where(F.col(PART).isin(touched))
+    in_touched = F.col(PART).isin([p for p in touched if p is not None])
+    stored = (stored_all.where(in_touched | F.col(PART).isNull() if None in touched else in_touched)
               .withColumn("_incoming", F.lit(0)))
     combined = stored.select(*columns, PART, "_incoming").unionByName(
         incoming.select(*columns, PART, "_incoming"))
     merged = latest_by_key(combined, key, [version, "_incoming"]).select(*columns, PART)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").options(**writer_opts)
+    merged = merged.withColumn(GONE, F.lit(False)).checkpoint(eager=True)
+    left = {r[PART] for r in merged.select(PART).distinct().collect()}
+    emptied = spark.createDataFrame([(p, True) for p in touched if p not in left],
+                                    StructType([part_field, StructField(GONE, BooleanType())]))
+    merged = merged.unionByName(emptied, allowMissingColumns=True)
+    (merged.repartition(PART).write.mode("overwrite").options(**writer_opts)
      .partitionBy(PART).parquet(target))
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
     """The table's rows without the partition column."""
-    return spark.read.parquet(target).drop(PART)
+    stored = spark.read.parquet(target)
+    if GONE in stored.columns:
+        stored = stored.where(~F.coalesce(GONE, F.lit(False)))
+    return stored.drop(PART, GONE)

@@ -264,14 +264,15 @@ def stage_contents(spark: SparkSession, root: str, pattern: str | None = None,
     root_uri = qroot.toString().rstrip("/")
     hidden = [f for f in listing
               if f.size > 0 and any(_hidden_to_spark(p) for p in f.filename.split("/"))]
-    visible = [f for f in listing if f.size > 0 and f not in hidden]
+    visible = [f for f in listing
+               if f.size > 0 and not any(_hidden_to_spark(p) for p in f.filename.split("/"))]
     empty = [f for f in listing if f.size == 0]
     parts = []
     if visible:
         if files is None and pattern is None:
             scan = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
         else:
-            scan = spark.read.text([f.uri for f in visible], wholetext=True)
+            scan = spark.read.text([_literal(f.uri) for f in visible], wholetext=True)
         scan = scan.select(_relative_name(F.col("_metadata.file_path"), root_uri).alias("filename"),
                            F.col("_metadata.file_modification_time").alias("uploadtime"),
                            F.col("value").alias("content"))
@@ -294,6 +295,11 @@ def stage_contents(spark: SparkSession, root: str, pattern: str | None = None,
     return out
 
 
+def _literal(path: str) -> str:
+    """A path that the reader takes as it is, not as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def line_rows(spark: SparkSession, root: str, files: list[StagedFile]) -> DataFrame:
     """One row per line of the given files: filename, uploadtime, line.
 
@@ -305,10 +311,11 @@ def line_rows(spark: SparkSession, root: str, files: list[StagedFile]) -> DataFr
     root_uri = qroot.toString().rstrip("/")
     hidden = [f for f in files
               if f.size > 0 and any(_hidden_to_spark(p) for p in f.filename.split("/"))]
-    visible = [f for f in files if f.size > 0 and f not in hidden]
+    visible = [f for f in files
+               if f.size > 0 and not any(_hidden_to_spark(p) for p in f.filename.split("/"))]
     parts = []
     if visible:
-        scan = spark.read.text([f.uri for f in visible], lineSep="\n")
+        scan = spark.read.text([_literal(f.uri) for f in visible], lineSep="\n")
         parts.append(scan.select(
             _relative_name(F.col("_metadata.file_path"), root_uri).alias("filename"),
             F.col("_metadata.file_modification_time").alias("uploadtime"),
@@ -378,9 +385,16 @@ def _blank(line: Column) -> Column:
 
 
 def _parse(line: Column) -> Column:
-    """The line as a variant when it is one JSON object, else NULL."""
-    trimmed = F.btrim(line, F.lit(WHITESPACE))
-    return F.when(F.startswith(trimmed, F.lit("{")), F.try_parse_json(line))
+    """The line as a variant when it is exactly one JSON object, else NULL.
+
+    The parser stops after the first value and ignores what follows. So the line is parsed as
+    the first of two array elements, and the second, a hash of the line, must come through.
+    """
+    trimmed, mark = F.btrim(line, F.lit(WHITESPACE)), F.md5(line)
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]'))),
+                             "$", "array<variant>")
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "string") == mark)
+    return F.when(F.startswith(trimmed, F.lit("{")) & whole, F.get(both, F.lit(0)))
 
 
 def with_parsed_lines(contents: DataFrame) -> DataFrame:
