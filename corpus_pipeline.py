@@ -6,57 +6,66 @@ stage's result is written as a table, and a run that was stopped can go on from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.llm import decontamination, language, sentencepiece, simhash, toxicity
 from arledger.llm.queries import tokenizer_file
-from arledger.session import fresh_dir
+from arledger.session import checkpoint_root, fresh_dir
 from arledger.sources.tables import read_table
 
 #: A document stays if this share of its letters is in words of one known language.
 LANGUAGE_SHARE = 0.3
 TOXIC_SCORE = 0.5
 SHINGLE_WORDS, DIFFERING_BITS = 4, 4
+NAMES_BROADCAST = 500_000
 MODEL = "piece_bpe_32k.model"
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """Each document's text and its name: its id and a hash of its text, which tell documents
+    apart even where ids are null or repeated."""
+    return docs.select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash")).alias("name"), "text")
+
+
+def same(docs: DataFrame, names: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(names["id"]) & (F.xxhash64(docs["text"]) == names["text_hash"])
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents that `rejected` doesn't name. Up to NAMES_BROADCAST names go to all tasks;
+    with more of them, Spark chooses the join."""
+    names = decontamination.bounded(rejected.select("name.id", "name.text_hash").distinct().checkpoint(), NAMES_BROADCAST)
+    return docs.join(names, same(docs, names), "left_anti")
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in a language that the labelled ones are in. Those without letters, or null, go."""
-    whole = docs.select(F.struct("*").alias("whole"), "text")
-    found = language.identify(whole, language.learn_languages(docs), key="whole")
-    return found.where((F.col("lang") != "und") & (F.col("score") >= LANGUAGE_SHARE)).select("whole.*")
+    checkpoint_root(spark)
+    found = language.identify(named(docs), language.learn_languages(docs), key="name")
+    return without(docs, found.where((F.col("lang") == "und") | (F.col("score") < LANGUAGE_SHARE)))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that score under the toxicity limit."""
-    whole = docs.select(F.struct("*").alias("whole"), "text")
+    checkpoint_root(spark)
     model = toxicity.learn_toxicity(docs, read_table(spark, tables, "labels", ["doc_id", "toxic"]))
-    return toxicity.toxicity(whole, model, key="whole").where(F.col("score") < TOXIC_SCORE).select("whole.*")
+    return without(docs, toxicity.toxicity(named(docs), model, key="name").where(F.col("score") >= TOXIC_SCORE))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.
-
-    Ids and text hashes tell documents apart, so null ids do no harm. Of rows equal in both,
-    one stays.
-    """
-    name = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
-    found = simhash.near_duplicates(docs.select(name.alias("name"), "text"), "name", shingle=SHINGLE_WORDS, distance=DIFFERING_BITS)
+    """One document of each group of near duplicates: the one with the smallest id. Of rows
+    with the same id and text, one stays."""
+    found = simhash.near_duplicates(named(docs), "name", shingle=SHINGLE_WORDS, distance=DIFFERING_BITS)
     found = found.groupBy("name").agg(F.count("*").alias("rows"), F.first("component").alias("component")).checkpoint()
-
-    def named(rows: DataFrame) -> DataFrame:
-        return rows.select("name.id", "name.text_hash")
-
-    def same(other: DataFrame):
-        return docs["doc_id"].eqNullSafe(other["id"]) & (F.xxhash64(docs["text"]) == other["text_hash"])
-
-    dropped, repeated = named(found.where(F.col("name") != F.col("component"))), named(found.where((F.col("name") == F.col("component")) & (F.col("rows") > 1)))
+    first = F.col("name") == F.col("component")
+    repeated = found.where(first & (F.col("rows") > 1))
+    kept = without(docs, found.where(~first | (F.col("rows") > 1)))
     if repeated.isEmpty():
-        return docs.join(dropped, same(dropped), "left_anti")
-    other = dropped.union(repeated)
-    once = docs.join(repeated, same(repeated), "left_semi").withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
-    return docs.join(other, same(other), "left_anti").union(once.select(*[once[c] for c in docs.columns]))
+        return kept
+    names = repeated.select("name.id", "name.text_hash")
+    once = docs.join(names, same(docs, names), "left_semi").withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
+    return kept.union(once.select(*[once[c] for c in docs.columns]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
