@@ -28,10 +28,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 def sentencepiece_documents(spark: SparkSession, tables: str, model: str = "piece_bpe_32k.model") -> DataFrame:
     """Every document's piece ids, their number, and whether they decode to its text again."""
-    data = tokenizer_file(model)
     docs = read_table(spark, tables, "documents", ["doc_id", "text"]).select("doc_id", "text")
-    both = sentencepiece.decoded(sentencepiece.encoded(docs, data), data)
-    return both.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    found = sentencepiece.tokenized(docs, tokenizer_file(model))
+    return found.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "restored")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

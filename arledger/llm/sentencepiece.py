@@ -15,12 +15,13 @@ library.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arledger.llm.words import mix, pieces, powers, ranges
@@ -31,7 +32,7 @@ CACHE_WORDS = 250_000
 #: Characters of the words that are searched at once.
 SEARCH_CHARS = 1 << 16
 #: Bytes of text encoded, and ids decoded, at once.
-TEXT_BYTES, IDS = 3 << 20, 1 << 19
+TEXT_BYTES, IDS = 2 << 20, 1 << 17
 NONE = -np.inf
 #: Upper bits of a hash that lead to its place in a table.
 SLOT_BITS = 19
@@ -264,46 +265,76 @@ def pieces_of(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+def encoded_texts(table: Pieces, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text; null for null."""
+    data = table.encode([t or "" for t in texts.to_pylist()])
+    ends = np.cumsum([0] + [len(d) // 4 for d in data]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(data), "<i4")), mask=texts.is_null() if texts.null_count else None)
+
+
+def decoded_ids(table: Pieces, whole: pa.ListArray) -> pa.Array:
+    """What each list of ids stands for; null for null. About IDS ids are worked on at once."""
+    ends, at, out = np.cumsum(whole.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)), 0, []
+    while at < len(whole):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + IDS, "right")))
+        lists, at = whole.slice(at, stop - at), stop
+        row = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        texts = table.decode(lists.flatten().to_numpy(zero_copy_only=False), row)
+        out.append(pa.array([t if ok else None for t, ok in zip(texts, lists.is_valid().to_pylist())], pa.string()))
+    return pa.concat_arrays(out) if out else pa.array([], pa.string())
+
+
+def _replaced(docs: DataFrame, source: Column, dropped: list[str], added: dict[str, str], make: Callable[[pa.RecordBatch], Iterator[list[pa.Array]]]) -> DataFrame:
+    """`docs` without the columns `dropped` and with those of `added` (names and types), which
+    `make` gives for pieces of a batch whose last column is `source`."""
+    gone = {c.lower() for c in [*dropped, *added]}
+    rest = [c for c in docs.columns if c.lower() not in gone]
+    names = [f"c{i}" for i in range(len(rest))]
+    rows = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(rest, names)], source.alias("source"))
+    new = [f"new{i}" for i in range(len(added))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for columns in make(batch):
+                yield pa.RecordBatch.from_arrays(columns, names=[*names, *new])
+
+    fields = [f"{n} {t}" for n, t in [*rows.dtypes[:-1], *zip(new, added.values())]]
+    return rows.mapInArrow(run, ", ".join(fields)).toDF(*rest, *added)
+
+
 def encoded(docs: DataFrame, model: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """`docs` with the column `ids` (which it replaces): the text's piece ids, without begin
     and end marks. Null texts have null, empty texts no ids. `model` is the content of a
     SentencePiece model file; such files have a few MB, so it travels with the tasks."""
-    rest = [c for c in docs.columns if c.lower() != ids.lower()]
-    names = [f"c{i}" for i in range(len(rest))]
-    rows = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(rest, names)], F.col(f"`{text}`").alias("text"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pieces_of(model)
-        for batch in pieces(batches, "text", TEXT_BYTES):
-            texts = batch.column("text")
-            data = table.encode([t or "" for t in texts.to_pylist()])
-            ends = np.cumsum([0] + [len(d) // 4 for d in data]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(data), "<i4")), mask=texts.is_null() if texts.null_count else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*names, "ids"])
+    def make(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+        for piece in pieces(iter([batch]), "source", TEXT_BYTES):
+            yield [*piece.columns[:-1], encoded_texts(pieces_of(model), piece.column("source"))]
 
-    fields = "".join(f"{n} {t}, " for n, t in rows.dtypes[:-1])
-    return rows.mapInArrow(run, f"{fields}ids array<int>").toDF(*rest, ids)
+    return _replaced(docs, F.col(f"`{text}`"), [], {ids: "array<int>"}, make)
 
 
 def decoded(tokens: DataFrame, model: bytes, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """`tokens` with the column `text` (which it replaces): what the ids stand for. Null ids
     have null. Ids outside the vocabulary raise an IndexError."""
-    rest = [c for c in tokens.columns if c.lower() != text.lower()]
-    names = [f"c{i}" for i in range(len(rest))]
-    rows = tokens.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(rest, names)], F.col(f"`{ids}`").cast("array<int>").alias("ids"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+        yield [*batch.columns[:-1], decoded_ids(pieces_of(model), batch.column("source"))]
+
+    return _replaced(tokens, F.col(f"`{ids}`").cast("array<int>"), [], {text: "string"}, make)
+
+
+def tokenized(docs: DataFrame, model: bytes, text: str = "text", ids: str = "token_ids", restored: str = "restored") -> DataFrame:
+    """`docs` with `ids` and `restored` in place of the text: its piece ids as `encoded` gives
+    them, and whether decoding them gives the same text again. A null text has null ids, which
+    give null again. Both steps run in one pass, so a text goes to Python once and stays there."""
+
+    def make(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
         table = pieces_of(model)
-        for whole in batches:
-            ends, at = np.cumsum(whole.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)), 0
-            while at < whole.num_rows:
-                stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + IDS, "right")))
-                batch, at = whole.slice(at, stop - at), stop
-                lists = batch.column("ids")
-                row = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
-                texts = table.decode(lists.flatten().to_numpy(zero_copy_only=False), row)
-                out = pa.array([t if ok else None for t, ok in zip(texts, lists.is_valid().to_pylist())], pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], out], names=[*names, "text"])
-
-    fields = "".join(f"{n} {t}, " for n, t in rows.dtypes[:-1])
-    return rows.mapInArrow(run, f"{fields}text string").toDF(*rest, text)
+        for piece in pieces(iter([batch]), "source", TEXT_BYTES):
+            texts = piece.column("source")
+            lists = encoded_texts(table, texts)
+            same = pc.equal(texts, decoded_ids(table, lists).cast(texts.type))
+            yield [*piece.columns[:-1], lists, pc.if_else(texts.is_null(), lists.is_null(), same.fill_null(False))]
+
+    return _replaced(docs, F.col(f"`{text}`"), [text], {ids: "array<int>", restored: "boolean"}, make)

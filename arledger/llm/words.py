@@ -63,7 +63,7 @@ _POWERS = {"n": 0}
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """base^i and base^-i for i below n, modulo 2^64."""
     if _POWERS["n"] < n:
-        size = max(n, PIECE_BYTES + 1)
+        size = max(n, 2 * _POWERS["n"])
         _POWERS.update(n=size, up=_powers(size, _BASE), down=_powers(size, pow(_BASE, -1, 2**64)))
     return _POWERS["up"], _POWERS["down"]
 

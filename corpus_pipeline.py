@@ -75,9 +75,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents' token ids, and whether they decode to the text again."""
-    model = tokenizer_file(MODEL)
-    both = sentencepiece.decoded(sentencepiece.encoded(docs, model), model)
-    return both.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    found = sentencepiece.tokenized(docs.select("doc_id", "lang", "source", "text"), tokenizer_file(MODEL))
+    return found.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), "restored")
 
 
 STAGES = [

@@ -86,6 +86,11 @@ def test_sentencepiece_equals_the_library(docs):
             assert row.token_ids is None and row.decoded is None
         else:
             assert row.token_ids == wanted.encode(row.text) and row.decoded == row.text
+    once = sentencepiece.tokenized(frame, data)
+    assert "text" not in once.columns and all(r.restored for r in once.collect())
+    assert sorted((r.doc_id or 0, r.token_ids or []) for r in once.collect()) == sorted((r.doc_id or 0, r.token_ids or []) for r in both)
+    odd = table(frame.sparkSession, [(1, "a\u2581b"), (2, "a b")], "doc_id long, text string")
+    assert {r.doc_id: r.restored for r in sentencepiece.tokenized(odd, data).collect()} == {1: False, 2: True}
 
 
 def test_sentencepiece_on_random_characters():
