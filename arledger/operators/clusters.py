@@ -13,24 +13,27 @@ longest chain of links, not with the data.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
-
 
 def normalise_name(c) -> F.Column:
     """Trim leading and trailing white space (Unicode) and upper-case."""
     return F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
-def name_clusters(customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """customer_id, cluster_id (smallest id in its cluster) and cluster_size."""
+def name_clusters(customers: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """customer_id, cluster_id (smallest id in its cluster) and cluster_size.
+
+    Runs until no label changes. With ``max_rounds``, more rounds than that are an error.
+    """
     ids = customers.select("customer_id").distinct()
     pairs = (customers.select("customer_id", normalise_name(F.col("customer_name")).alias("name"))
              .where(F.col("name").isNotNull()).distinct()).checkpoint(eager=True)
     labels = ids.select("customer_id", F.col("customer_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for done in count(1):
         by_name = (pairs.join(labels, "customer_id")
                    .groupBy("name").agg(F.min("label").alias("name_label")))
         offered = (pairs.join(by_name, "name")
@@ -50,8 +53,8 @@ def name_clusters(customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
         labels = updated.select("customer_id", "label")
         if updated.where("changed").isEmpty():
             break
-    else:
-        raise RuntimeError(f"name clusters did not converge in {max_rounds} rounds")
+        if done == max_rounds:
+            raise RuntimeError(f"name clusters did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"),
                                               "cluster_size")
