@@ -37,6 +37,8 @@ BUCKETS = 1 << 15
 TRAINING_ROWS = 20_000
 #: Log-probability that a switch of language costs, and the least for a group of letters.
 SWITCH, LEAST = 12.0, -14.0
+#: Text that is labelled at once. Its words and scores take about 100 times as much memory.
+LABEL_BYTES = 1 << 20
 #: A language must have this share of its words in a script to be a candidate for it.
 SCRIPT_SHARE = 0.01
 
@@ -159,7 +161,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*model.langs, "und"], pa.string())
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", LABEL_BYTES):
             words = Words.of(batch.column("text"), NO_LETTER)
             scores = model.word_scores(words)
             label = model.label(words, scores)
