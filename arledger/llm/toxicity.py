@@ -25,6 +25,8 @@ TRAINING_ROWS = 4_000
 WINDOW, STRIDE, HIDDEN = 32, 16, 8
 WORD_BITS, GROUP_BITS = 18, 16
 STEPS, BATCH, RATE = 500, 256, 0.01
+#: Windows that are scored at once.
+SCORED = 1024
 #: Texts' worth of evidence that a word says nothing, before it is counted.
 DOUBT = 10.0
 
@@ -155,8 +157,8 @@ class ToxicityModel:
         without words."""
         text, first, size = windows(words.counts, words.row[:-1])
         out = np.full(len(words.counts), -np.inf)
-        for at in range(0, len(text), 4096):
-            some = slice(at, at + 4096)
+        for at in range(0, len(text), SCORED):
+            some = slice(at, at + SCORED)
             step = np.arange(size[some].max())[:, None]
             index = np.minimum(first[some] + step, len(x) - 1)
             low = int(first[some].min())  # windows are in order, so this is a short stretch of words
