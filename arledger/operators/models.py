@@ -48,7 +48,8 @@ def agency_rating_model(payments: DataFrame, customers: DataFrame, agency: DataF
     Trains a multinomial logistic regression on rated customers (those whose
     name has exactly one distinct agency rating) from payment behaviour and
     geography.  Returns (predictions for unrated customers, held-out rows
-    with their true and predicted rating).
+    with their true and predicted rating).  A customer with several names is
+    unrated only if the agency rates none of them.
     """
     features = payment_behaviour(payments).join(
         _customer_attributes(customers), F.col("customerid") == F.col("customer_id"))
@@ -56,8 +57,8 @@ def agency_rating_model(payments: DataFrame, customers: DataFrame, agency: DataF
                .agg(F.countDistinct("rating").alias("k"), F.min("rating").alias("rating"))
                .where(F.col("k") == 1).drop("k"))
     labelled = features.join(ratings, "customer_name", "inner")
-    unrated = features.join(agency.select("customer_name").distinct(), "customer_name",
-                            "left_anti")
+    rated = customers.join(agency.select("customer_name"), "customer_name", "left_semi")
+    unrated = features.join(rated.select("customer_id").distinct(), "customer_id", "left_anti")
     train, test = labelled.randomSplit([1 - holdout, holdout], seed=SEED)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="rating", outputCol="label", handleInvalid="keep"),

@@ -11,7 +11,7 @@ def test_agency_model_learns_planted_signal(spark):
     # made-up customers: the agency rates punctual payers AAA and late payers D
     rng = random.Random(3)
     payments, customers, agency = [], [], []
-    for cid in range(1, 401):
+    for cid in range(1, 402):
         late = cid % 2 == 0
         for _ in range(10):
             age = rng.randint(40, 90) if late else rng.randint(0, 25)
@@ -19,6 +19,9 @@ def test_agency_model_learns_planted_signal(spark):
         customers.append((cid, f"Co {cid}", "EMEA", "West", "NL"))
         if cid <= 380:
             agency.append((f"Co {cid}", "D" if late else "AAA"))
+    # customer 401 is rated, but under its second name
+    customers.append((401, "Zed 401", "EMEA", "West", "NL"))
+    agency.append(("Zed 401", "AAA"))
     pay = spark.createDataFrame(payments, "customerid BIGINT, customername STRING, inv_age INT, "
                                 "term_days INT, age_weighted_amount DECIMAL(28,2), "
                                 "term_weighted_amount DECIMAL(28,2), "
