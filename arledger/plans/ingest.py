@@ -238,8 +238,9 @@ def _register_from(batch: _RunInput, feed: Feed, wh: Warehouse) -> int:
     return wh.manifests.append(feed.manifest_table, rows)
 
 
-def _manifest_files(listing: list[StagedFile], feed_key: str) -> list[StagedFile]:
-    rx = re.compile(manifest_pattern(feed_key))
+def _manifest_files(listing: list[StagedFile], feed_key: str,
+                    pattern: str | None = None) -> list[StagedFile]:
+    rx = re.compile(pattern or manifest_pattern(feed_key))
     return [f for f in listing if rx.fullmatch(f.filename)]
 
 
@@ -263,14 +264,16 @@ def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
 
 
 def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: Warehouse,
-                      listing: list[StagedFile] | None = None, layout: str = "lines") -> int:
+                      listing: list[StagedFile] | None = None, layout: str = "lines",
+                      pattern: str | None = None) -> int:
     """Append record-grain manifest rows for the feed's staged files; return how many.
 
-    Existing manifest rows are not consulted, so every run appends again.
+    With ``pattern``, the files are those whose whole stage-relative path matches it,
+    whichever feed they belong to; the feed still names the manifest.  Existing manifest rows are not consulted, so every run appends again.
     """
     feed = feed_by_key(feed_key)
     listing = list_stage(spark, stage_root) if listing is None else listing
-    files = _manifest_files(listing, feed_key)
+    files = _manifest_files(listing, feed_key, pattern)
     if not files:
         return 0
     batch = _RunInput(spark, stage_root, files, layout)

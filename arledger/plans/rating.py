@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from arledger.operators import rating as ops
 from arledger.schemas import RATING_MASTER
 from arledger.session import fresh_dir
-from arledger.sources.tables import read_table, replace
+from arledger.sources.tables import read_named, read_table, replace, replace_named
 
 
 def _payments(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +38,21 @@ def refresh_rating_table(spark: SparkSession, root: str, target: str) -> DataFra
     return spark.read.schema(RATING_MASTER).parquet(target)
 
 
+def rebuild_named_rating(spark: SparkSession, database: str, target: str = "RatingMaster") -> DataFrame:
+    """Rebuild the rating from the catalog tables of ``database`` and return what it now holds.
+
+    The inputs are PAYMENT_MASTER, CUSTOMER_MASTER and AGENCY_RATING; their columns are
+    checked before anything is written.  The table ``target`` in the same database is
+    replaced in full.
+    """
+    rows = ops.rating_rows(
+        read_named(spark, f"{database}.PAYMENT_MASTER", ops.PAYMENT_COLUMNS),
+        read_named(spark, f"{database}.CUSTOMER_MASTER", ops.CUSTOMER_COLUMNS),
+        read_named(spark, f"{database}.AGENCY_RATING", ops.AGENCY_COLUMNS))
+    replace_named(rows, f"{database}.{target}")
+    return spark.table(f"{database}.{target}")
+
+
 def source_scan(spark: SparkSession, root: str) -> DataFrame:
     """The rating's three inputs, read in full after their required columns are checked:
     one row per input with its row count."""

@@ -38,6 +38,16 @@ def read_table(spark: SparkSession, root: str, name: str,
     return require_columns(df, required, name)
 
 
+def read_named(spark: SparkSession, table: str, required: Iterable[str] = ()) -> DataFrame:
+    """Read a catalog table by name (in any case) and check its required columns."""
+    return require_columns(spark.table(table), required, table)
+
+
+def replace_named(df: DataFrame, table: str) -> None:
+    """Replace a catalog table in full; it is created when it doesn't exist."""
+    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table; the job commits all files or none."""
     df.write.mode("append").parquet(path)

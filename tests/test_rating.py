@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from arledger.operators import rating as ops
 from arledger.plans import rating as jobs
+from arledger.sources import tables
 from tests.oracle import assert_same, normalize, spark_rows
 
 CASES = [
@@ -100,3 +101,24 @@ def test_plan_has_no_cartesian_product_or_python(spark, sf01):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "age_weighted_amount" not in plan
+
+
+def test_named_rating_is_replaced_in_full(spark, tmp_path):
+    # made-up tables: the first rebuild rates two customers, the second only one
+    db = "rating_rebuild_test"
+    spark.sql(f"create database {db} location '{tmp_path / 'db'}'")
+    schemas = {"CUSTOMER_MASTER": "customer_id BIGINT, customer_name STRING, region STRING, sub_region STRING, country STRING",
+               "AGENCY_RATING": "customer_name STRING, rating STRING"}
+    rows = {"CUSTOMER_MASTER": [(1, "A", "r", "s", "c"), (2, "B", "r", "s", "c")], "AGENCY_RATING": [("A", "AAA"), ("B", "D")]}
+    for name, schema in schemas.items():
+        tables.replace_named(spark.createDataFrame(rows[name], schema), f"{db}.{name}")
+    for ids in ([1, 2], [2], [2]):
+        payments = spark.createDataFrame([(i, 10, 30) for i in ids], "customerid BIGINT, inv_age INT, term_days INT")
+        tables.replace_named(payments, f"{db}.PAYMENT_MASTER")
+        rebuilt = jobs.rebuild_named_rating(spark, db)
+        assert sorted(r.customerid for r in spark.table(f"{db}.ratingmaster").collect()) == ids
+        assert rebuilt.columns[-1] == "rating_bucket"
+    tables.replace_named(payments.drop("term_days"), f"{db}.PAYMENT_MASTER")
+    with pytest.raises(tables.MissingColumnsError):
+        jobs.rebuild_named_rating(spark, db)
+    assert spark.table(f"{db}.RatingMaster").count() == 1

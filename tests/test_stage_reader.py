@@ -86,6 +86,18 @@ def test_manifest_pattern_is_looser_for_ar(spark, tmp_path):
     assert wh.manifests.read(AR.manifest_table).count() == 16
 
 
+def test_manifest_registration_by_a_given_pattern(spark, tmp_path):
+    stage_root = str(tmp_path / "stage")
+    _write_stage(stage_root)
+    wh = ingest.Warehouse(spark, str(tmp_path / "wh"))
+    added = [ingest.register_manifest(spark, stage_root, f.key, wh, pattern=r"(sub/)?ar_details_[12]\.json")
+             for f in (AR, CUSTOMER, PAYMENT)]
+    assert added == [3, 3, 3]
+    for f in (AR, CUSTOMER, PAYMENT):
+        names = sorted(r.filename for r in wh.manifests.read(f.manifest_table).collect())
+        assert names == ["ar_details_1.json", "ar_details_1.json", "sub/ar_details_2.json"]
+
+
 def test_stopped_run_is_invisible_and_redone(spark, tmp_path):
     stage_root = str(tmp_path / "stage")
     _write_stage(stage_root)
