@@ -33,7 +33,7 @@ NUMBER = np.array([NAMES.index(name) for _, name in SCRIPTS])
 SIGNS = NAMES.index("")
 
 BUCKETS = 1 << 15
-#: About as many labelled texts as this are learned from.
+#: About as many labelled texts of each language are learned from.
 TRAINING_ROWS = 20_000
 #: Log-probability that a switch of language costs, and the least for a group of letters.
 SWITCH, LEAST = 12.0, -14.0
@@ -114,12 +114,14 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Count the letter groups and scripts of each language in about `rows` of the labelled
-    texts, chosen by a hash of the text. The counts are made in tasks; only their sums, at
-    most BUCKETS for each language, come to the driver."""
+    """Count the letter groups and scripts of each language in about `rows` of its labelled
+    texts, or all if it has fewer, chosen by a hash of the text. Every language keeps one at
+    least. The counts are made in tasks; only their sums, at most BUCKETS for each language,
+    come to the driver."""
     known = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).dropna()
-    part = min(1.0, rows / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < part * 1_000_000)
+    known = known.withColumn("place", F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)))
+    limits = known.groupBy("lang").agg(F.greatest(F.lit(rows * 1e6) / F.count("*"), F.min("place") + 1.0).alias("limit"))
+    known = known.join(F.broadcast(limits), "lang").where("place < limit").select("text", "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -160,6 +160,13 @@ def test_language_of_mixed_text(spark):
     assert found[3].score == 0 and 0 < found[5].score < 1
 
 
+def test_rare_languages_are_learned(spark):
+    known = [(f"common words number{i}", "en") for i in range(3000)] + [(f"σπάνιες λέξεις {i}", "el") for i in range(3)]
+    model = language.learn_languages(spark.createDataFrame(known, "text string, lang string"), rows=20)
+    assert model.langs == ["en", "el"]
+    assert language.identify(table(spark, [(1, "λέξεις σπάνιες")]), model).first().lang == "el"
+
+
 def test_toxicity_learns_and_its_gradient_is_right(spark):
     draw = random.Random(2)
     rows = []
