@@ -37,8 +37,9 @@ BUCKETS = 1 << 15
 TRAINING_ROWS = 20_000
 #: Log-probability that a switch of language costs, and the least for a group of letters.
 SWITCH, LEAST = 12.0, -14.0
-#: Text that is labelled at once. Its words and scores take about 100 times as much memory.
-LABEL_BYTES = 1 << 20
+#: Text that is labelled at once, for up to LABEL_LANGS languages; with more of them it is less in
+#: proportion. Its words and scores take about 100 times as much memory.
+LABEL_BYTES, LABEL_LANGS = 1 << 20, 4
 #: A language must have this share of its words in a script to be a candidate for it.
 SCRIPT_SHARE = 0.01
 
@@ -96,7 +97,7 @@ class LanguageModel:
         first, left = words.row[:-1][order], np.sort(count)[::-1]
         running = np.searchsorted(-left, -np.arange(1, (left[0] if len(left) else 0) + 1), "right")
         best = np.zeros((len(order), k))
-        came, own = np.zeros((len(scores), 1), np.int8), np.zeros((len(scores), k), bool)
+        came, own = np.zeros((len(scores), 1), np.int32), np.zeros((len(scores), k), bool)
         for t, n in enumerate(running.tolist()):
             now, at = best[:n], first[:n] + t
             top = now.argmax(1)
@@ -104,7 +105,7 @@ class LanguageModel:
             stay = now >= jump
             own[at], came[at, 0] = stay, top
             now[:] = np.where(stay, now, jump) + scores[at]
-        out, lang = np.zeros(len(scores), np.int8), best.argmax(1)
+        out, lang = np.zeros(len(scores), np.int32), best.argmax(1)
         for t in range(len(running) - 1, -1, -1):
             n = running[t]
             at = first[:n] + t
@@ -140,7 +141,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     totals = counts[counts.bucket >= BUCKETS].groupby("lang").n.sum()
     langs = sorted(totals.index, key=lambda x: (-totals[x], x))
     table = np.zeros((BUCKETS + len(NAMES), len(langs)))
-    table[counts.bucket, [langs.index(x) for x in counts.lang]] = counts.n
+    table[counts.bucket, counts.lang.map({x: i for i, x in enumerate(langs)}).astype(int)] = counts.n
     groups, scripts = table[:BUCKETS], table[BUCKETS:]
     scores = np.maximum(np.log((groups + 0.1) / (groups.sum(0) + 0.1 * BUCKETS)), LEAST)
     able = scripts / np.maximum(scripts.sum(0), 1) >= SCRIPT_SHARE
@@ -160,10 +161,11 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     text_ = F.col(f"`{text}`")
     rows = docs.select(F.col(f"`{key}`").alias("key"), text_.alias("text"), F.coalesce(text_.rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     k = len(model.langs)
+    at_once = LABEL_BYTES * LABEL_LANGS // max(k, LABEL_LANGS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*model.langs, "und"], pa.string())
-        for batch in pieces(batches, "text", LABEL_BYTES):
+        for batch in pieces(batches, "text", at_once):
             words = Words.of(batch.column("text"), NO_LETTER)
             scores = model.word_scores(words)
             label = model.label(words, scores)

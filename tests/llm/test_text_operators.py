@@ -167,6 +167,15 @@ def test_rare_languages_are_learned(spark):
     assert language.identify(table(spark, [(1, "λέξεις σπάνιες")]), model).first().lang == "el"
 
 
+def test_two_hundred_languages(spark):
+    draw = random.Random(3)
+    words = {f"l{i:03}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(8)] for i in range(200)}
+    known = spark.createDataFrame([(" ".join(w), name) for name, w in words.items()], "text string, lang string")
+    asked = [(i, " ".join(w[::-1])) for i, w in enumerate(words.values())]
+    found = language.identify(table(spark, asked), language.learn_languages(known)).collect()
+    assert {r.doc_id: r.lang for r in found} == dict(enumerate(words))
+
+
 def test_toxicity_learns_and_its_gradient_is_right(spark):
     draw = random.Random(2)
     rows = []
