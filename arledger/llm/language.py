@@ -8,8 +8,11 @@ with most letters is the text's.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,20 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arledger.llm.text import keyed
-from arledger.llm.words import NO_LETTER, Words, pieces
+from arledger.llm.words import LOWER, Words, pieces, text_buffers
 
-#: First code point of ranges that hold one script; the name "" stands for signs.
+#: First code point of ranges that hold the letters of one script.
 SCRIPTS = [
-    (0x0000, "Latin"), (0x00A0, ""), (0x00C0, "Latin"), (0x02B0, ""), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"),
-    (0x0590, "Hebrew"), (0x0600, "Arabic"), (0x0900, "Devanagari"), (0x0980, "other"), (0x0E00, "Thai"), (0x0E80, "other"),
-    (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, "other"), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, ""), (0x2C00, "other"),
-    (0x3000, ""), (0x3040, "Kana"), (0x3100, "other"), (0x3400, "Han"), (0xA000, "other"), (0xAC00, "Hangul"), (0xD7B0, "other"),
-    (0xF900, "Han"), (0xFB00, "Latin"), (0xFB1D, "Hebrew"), (0xFB50, "Arabic"), (0xFE00, ""), (0xFF66, "Kana"), (0xFFE0, ""), (0x20000, "Han"),
+    (0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"), (0x0600, "Arabic"),
+    (0x0700, "other"), (0x0750, "Arabic"), (0x0780, "other"), (0x0860, "Arabic"), (0x0900, "Devanagari"), (0x0980, "other"), (0x0E00, "Thai"), (0x0E80, "other"),
+    (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, "other"), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, "Latin"), (0x2C00, "other"),
+    (0x3000, "Han"), (0x3040, "Kana"), (0x3100, "other"), (0x3130, "Hangul"), (0x3190, "other"), (0x31F0, "Kana"), (0x3200, "other"), (0x3400, "Han"), (0xA000, "other"),
+    (0xA960, "Hangul"), (0xA980, "other"), (0xAC00, "Hangul"), (0xD800, "other"), (0xF900, "Han"), (0xFB00, "Latin"), (0xFB13, "Armenian"), (0xFB1D, "Hebrew"),
+    (0xFB50, "Arabic"), (0xFF00, "Latin"), (0xFF66, "Kana"), (0xFFA0, "Hangul"), (0xFFE0, "other"), (0x20000, "Han"),
 ]
-NAMES = sorted({name for _, name in SCRIPTS})
-STARTS = np.array([start for start, _ in SCRIPTS])
-NUMBER = np.array([NAMES.index(name) for _, name in SCRIPTS])
-SIGNS = NAMES.index("")
+#: The name "" stands for signs: all that is neither a letter nor a mark on one.
+NAMES = sorted({"", *(name for _, name in SCRIPTS)})
+SIGNS, MARK = NAMES.index(""), len(NAMES)
 
 BUCKETS = 1 << 15
 #: About as many labelled texts of each language are learned from.
@@ -44,19 +47,52 @@ LABEL_BYTES, LABEL_LANGS = 1 << 20, 4
 SCRIPT_SHARE = 0.01
 
 
-def script_of(words: Words) -> np.ndarray:
-    """The script number of each word's first character."""
-    data = np.concatenate([words.data, np.zeros(4, np.uint8)]).astype(np.int64)
-    a, b, c, d = (data[words.start + i] for i in range(4))
+@cache
+def script_numbers() -> np.ndarray:
+    """The script number of every code point; MARK for marks, which have that of their letter."""
+    ends = [start for start, _ in SCRIPTS[1:]] + [sys.maxunicode + 1]
+    out = np.repeat([NAMES.index(name) for _, name in SCRIPTS], np.diff([0, *ends])).astype(np.uint8)
+    kinds = np.array([unicodedata.category(chr(i))[0] for i in range(len(out))])
+    return np.where(kinds == "L", out, np.where(kinds == "M", MARK, SIGNS)).astype(np.uint8)
+
+
+def byte_scripts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The script number of the character that each byte belongs to, in texts that begin at `at`."""
+    numbers = script_numbers()
+    out = numbers[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return out
+    a, b, c, d = (np.take(data, lead + i, mode="clip").astype(np.int32) for i in range(4))
     b, c, d = b & 63, c & 63, d & 63
-    point = np.select([a < 0x80, a < 0xE0, a < 0xF0], [a, (a & 31) << 6 | b, (a & 15) << 12 | b << 6 | c], (a & 7) << 18 | b << 12 | c << 6 | d)
-    return NUMBER[np.searchsorted(STARTS, point, "right") - 1]
+    point = np.select([a < 0xE0, a < 0xF0], [(a & 31) << 6 | b, (a & 15) << 12 | b << 6 | c], (a & 7) << 18 | b << 12 | c << 6 | d)
+    script = numbers[point]
+    for i, least in enumerate((0xC0, 0xC0, 0xE0, 0xF0)):
+        out[lead[a >= least] + i] = script[a >= least]
+    if (script == MARK).any():
+        first = at[:-1][at[:-1] < len(data)]
+        out[first[out[first] == MARK]] = SIGNS
+        out = out[np.maximum.accumulate(np.where(out == MARK, 0, np.arange(len(out))))]
+    return out
+
+
+def script_words(column: pa.Array) -> tuple[Words, np.ndarray]:
+    """The texts' words and the script number of each. A word is a run of letters of one script;
+    signs, of whatever script, are spaces in the words' data."""
+    raw, at = text_buffers(column)
+    script = byte_scripts(raw, at)
+    edge = np.ones(len(raw) + 1, bool)
+    edge[1:-1] = script[1:] != script[:-1]
+    edge[at] = True
+    edges = np.flatnonzero(edge)
+    letters = script[edges[:-1]] != SIGNS
+    start, end = edges[:-1][letters], edges[1:][letters]
+    return Words(np.where(script == SIGNS, np.uint8(32), LOWER[raw]), start, end, np.searchsorted(start, at)), script[start]
 
 
 def letter_groups(words: Words) -> np.ndarray:
-    """For every byte, the bucket of the three bytes around it; what is no letter is a space."""
-    data = np.where(NO_LETTER[words.data], 32, words.data).astype(np.uint32)
-    data = np.concatenate([[32], data, [32]]).astype(np.uint32)
+    """For every byte, the bucket of the three bytes around it."""
+    data = np.concatenate([[32], words.data, [32]]).astype(np.uint32)
     group = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
     return (group * np.uint32(0x9E3779B1) >> np.uint32(32 - 15)).astype(np.int64)
 
@@ -77,16 +113,16 @@ class LanguageModel:
     scores: np.ndarray
     scripts: np.ndarray
 
-    def word_scores(self, words: Words) -> np.ndarray:
+    def word_scores(self, words: Words, script: np.ndarray) -> np.ndarray:
         """A log-probability for every word and language. Words in a script that no language
-        uses, and signs, favour none."""
+        uses favour none."""
         groups, count = letter_groups(words), len(words.start)
         out = np.zeros((count, len(self.langs)), np.float64)
         sums = np.zeros(len(words.data) + 1)
         for k in range(len(self.langs)):
             np.cumsum(self.scores[groups, k], out=sums[1:])
             out[:, k] = sums[words.end] - sums[words.start]
-        able = self.scripts[script_of(words)]
+        able = self.scripts[script]
         return np.where(able.any(1)[:, None], np.where(able, out, out.min(1, initial=0)[:, None] + LEAST), 0.0)
 
     def label(self, words: Words, scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
@@ -129,9 +165,9 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         for batch in pieces(batches, "text"):
             names = np.array(batch.column("lang").to_pylist(), object)
             for name in sorted(set(names)):
-                words = Words.of(batch.column("text").filter(pa.array(names == name)), NO_LETTER)
+                words, script = script_words(batch.column("text").filter(pa.array(names == name)))
                 found = np.bincount(letter_groups(words)[inside(words)], minlength=BUCKETS + len(NAMES))
-                found[BUCKETS:] += np.bincount(script_of(words), minlength=len(NAMES))
+                found[BUCKETS:] += np.bincount(script, minlength=len(NAMES))
                 sums[name] = sums.get(name, 0) + found
         for name, found in sums.items():
             at = np.flatnonzero(found)
@@ -145,7 +181,6 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     groups, scripts = table[:BUCKETS], table[BUCKETS:]
     scores = np.maximum(np.log((groups + 0.1) / (groups.sum(0) + 0.1 * BUCKETS)), LEAST)
     able = scripts / np.maximum(scripts.sum(0), 1) >= SCRIPT_SHARE
-    able[SIGNS] = False
     return LanguageModel(langs, scores, able)
 
 
@@ -166,8 +201,8 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*model.langs, "und"], pa.string())
         for batch in pieces(batches, "text", at_once):
-            words = Words.of(batch.column("text"), NO_LETTER)
-            scores = model.word_scores(words)
+            words, script = script_words(batch.column("text"))
+            scores = model.word_scores(words, script)
             label = model.label(words, scores)
             row = np.repeat(np.arange(batch.num_rows), words.counts)
             size = (words.end - words.start).astype(np.float64)

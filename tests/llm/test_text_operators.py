@@ -176,6 +176,18 @@ def test_two_hundred_languages(spark):
     assert {r.doc_id: r.lang for r in found} == dict(enumerate(words))
 
 
+def test_language_of_text_without_spaces(spark):
+    chinese, japanese = "今天天气很好我们去公园散步然后回家吃饭", "今日は天気がいいので公園を散歩してから家に帰ります"
+    known = [("the thing with that thought", "en"), ("the thought of that thing", "en"), (chinese, "zh"), (japanese, "ja")]
+    model = language.learn_languages(spark.createDataFrame(known, "text string, lang string"))
+    asked = [(1, f"\u3000{chinese}。"), (2, f"「{japanese}」"), (3, f"《{chinese}》\n\u3000\u3000{chinese}"), (4, "“the—thought”"), (5, f"the thing with that thought{chinese}{chinese}"), (6, "\u0301the tho\u0301ught")]
+    found = {r.doc_id: r for r in language.identify(table(spark, asked), model).collect()}
+    assert [found[i].lang for i in range(1, 7)] == ["zh", "ja", "zh", "en", "zh", "en"]
+    assert all(found[i].score == 1 for i in (1, 2, 3, 4, 6))
+    assert [s.lang for s in found[5].spans] == ["en", "zh"]
+    assert found[6].spans[0].end == 2
+
+
 def test_toxicity_learns_and_its_gradient_is_right(spark):
     draw = random.Random(2)
     rows = []
