@@ -185,11 +185,11 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """key, lang, score and spans of every row of `docs`.
+    """key, lang, score, known and spans of every row of `docs`.
 
     score is the share of the text's letters in words of that language that give evidence for
-    it. spans are runs of words of one language: lang, first and end (word numbers). A text
-    without letters, or null, has lang `und`, score 0 and no spans. On a tie the language
+    it, and known the same for all languages together. spans are runs of words of one language: lang, first and end (word numbers). A text
+    without letters, or null, has lang `und`, score and known 0 and no spans. On a tie the language
     that is commoner among the labelled texts wins. A model that has learned no language
     gives `und` to all.
     """
@@ -211,17 +211,17 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
             total = np.bincount(row, size, batch.num_rows)
             letters = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool)
             best = shares.argmax(1)
-            score = np.where(letters & (total > 0), shares[np.arange(len(best)), best] / np.maximum(total, 1), 0.0)
+            score, known = (np.where(letters, np.minimum(part / np.maximum(total, 1), 1.0), 0.0) for part in (shares[np.arange(len(best)), best], shares.sum(1)))
             begins = np.flatnonzero(np.r_[True, (label[1:] != label[:-1]) | (row[1:] != row[:-1])] & letters[row]) if len(row) else np.zeros(0, int)
             ends = np.append(begins[1:], len(row))
             ends = np.minimum(ends, words.row[row[begins] + 1]) - words.row[row[begins]]
             spans = pa.StructArray.from_arrays([names.take(pa.array(label[begins])), pa.array((begins - words.row[row[begins]]).astype(np.int32)), pa.array(ends.astype(np.int32))], ["lang", "first", "end"])
             at = np.searchsorted(row[begins], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), names.take(pa.array(np.where(letters, best, k))), pa.array(np.minimum(score, 1.0)), pa.ListArray.from_arrays(pa.array(at), spans)],
-                names=["key", "lang", "score", "spans"],
+                [batch.column("key"), names.take(pa.array(np.where(letters, best, k))), pa.array(score), pa.array(known), pa.ListArray.from_arrays(pa.array(at), spans)],
+                names=["key", "lang", "score", "known", "spans"],
             )
 
     if not k:
-        return rows.select(F.col("key").alias(key), F.lit("und").alias("lang"), F.lit(0.0).alias("score"), F.array().cast("array<struct<lang:string,first:int,end:int>>").alias("spans"))
-    return rows.mapInArrow(run, keyed(rows, "lang string, score double, spans array<struct<lang:string,first:int,end:int>>")).withColumnRenamed("key", key)
+        return rows.select(F.col("key").alias(key), F.lit("und").alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("known"), F.array().cast("array<struct<lang:string,first:int,end:int>>").alias("spans"))
+    return rows.mapInArrow(run, keyed(rows, "lang string, score double, known double, spans array<struct<lang:string,first:int,end:int>>")).withColumnRenamed("key", key)

@@ -14,7 +14,7 @@ from arledger.llm.queries import tokenizer_file
 from arledger.session import checkpoint_root, fresh_dir
 from arledger.sources.tables import read_table
 
-#: A document stays if this share of its letters is in words of one known language.
+#: A document stays if this share of its letters is in words of known languages, one or several.
 LANGUAGE_SHARE = 0.3
 TOXIC_SCORE = 0.5
 SHINGLE_WORDS, DIFFERING_BITS = 4, 4
@@ -40,10 +40,10 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a language that the labelled ones are in. Those without letters, or null, go."""
+    """Documents in languages that the labelled ones are in, also several at once. Those without letters, or null, go."""
     checkpoint_root(spark)
     found = language.identify(named(docs), language.learn_languages(docs), key="name")
-    return without(docs, found.where((F.col("lang") == "und") | (F.col("score") < LANGUAGE_SHARE)))
+    return without(docs, found.where((F.col("lang") == "und") | (F.col("known") < LANGUAGE_SHARE)))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

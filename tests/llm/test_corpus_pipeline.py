@@ -1,5 +1,7 @@
 """The corpus pipeline on made-up documents."""
 
+import random
+
 import corpus_pipeline
 
 
@@ -16,3 +18,13 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id or 0 for r in found) == [0, 6]  # a null id is the smallest of its group
     assert all(r.restored and r.n_tokens == len(r.token_ids) for r in found)
+
+
+def test_text_in_many_known_languages_stays(spark):
+    draw = random.Random(5)
+    words = {lang: ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(12)] for lang in "abcde"}
+    rows = [(i, " ".join(w), lang) for i, (lang, w) in enumerate(words.items())]
+    rows += [(10, " ".join(" ".join(w) for w in words.values()), None), (11, "слова неизвестного языка", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.in_known_language(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 2, 3, 4, 10]
