@@ -67,10 +67,10 @@ def suspects(docs: DataFrame, known: DataFrame, size: int, limit: int) -> DataFr
 
 
 def benchmark_windows(items: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """window and items (the sorted keys that have it, as text). An item of fewer words is
-    one window; an item without words, or without a key, has none."""
+    """window and items (the keys that have it, as text). An item of fewer words is one window;
+    an item without words has none. Windows of items without a key count, but name no item."""
     rows = items.select(F.col(f"`{key}`").cast("string").alias("item"), words(F.col(f"`{text}`")).alias("words"))
-    rows = rows.where("size(words) > 0 and item is not null")
+    rows = rows.where("size(words) > 0")
     each = F.when(F.size("words") < size, F.array("words")).otherwise(windows(F.col("words"), size))
     return rows.select("item", F.explode(each).alias("window")).groupBy("window").agg(F.collect_set("item").alias("items"))
 

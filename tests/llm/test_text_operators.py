@@ -142,6 +142,15 @@ def test_benchmark_hits(spark, docs):
     assert kept == {k for k, (n, hit, _) in wanted.items() if not (hit and 20 * hit >= n)}
 
 
+def test_benchmark_items_without_a_key_count(spark):
+    known, nameless = (" ".join(f"{x}{i}" for i in range(15)) for x in "ab")
+    items = table(spark, [(1, known), (None, nameless), (None, known)], "item_id long, text string")
+    asked = table(spark, [(1, nameless), (2, known), (3, "something else")])
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.benchmark_hits(asked, items).collect()}
+    assert found == {1: (15, []), 2: (15, ["1"]), 3: (0, [])}
+    assert [r.doc_id for r in decontamination.decontaminate(asked, items).collect()] == [3]
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://WWW.Example.com/en/1?x", "https://a.example.com/en/", "https://a.example.com/en", "http://notexample.com", "http://x.net/fr/a#b", "http://net/es/", "http://com", "http://b.org?u=http://example.com/en/"]
     verdicts = [None, None, None, ("www.example.com/en/", "allow"), ("example.com/en/", "block"), ("com/", "allow"), None, ("net/fr/", "block"), ("net/es/", "block"), None, None]
