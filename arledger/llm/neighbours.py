@@ -8,6 +8,7 @@ groups of a join, where queries meet the vectors and exact inner products are ta
 
 Trees find near points, not large inner products. So every vector gets one more coordinate
 that brings all to the same length, and a query has 0 there; then the order is the same.
+It stays so when a query is brought to that length too, which the cuts between leaves need.
 """
 
 from __future__ import annotations
@@ -154,6 +155,10 @@ def nearest(rows: DataFrame, queries: Column, k: int, key: str = "vec_id", vecto
     def lengthened(points: np.ndarray) -> np.ndarray:
         return np.hstack([points, np.sqrt(np.maximum((longest or 0) - (points**2).sum(1), 0))[:, None]])
 
+    def stretched(points: np.ndarray) -> np.ndarray:
+        points = points / np.abs(points).max(1, keepdims=True)  # squares of tiny numbers would be 0
+        return np.hstack([points * (np.sqrt(longest or 0) / np.linalg.norm(points, axis=1))[:, None], np.zeros((len(points), 1))])
+
     forest = Forest.fit(lengthened(matrix(sample.column("vector"))), count / leaf_rows, trees)
     visits = max(VISITS, round(visit_share * trees * 2**forest.depth))
 
@@ -168,7 +173,7 @@ def nearest(rows: DataFrame, queries: Column, k: int, key: str = "vec_id", vecto
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                found = [forest.visited(np.append(p, 0.0), visits) for p in matrix(batch.column("vector"))]
+                found = [forest.visited(p, visits) for p in stretched(matrix(batch.column("vector")))]
                 row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).astype(np.int64)), batch.column("number").take(row), batch.column("vector").take(row)], names=["leaf", "number", "vector"])
 

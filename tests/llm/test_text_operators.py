@@ -296,6 +296,19 @@ def test_neighbours(spark):
     assert len(few) == 3
 
 
+def test_neighbours_of_short_vectors(spark):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(8000, 16)) * rng.lognormal(0, 0.5, (8000, 1))
+    short = np.argsort((points**2).sum(1))[:200]
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(frame, F.col("vec_id").isin(short.tolist()), 10, leaf_rows=32).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = points[short] @ points.T
+    scores[np.arange(len(short)), short] = -np.inf
+    assert np.mean([len(found[q] & set(np.argsort(-own)[:10].tolist())) / 10 for q, own in zip(short.tolist(), scores)]) >= 0.95
+
+
 def test_empty_tables(spark):
     none, ranks, model = table(spark, []), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
     items, vectors = table(spark, [], "item_id long, text string"), table(spark, [], "vec_id long, embedding array<float>")
