@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.feeds import AR, AR_MANIFEST_PATTERN, FEEDS, MANIFEST_TABLES, feed_by_manifest
 from arledger.functions import matches_whole
 from arledger.schemas import MANIFEST
-from arledger.sources.stage import file_records, files_where, with_parsed_lines
 from arledger.sources.tables import append_counted, overwrite, read_or_empty
 
 MANIFEST_COLUMNS = ("filename", "uploadtime", "isflattened")
@@ -37,12 +36,6 @@ def manifest_pattern(feed_key: str) -> str:
         f.load_pattern for f in FEEDS if f.key == feed_key)
 
 
-def manifest_rows(contents: DataFrame) -> DataFrame:
-    """Record-grain manifest rows for the given files: one per record, flag false."""
-    return file_records(contents).select("filename", "uploadtime",
-                                         F.lit(False).alias("isflattened"))
-
-
 class ManifestStore:
     """The three manifest tables as Parquet folders under ``root``."""
 
@@ -79,15 +72,12 @@ class ManifestStore:
                         history.where(F.col("manifest_table") == f.manifest_table))
 
 
-def files_for_manifests(files: DataFrame) -> DataFrame:
-    """(manifest_table, filename, uploadtime) for every file matching a feed's load pattern."""
-    parts = [files.where(matches_whole("filename", f.load_pattern))
-             .select(F.lit(f.manifest_table).alias("manifest_table"), "filename", "uploadtime")
-             for f in FEEDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def files_for_manifests(files: DataFrame, *more: Column) -> DataFrame:
+    """(manifest_table, filename, uploadtime, and ``more``) for every file matching a feed's
+    load pattern; a file that matches several patterns has a row for each."""
+    tables = F.array_compact(F.array(*[F.when(matches_whole("filename", f.load_pattern), F.lit(f.manifest_table))
+                                       for f in FEEDS]))
+    return files.select(F.explode(tables).alias("manifest_table"), "filename", "uploadtime", *more)
 
 
 def register_by_file(files: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -115,12 +105,9 @@ def files_pending_load(files: DataFrame, manifests: DataFrame) -> DataFrame:
             .select("manifest_table", "filename", "uploadtime", "reason"))
 
 
-def load_reconciliation(contents: DataFrame, manifests: DataFrame) -> DataFrame:
+def load_reconciliation(status: DataFrame, manifests: DataFrame) -> DataFrame:
     """Per manifest and file: staged records versus manifest rows, classified."""
-    per_file = with_parsed_lines(contents).select("filename", "n_records")
-    staged = files_for_manifests(contents.select("filename", "uploadtime")).join(
-        per_file, "filename").select("manifest_table", "filename",
-                                     F.col("n_records").alias("stage_records"))
+    staged = files_for_manifests(status, F.col("n_records").alias("stage_records")).drop("uploadtime")
     counted = manifests.groupBy("manifest_table", "filename").agg(
         F.count(F.lit(1)).alias("manifest_rows"))
     both = staged.join(counted, ["manifest_table", "filename"], "full_outer")
@@ -145,11 +132,9 @@ def compact(manifests: DataFrame) -> DataFrame:
                  F.coalesce(F.bool_or("isflattened"), F.lit(False)).alias("flattened")))
 
 
-def flattened_files(contents: DataFrame) -> DataFrame:
+def flattened_files(status: DataFrame) -> DataFrame:
     """(manifest_table, filename, uploadtime) of staged, loadable files of each feed."""
-    ok = files_where(with_parsed_lines(contents), F.col("n_corrupt") == 0).select(
-        "filename", "uploadtime")
-    return files_for_manifests(ok)
+    return files_for_manifests(status.where("n_corrupt = 0"))
 
 
 def mark_flattened(manifests: DataFrame, flattened: DataFrame) -> DataFrame:

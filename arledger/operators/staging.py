@@ -1,21 +1,18 @@
 """Stage analytics and record flattening.
 
-Inputs are the per-file content frame from ``sources.stage.stage_contents``
-(one row per file) or the file listing from ``sources.stage.stage_files``.
-File-level measures are computed on the file's own row; only the reports that
-group files (by week, by content, by field) shuffle, and then only small
-per-file or per-field rows.
+Inputs are tables that ``sources.stage`` makes: the file listing (``stage_files``), parsed
+lines (``parsed_lines``), one status row per file (``file_status``) or digests of the
+files' contents (``file_digests``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arledger.feeds import AR, AR_MANIFEST_PATTERN, CUSTOMER, FEEDS, PAYMENT
 from arledger.functions import file_extension, matches_whole, utc_date, utc_week_start
 from arledger.schemas import CUSTOMER_RECORD_FIELDS, LOADED_RAW_DATA_FIELDS, PAYMENT_RECORD_FIELDS
-from arledger.sources.stage import rejected_files, stage_lines, with_parsed_lines
 
 
 def feed_of(path: str | Column) -> Column:
@@ -27,39 +24,16 @@ def feed_of(path: str | Column) -> Column:
     return expr
 
 
-def stage_scan_json(contents: DataFrame, large_lines: DataFrame | None = None) -> DataFrame:
-    """Every non-blank line of every file, parsed, with unparsable lines kept aside.
+def stage_scan_json(lines: DataFrame) -> DataFrame:
+    """Every non-blank line of every file, parsed, with unparsable lines kept aside."""
+    return lines.where(~F.col("blank")).select(
+        "filename", "uploadtime", F.col("line_no").cast("int").alias("line_no"), "raw",
+        F.when(F.col("raw").isNull(), F.col("line")).alias("corrupt_line"))
 
-    ``large_lines`` adds the numbered lines of files too large to read whole.
-    """
-    lines = stage_lines(contents)
-    if large_lines is not None:
-        lines = lines.unionByName(large_lines.select(*lines.columns))
-    lines = lines.where(~F.col("blank"))
-    return lines.select("filename", "uploadtime", "line_no", "raw",
-                        F.when(F.col("raw").isNull(), F.col("line")).alias("corrupt_line"))
-
-
-def _large_file_counts(large_lines: DataFrame) -> DataFrame:
-    corrupt = ~F.col("blank") & F.col("raw").isNull()
-    return (large_lines.groupBy("filename", "uploadtime")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.count(F.when(F.col("blank"), 1)).alias("n_blank"),
-                 F.count("raw").alias("n_records"),
-                 F.count(F.when(corrupt, 1)).alias("n_corrupt"),
-                 F.min(F.when(corrupt, F.col("line_no"))).alias("first_bad_line")))
 
-
-def stage_file_metadata(contents: DataFrame, large_lines: DataFrame | None = None) -> DataFrame:
-    """Per file: time and counts of lines, blank lines, records and unparsable lines.
-
-    ``large_lines`` adds files too large to read whole, counted from their lines.
-    """
-    out = with_parsed_lines(contents).select("filename", "uploadtime", "n_lines", "n_blank",
-                                             "n_records", "n_corrupt")
-    if large_lines is not None:
-        out = out.unionByName(_large_file_counts(large_lines).select(*out.columns))
-    return out
+def stage_file_metadata(status: DataFrame) -> DataFrame:
+    """Per file: time and counts of lines, blank lines, records and unparsable lines."""
+    return status.select("filename", "uploadtime", "n_lines", "n_blank", "n_records", "n_corrupt")
 
 
 def stage_pattern_filter(files: DataFrame) -> DataFrame:
@@ -94,40 +68,24 @@ def late_arriving_files(files: DataFrame, max_lag_days: int = 7) -> DataFrame:
     return out.where(F.col("data_date").isNotNull() & (F.col("lag_days") > max_lag_days))
 
 
-def duplicate_content_files(contents: DataFrame) -> DataFrame:
-    """Files whose content equals another file's, with the group's first name and size.
-
-    Files are grouped by (SHA-256 of the content, content length), so the
-    stage is read once and only one small row per file is shuffled.
-    """
-    keyed = contents.select("filename", F.sha2("content", 256).alias("h"),
-                            F.length("content").alias("n"))
-    group = Window.partitionBy("h", "n")
-    return (keyed.select("filename",
-                         F.min("filename").over(group).alias("first_filename"),
-                         F.count(F.lit(1)).over(group).alias("copies"))
-            .where(F.col("copies") >= 2))
+def duplicate_content_files(digests: DataFrame) -> DataFrame:
+    """Files whose content equals another file's, with the group's first name and size."""
+    same = digests.groupBy("digest", "size").agg(F.min("filename").alias("first_filename"),
+                                                 F.count(F.lit(1)).alias("copies"))
+    return (digests.join(same.where("copies >= 2"), ["digest", "size"])
+            .select("filename", "first_filename", "copies"))
 
 
-def quarantine_broken_files(contents: DataFrame,
-                            large_lines: DataFrame | None = None) -> DataFrame:
-    """Files with unparsable lines: first bad line, number of bad lines, feed.
-
-    ``large_lines`` adds files too large to read whole, from their numbered lines.
-    """
-    bad = rejected_files(contents)
-    if large_lines is not None:
-        big = (_large_file_counts(large_lines).where(F.col("n_corrupt") > 0)
-               .select("filename", "uploadtime", F.col("first_bad_line").cast("int"),
-                       F.col("n_corrupt").alias("bad_lines")))
-        bad = bad.unionByName(big)
-    return bad.select("filename", "uploadtime", "first_bad_line", "bad_lines",
-                      feed_of("filename").alias("feed"))
+def quarantine_broken_files(status: DataFrame) -> DataFrame:
+    """Files with unparsable lines: first bad line, number of bad lines, feed."""
+    return status.where("n_corrupt > 0").select(
+        "filename", "uploadtime", F.col("first_bad_line").cast("int").alias("first_bad_line"),
+        F.col("n_corrupt").alias("bad_lines"), feed_of("filename").alias("feed"))
 
 
-def feed_weekly_volume(contents: DataFrame) -> DataFrame:
+def feed_weekly_volume(status: DataFrame) -> DataFrame:
     """Files, rejected files and loadable records per feed and ISO week of arrival."""
-    per_file = with_parsed_lines(contents).select(
+    per_file = status.select(
         feed_of("filename").alias("feed"),
         utc_week_start("uploadtime").alias("week_start"),
         (F.col("n_corrupt") > 0).alias("rejected"), "n_records")

@@ -2,48 +2,51 @@
 
 Warehouse layout under one root folder:
 
-- ``staging/<STAGING_TABLE>/run=<n>/``  records loaded by run ``n`` (raw variant)
-- ``loaded/<FEED>/run=<n>/``            files run ``n`` handled, loaded or rejected (with the
-                                        first unparsable line): the load's saved state and
-                                        its quarantine list
-- ``manifest/<MANIFEST_TABLE>/``        manifest rows
-- ``job_runs/``, ``audit_log/``         run history of these jobs and their audit rows
+- ``staging/<STAGING_TABLE>/load=<id>/``  records of one load (raw variant)
+- ``loaded/<FEED>/load=<id>/``            files the load handled, loaded or rejected (with the
+                                          first unparsable line): the saved state and the
+                                          quarantine list
+- ``commits/<FEED>/``                     one row per finished load
+- ``manifest/<MANIFEST_TABLE>/``          manifest rows
+- ``job_runs/``, ``audit_log/``           run history of these jobs and their audit rows
 
 An incremental load lists the stage, keeps the feed's files whose (path,
-modification time) its saved state lacks, reads only those, and writes their
-records into the run's own staging partition.  The run becomes visible when
-its state folder is written; a run that stopped before that is redone under
-the same number, overwriting its partial partition, so a file is never
-loaded twice and a stop loses nothing.  Files are tracked by the
-load itself rather than by a file-stream source because every staged file
-counts, including names that Spark's file sources skip.
+modification time) the saved state lacks, and reads only those.  The list of
+files is a table throughout: it is made in tasks, joined with the saved state
+and never collected.  Each load writes to folders of its own.  They count once
+the load's row is in ``commits``, the last thing it writes, so a load that
+stopped before that is as good as absent and its files are loaded by the next
+one.  Run one load of a feed at a time: two at once would both load the same
+new files.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
-import re
 import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.feeds import FEEDS, STAGE_SOURCE_LABEL, Feed, feed_by_key
+from arledger.functions import matches_whole
 from arledger.operators import audit as audit_ops
 from arledger.operators.manifest import ManifestStore, manifest_pattern
 from arledger.schemas import JOB_RUNS
-from arledger.sources.stage import (StagedFile, array_file_records, file_records, line_rows,
-                                    list_stage, loadable_records, parse_line_rows,
-                                    stage_contents, with_parsed_arrays, with_parsed_lines)
-from arledger.sources.tables import append, overwrite
+from arledger.sources.stage import (file_status, loadable_records, parsed_arrays, parsed_lines,
+                                    stage_files, stage_lines)
+from arledger.sources.tables import append, append_counted, read_or_empty
 
 STATE_SCHEMA = ("filename STRING, uploadtime TIMESTAMP, status STRING, n_records BIGINT, "
-                "first_bad_line INT, bad_lines BIGINT")
-STAGING_SCHEMA = "filename STRING, uploadtime TIMESTAMP, raw VARIANT"
-
-_RUN_FOLDER = re.compile(r"run=(\d+)/_SUCCESS")
+                "first_bad_line BIGINT, bad_lines BIGINT, load STRING")
+STAGING_SCHEMA = "filename STRING, uploadtime TIMESTAMP, line_no BIGINT, raw VARIANT, load STRING"
+COMMIT_SCHEMA = "run BIGINT, load STRING, n_rows BIGINT, committed TIMESTAMP"
 
 
 class Warehouse:
@@ -71,241 +74,125 @@ class Warehouse:
     def audit_log(self) -> str:
         return os.path.join(self.root, "audit_log")
 
-    def _written_runs(self, path: str) -> list[int]:
-        """Run folders under ``path`` whose write completed (they hold ``_SUCCESS``)."""
-        try:
-            listing = list_stage(self.spark, path)
-        except (FileNotFoundError, OSError):
-            return []
-        return sorted(int(m.group(1)) for f in listing
-                      if (m := _RUN_FOLDER.fullmatch(f.filename)))
-
-    def committed_runs(self, feed: Feed) -> list[int]:
-        """Runs whose saved state was written in full."""
-        return self._written_runs(self.state(feed))
-
-    def _runs_of(self, path: str, schema: str, runs: list[int]) -> DataFrame:
-        present = set(self._written_runs(path))
-        existing = [os.path.join(path, f"run={n}") for n in runs if n in present]
-        if not existing:
-            return self.spark.createDataFrame([], schema + ", run BIGINT")
-        return (self.spark.read.schema(schema).option("basePath", path).parquet(*existing)
-                .withColumn("run", F.col("run").cast("bigint")))
+    def _commits(self, feed: Feed) -> str:
+        return os.path.join(self.root, "commits", feed.key)
+
+    def loads(self, feed: Feed) -> DataFrame:
+        """One row per finished load: run (from 1), load, n_rows, committed."""
+        return read_or_empty(self.spark, self._commits(feed), COMMIT_SCHEMA)
+
+    def commit(self, feed: Feed, load: str, n_rows: int) -> None:
+        run = (self.loads(feed).agg(F.max("run")).first()[0] or 0) + 1
+        row = [(run, load, n_rows, _dt.datetime.now(_dt.timezone.utc))]
+        append(self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1), self._commits(feed))
+
+    def _finished(self, feed: Feed, path: str, schema: str) -> DataFrame:
+        """Rows that finished loads wrote to ``path``; other folders there are not read."""
+        loads = [r["load"] for r in self.loads(feed).select("load").collect()]
+        return read_or_empty(self.spark, path, schema).where(F.col("load").isin(loads))
 
     def read_state(self, feed: Feed) -> DataFrame:
-        """Every file a committed run handled, with its status and the run number."""
-        return self._runs_of(self.state(feed), STATE_SCHEMA, self.committed_runs(feed))
+        """Every file a finished load handled, with its status."""
+        return self._finished(feed, self.state(feed), STATE_SCHEMA)
+
+    def read_records(self, feed: Feed) -> DataFrame:
+        """Staging rows of finished loads: filename, uploadtime, line_no, raw."""
+        return self._finished(feed, self.staging(feed), STAGING_SCHEMA).drop("load")
 
     def read_staging(self, feed: Feed) -> DataFrame:
-        """Staging rows of committed runs; a run that stopped before its state is left out."""
-        rows = self._runs_of(self.staging(feed), STAGING_SCHEMA, self.committed_runs(feed))
-        return rows.select("filename", "uploadtime", "raw")
+        return self.read_records(feed).drop("line_no")
 
     def read_quarantine(self, feed: Feed) -> DataFrame:
         """Files the loads rejected for an unparsable line, with where the first one is."""
         return (self.read_state(feed).where(F.col("status") == "rejected")
-                .select("filename", "uploadtime", "first_bad_line", "bad_lines", "run"))
-
-
-def _pending_files(spark: SparkSession, wh: Warehouse, feed: Feed,
-                   listing: list[StagedFile]) -> list[StagedFile]:
-    """The feed's staged files whose (path, time) no committed run has handled."""
-    rx = re.compile(feed.load_pattern)
-    mine = [f for f in listing if rx.fullmatch(f.filename)]
-    if not mine or not wh.committed_runs(feed):
-        return mine
-    frame = spark.createDataFrame([(f.filename, f.modified_ms) for f in mine],
-                                  "filename STRING, modified_ms BIGINT")
-    frame = frame.select("filename", "modified_ms",
-                         F.timestamp_millis("modified_ms").alias("uploadtime"))
-    seen = wh.read_state(feed).select("filename", "uploadtime")
-    new = {(r["filename"], r["modified_ms"])
-           for r in frame.join(seen, ["filename", "uploadtime"], "left_anti").collect()}
-    return [f for f in mine if (f.filename, f.modified_ms) in new]
-
-
-# File layouts: JSON Lines (one record per line), or one JSON array of records
-# per file.
-LAYOUTS = ("lines", "array")
-
-# Files up to this size are read whole, one row per file, so rejecting a file
-# needs no shuffle; larger files are read line by line and split across tasks.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
-
-
-class _RunInput:
-    """The files of one run, read and parsed once and kept for the run's writes."""
-
-    def __init__(self, spark: SparkSession, stage_root: str, files: list[StagedFile],
-                 layout: str = "lines"):
-        if layout not in LAYOUTS:
-            raise ValueError(f"unknown file layout {layout!r}; expected one of {LAYOUTS}")
-        self.spark = spark
-        self.files = files
-        self.layout = layout
-        whole = layout == "array"
-        small = [f for f in files if whole or f.size <= WHOLE_FILE_BYTES]
-        self.large = [f for f in files if not whole and f.size > WHOLE_FILE_BYTES]
-        self.contents = (stage_contents(spark, stage_root, files=small).cache()
-                         if small else None)
-        self.lines = (parse_line_rows(line_rows(spark, stage_root, self.large))
-                      .persist(StorageLevel.MEMORY_AND_DISK) if self.large else None)
-
-    def records(self) -> DataFrame:
-        """Records of files with no unparsable line: filename, uploadtime, raw."""
-        parts = []
-        if self.contents is not None and self.layout == "array":
-            parts.append(array_file_records(self.contents))
-        elif self.contents is not None:
-            parts.append(file_records(self.contents))
-        if self.lines is not None:
-            parts.append(loadable_records(self.lines))
-        if not parts:
-            return self.spark.createDataFrame([], "filename STRING, uploadtime TIMESTAMP, "
-                                                  "raw VARIANT")
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def status(self) -> DataFrame:
-        """Per file: loaded or rejected, its records and the first unparsable line.
-
-        Line positions are known for files read whole; for the large files
-        read line by line the first bad line is left NULL.
-        """
-        parts = []
-        if self.contents is not None and self.layout == "array":
-            parsed = with_parsed_arrays(self.contents)
-            bad = F.col("records").isNull()
-            parts.append(parsed.select(
-                "filename", "uploadtime",
-                F.when(bad, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
-                "n_records", F.lit(None).cast("int").alias("first_bad_line"),
-                F.when(bad, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("bad_lines")))
-        elif self.contents is not None:
-            parsed = with_parsed_lines(self.contents)
-            numbered = F.transform("lines",
-                                   lambda x, i: F.when(~x["blank"] & x["raw"].isNull(), i + 1))
-            bad = F.col("n_corrupt") > 0
-            parts.append(parsed.select(
-                "filename", "uploadtime",
-                F.when(bad, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
-                F.when(bad, F.lit(0)).otherwise(F.col("n_records")).cast("bigint")
-                .alias("n_records"),
-                F.array_min(F.filter(numbered, lambda i: i.isNotNull())).cast("int")
-                .alias("first_bad_line"),
-                F.col("n_corrupt").cast("bigint").alias("bad_lines")))
-        if self.lines is not None:
-            per_file = self.lines.groupBy("filename", "uploadtime").agg(
-                F.count("raw").alias("records"),
-                F.count(F.when(F.col("corrupt"), 1)).alias("bad"))
-            bad = F.col("bad") > 0
-            parts.append(per_file.select(
-                "filename", "uploadtime",
-                F.when(bad, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
-                F.when(bad, F.lit(0)).otherwise(F.col("records")).cast("bigint")
-                .alias("n_records"),
-                F.lit(None).cast("int").alias("first_bad_line"),
-                F.col("bad").cast("bigint").alias("bad_lines")))
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def release(self) -> None:
-        for df in (self.contents, self.lines):
-            if df is not None:
-                df.unpersist()
-
-
-def _load_from(spark: SparkSession, batch: _RunInput, feed: Feed, wh: Warehouse, run: int,
-               pending: list[StagedFile] | None = None) -> int:
-    """Write a run's records and per-file state from files already read into ``batch``.
-
-    With ``pending``, only those files of the batch are loaded.
-    """
-    records, status = batch.records(), batch.status()
-    if pending is not None:
-        keep = spark.createDataFrame([(f.filename, f.modified_ms) for f in pending],
-                                     "filename STRING, modified_ms BIGINT").select(
-            "filename", F.timestamp_millis("modified_ms").alias("uploadtime"))
-        records = records.join(keep, ["filename", "uploadtime"], "left_semi")
-        status = status.join(keep, ["filename", "uploadtime"], "left_semi")
-    partition = os.path.join(wh.staging(feed), f"run={run}")
-    overwrite(records, partition)
-    loaded = spark.read.parquet(partition).count()
-    overwrite(status, os.path.join(wh.state(feed), f"run={run}"))
-    return loaded
+                .select("filename", "uploadtime", "first_bad_line", "bad_lines", "load"))
 
 
-def _register_from(batch: _RunInput, feed: Feed, wh: Warehouse) -> int:
-    rows = batch.records().select("filename", "uploadtime", F.lit(False).alias("isflattened"))
-    return wh.manifests.append(feed.manifest_table, rows)
+#: JSON Lines (one record per line), or one JSON array of records per file.
+LAYOUTS = {"lines": lambda files: parsed_lines(stage_lines(files)), "array": parsed_arrays}
 
 
-def _manifest_files(listing: list[StagedFile], feed_key: str,
-                    pattern: str | None = None) -> list[StagedFile]:
-    rx = re.compile(pattern or manifest_pattern(feed_key))
-    return [f for f in listing if rx.fullmatch(f.filename)]
+@dataclass
+class StageRead:
+    """Staged files, read and parsed once: their status and the records that may be loaded."""
 
+    status: DataFrame
+    records: DataFrame
 
-def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
-              listing: list[StagedFile] | None = None, layout: str = "lines") -> int:
-    """Load the feed's newly staged files into its staging table; return rows loaded.
 
-    The run writes its records to its own staging partition, then its per-file
-    status to its own state folder; the state folder is the commit point.
-    """
-    listing = list_stage(spark, stage_root) if listing is None else listing
-    run = max(wh.committed_runs(feed), default=0) + 1
-    pending = _pending_files(spark, wh, feed, listing)
-    if not pending:
-        return 0
-    batch = _RunInput(spark, stage_root, pending, layout)
+@contextmanager
+def reading(files: DataFrame, layout: str = "lines") -> Iterator[StageRead]:
+    """Read the files; their parsed lines are kept, on disk if need be, until the block ends."""
+    if layout not in LAYOUTS:
+        raise ValueError(f"unknown file layout {layout!r}; expected one of {', '.join(LAYOUTS)}")
+    lines = LAYOUTS[layout](files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _load_from(spark, batch, feed, wh, run)
+        status = file_status(files, lines).checkpoint()
+        yield StageRead(status, loadable_records(lines, status))
     finally:
-        batch.release()
+        lines.unpersist()
+
+
+def pending_files(wh: Warehouse, feed: Feed, files: DataFrame) -> DataFrame:
+    """The files with a column ``pending``: whether they are the feed's and no finished load
+    has handled them, by path and time."""
+    handled = wh.read_state(feed).select("filename", "uploadtime").distinct().withColumn("handled", F.lit(True))
+    return files.join(handled, ["filename", "uploadtime"], "left").select(
+        *files.columns, (matches_whole("filename", feed.load_pattern) & F.col("handled").isNull()).alias("pending"))
+
+
+def _load(read: StageRead, feed: Feed, wh: Warehouse) -> int:
+    """Write the records and the status of the pending files, then commit the load."""
+    load, bad = uuid.uuid4().hex, F.col("n_corrupt") > 0
+    loaded = append_counted(read.records.where("pending").select("filename", "uploadtime", "line_no", "raw"),
+                            os.path.join(wh.staging(feed), f"load={load}"))
+    append(read.status.where("pending").select(
+        "filename", "uploadtime", F.when(bad, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
+        F.when(bad, F.lit(0)).otherwise(F.col("n_records")).cast("bigint").alias("n_records"),
+        "first_bad_line", F.col("n_corrupt").alias("bad_lines")), os.path.join(wh.state(feed), f"load={load}"))
+    wh.commit(feed, load, loaded)
+    return loaded
+
+
+def _register(records: DataFrame, feed: Feed, wh: Warehouse) -> int:
+    return wh.manifests.append(feed.manifest_table, records.withColumn("isflattened", F.lit(False)))
+
+
+def load_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
+              files: DataFrame | None = None, layout: str = "lines") -> int:
+    """Load the feed's newly staged files into its staging table; return rows loaded."""
+    files = stage_files(spark, stage_root) if files is None else files
+    pending = pending_files(wh, feed, files).where("pending").checkpoint()
+    if pending.isEmpty():
+        return 0
+    with reading(pending, layout) as read:
+        return _load(read, feed, wh)
 
 
 def register_manifest(spark: SparkSession, stage_root: str, feed_key: str, wh: Warehouse,
-                      listing: list[StagedFile] | None = None, layout: str = "lines",
+                      files: DataFrame | None = None, layout: str = "lines",
                       pattern: str | None = None) -> int:
     """Append record-grain manifest rows for the feed's staged files; return how many.
 
     With ``pattern``, the files are those whose whole stage-relative path matches it,
-    whichever feed they belong to; the feed still names the manifest.  Existing manifest rows are not consulted, so every run appends again.
+    whichever feed they belong to; the feed still names the manifest.  Existing manifest
+    rows are not consulted, so every run appends again.
     """
     feed = feed_by_key(feed_key)
-    listing = list_stage(spark, stage_root) if listing is None else listing
-    files = _manifest_files(listing, feed_key, pattern)
-    if not files:
-        return 0
-    batch = _RunInput(spark, stage_root, files, layout)
-    try:
-        return _register_from(batch, feed, wh)
-    finally:
-        batch.release()
+    files = stage_files(spark, stage_root) if files is None else files
+    with reading(files.where(matches_whole("filename", pattern or manifest_pattern(feed_key))), layout) as read:
+        return _register(read.records, feed, wh)
 
 
 def _register_and_load(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
-                       listing: list[StagedFile], layout: str = "lines") -> int:
-    """Manifest, then load, reading each staged file once.
-
-    The files a run loads are always among those the manifest registers (the
-    AR manifest pattern is looser than its load pattern; the other feeds
-    register what they load), so both steps use one read of the stage.
-    """
-    files = _manifest_files(listing, feed.key)
-    run = max(wh.committed_runs(feed), default=0) + 1
-    pending = _pending_files(spark, wh, feed, listing)
-    registered = {(f.filename, f.modified_ms) for f in files}
-    if not all((f.filename, f.modified_ms) in registered for f in pending):
-        register_manifest(spark, stage_root, feed.key, wh, listing, layout)
-        return load_feed(spark, stage_root, feed, wh, listing, layout)
-    if not files:
-        return 0
-    batch = _RunInput(spark, stage_root, files, layout)
-    try:
-        _register_from(batch, feed, wh)
-        return _load_from(spark, batch, feed, wh, run, pending) if pending else 0
-    finally:
-        batch.release()
+                       layout: str = "lines") -> int:
+    """Manifest, then load, reading each staged file once."""
+    registered = matches_whole("filename", manifest_pattern(feed.key))
+    files = (pending_files(wh, feed, stage_files(spark, stage_root))
+             .withColumn("registered", registered).where("registered OR pending").checkpoint())
+    with reading(files, layout) as read:
+        _register(read.records.where("registered"), feed, wh)
+        return 0 if files.where("pending").isEmpty() else _load(read, feed, wh)
 
 
 def audit_request_row(feed: Feed, rows_loaded: int) -> tuple[str, str, str, str]:
@@ -331,8 +218,7 @@ def ingest_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
     started = _dt.datetime.now(_dt.timezone.utc)
     loaded, error = 0, None
     try:
-        listing = list_stage(spark, stage_root)
-        loaded = _register_and_load(spark, stage_root, feed, wh, listing, layout)
+        loaded = _register_and_load(spark, stage_root, feed, wh, layout)
     except Exception as exc:
         error = exc
     ended = _dt.datetime.now(_dt.timezone.utc)
@@ -350,8 +236,8 @@ def ingest_feed(spark: SparkSession, stage_root: str, feed: Feed, wh: Warehouse,
 def load_all_feeds(spark: SparkSession, stage_root: str, wh: Warehouse,
                    layout: str = "lines") -> dict[str, int]:
     """One incremental run of all three feeds over one stage listing."""
-    listing = list_stage(spark, stage_root)
-    return {f.key: load_feed(spark, stage_root, f, wh, listing, layout) for f in FEEDS}
+    files = stage_files(spark, stage_root)
+    return {f.key: load_feed(spark, stage_root, f, wh, files, layout) for f in FEEDS}
 
 
 def manifest_compact(spark: SparkSession, root: str) -> DataFrame:

@@ -66,7 +66,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str,
     part = partition if partition is not None else bucket_of(key, buckets)
     incoming = (latest_by_key(batch.withColumn(PART, part), key, [version])
                 .select(*columns, PART).withColumn("_incoming", F.lit(1)))
-    check_replaceable(spark, target)
+    check_replaceable(target)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not _exists(spark, target):
         (incoming.drop("_incoming").withColumn(GONE, F.lit(False)).write.mode("overwrite").options(**writer_opts)

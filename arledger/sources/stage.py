@@ -1,452 +1,352 @@
-"""The file stage: listing, reading and parsing staged JSON Lines files.
-
-A stage is a folder tree of feed files.  Every file counts, whatever its
-name: Spark's file sources skip names starting with ``_`` or ``.`` and
-empty files, so the stage is listed on the driver (metadata only, as Spark's
-own file index does: local folders directly, other stores through pyarrow or
-the Hadoop FileSystem API) and each file is read by the cheapest reader that
-sees it:
-
-- ordinary files by Spark's text source, with name and time from the hidden
-  ``_metadata`` column: in ``wholetext`` mode, one row per file
-  (``stage_contents``), or line by line, split across tasks, for files too
-  large to hold as one row (``line_rows``);
-- names Spark refuses by a small ``mapInPandas`` reader over just those files;
-- empty files straight from the listing.
+"""The file stage: listing, reading and parsing staged JSON files.
+
+A stage is a folder tree of feed files.  Every file counts, whatever its name
+or size, including the names starting with ``_`` or ``.`` and the empty files
+that Spark's own file sources leave out.
+
+- ``stage_files`` lists the tree in tasks into a table of files.  The table is
+  never collected; jobs filter it and join it like any other.
+- ``stage_lines`` reads the files of such a table.  Files are cut into splits
+  of ``SPLIT_BYTES`` that tasks read side by side.  A line belongs to the split
+  it begins in.  Files of several splits have their lines counted first, so
+  that every line carries its number in the file.
+- ``file_status`` sums up a file from its parsed lines.  Only one small row per
+  file and task is shuffled.
 
 A file's lines are the pieces between newline characters.  A line is blank
 when it is empty after trimming white space; a record is a non-blank line
 that parses as one JSON object; any other non-blank line is corrupt, and a
-feed load rejects a file holding one.  Per-file counts and the reject flag are
-computed with higher-order functions over the file's line array, so they need
-no shuffle.
+feed load rejects a file holding one.
+
+Tasks reach storage through Arrow's file systems: mounted folders, S3, Google
+Cloud Storage, Azure and HDFS.
 """
 
 from __future__ import annotations
 
-import os
-import re
-from dataclasses import dataclass
-from urllib.parse import urlparse
+import hashlib
+from collections import deque
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-WHITESPACE = " \t\n\r\x0b\x0c"
-
-# A file read whole becomes one string value; Spark caps a value near 2 GB.
-MAX_WHOLE_FILE_BYTES = 1 << 30
-
-FILE_SCHEMA = "uri STRING, filename STRING, modified_ms BIGINT, size BIGINT"
-CONTENT_SCHEMA = "filename STRING, uploadtime TIMESTAMP, content STRING"
-
-
-@dataclass(frozen=True)
-class StagedFile:
-    uri: str
-    filename: str
-    modified_ms: int
-    size: int
-
-
-def _hidden_to_spark(name: str) -> bool:
-    """True for a path component that Spark's file listing leaves out."""
-    excluded = ((name.startswith("_") and "=" not in name) or name.startswith(".")
-                or name.endswith("._COPYING_"))
-    return excluded and not (name.startswith("_common_metadata") or name.startswith("_metadata"))
-
-
-def _qualified(spark: SparkSession, root: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs, fs.makeQualified(path)
-
-
-def _walk_local(base: str):
-    """(relative path, modified ms, size) of every file under a local folder."""
-    stack = [base]
-    while stack:
-        with os.scandir(stack.pop()) as entries:
-            for entry in entries:
-                if entry.is_dir(follow_symlinks=False):
-                    stack.append(entry.path)
-                elif entry.is_file():
-                    st = entry.stat()
-                    yield (os.path.relpath(entry.path, base).replace(os.sep, "/"),
-                           st.st_mtime_ns // 1_000_000, st.st_size)
-
-
-def _walk_arrow(root_uri: str):
-    """The same through pyarrow's file systems (object stores, HDFS)."""
-    from pyarrow import fs as pafs
-    uri = root_uri.replace("s3a://", "s3://", 1)
-    filesystem, base = pafs.FileSystem.from_uri(uri)
-    base = base.rstrip("/")
-    for info in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
-        if info.type == pafs.FileType.File:
-            yield info.path[len(base) + 1:], info.mtime_ns // 1_000_000, info.size
-
-
-def _walk_hadoop(spark: SparkSession, fs, qroot, prefix: str):
-    it = fs.listFiles(qroot, True)
-    while it.hasNext():
-        st = it.next()
-        yield st.getPath().toString()[len(prefix):], st.getModificationTime(), st.getLen()
-
+from arledger.session import checkpoint_root
 
-def list_stage(spark: SparkSession, root: str) -> list[StagedFile]:
-    """Every file under ``root`` with its stage-relative path, time and size.
+WHITESPACE = " \t\n\r\x0b\x0c"
 
-    Listing is metadata only and runs where Spark's own file index runs, on
-    the driver: local folders are walked directly, other stores through
-    pyarrow's file systems, falling back to the Hadoop FileSystem API.
-    """
-    fs, qroot = _qualified(spark, root)
-    root_uri = qroot.toString().rstrip("/")
-    prefix = root_uri + "/"
-    parsed = urlparse(root_uri)
-    if parsed.scheme in ("", "file"):
-        walk = _walk_local(parsed.path)
-    else:
-        try:
-            walk = list(_walk_arrow(root_uri))
-        except Exception:
-            walk = _walk_hadoop(spark, fs, qroot, prefix)
-    return [StagedFile(prefix + rel, rel, modified, size) for rel, modified, size in walk]
+#: A file's bytes are read in splits of this size, and a split in pieces of READ_BYTES.
+SPLIT_BYTES = 64 << 20
+READ_BYTES = 4 << 20
+#: Reading a file costs about as much as so many bytes more.
+OPEN_BYTES = 64 << 10
+#: Splits of about so many bytes together make one task.
+TASK_BYTES = 128 << 20
+BATCH_ROWS = 20_000
+
+#: A task lists so many entries, then hands the folders it hasn't come to on to other tasks.
+LISTED = 20_000
+#: Up to so many names of rejected files are sent to every task; more are joined by a shuffle.
+BROADCAST_FILES = 100_000
+
+ENTRY_FIELDS = "root STRING, filename STRING, uploadtime TIMESTAMP, size BIGINT"
+
+
+def storage(root: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system holding ``root``, and the folder's path there."""
+    if "://" not in root and not root.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), root.rstrip("/")
+    if root.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), "/" + root[len("file:"):].strip("/")
+    filesystem, base = arrow_fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    return filesystem, base.rstrip("/")
+
+
+def _entries(root: str, found: list[tuple[str, arrow_fs.FileInfo | None]]) -> pa.RecordBatch:
+    times = [0 if f is None else (f.mtime_ns or 0) // 1_000_000 * 1000 for _, f in found]
+    return pa.RecordBatch.from_pydict({
+        "root": [root] * len(found), "filename": [name for name, _ in found],
+        "uploadtime": pa.array(times, pa.timestamp("us", "UTC")),
+        "size": pa.array([None if f is None else f.size for _, f in found], pa.int64())})
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files under the given folders, and without a size the folders left to list."""
+    listed = 0
+    for batch in batches:
+        for root, top in zip(batch.column("root").to_pylist(), batch.column("filename").to_pylist()):
+            filesystem, base = storage(root)
+            folders = deque([top])
+            while folders and (listed < LISTED or len(folders) == 1 and folders[0] == top):
+                folder = folders.popleft()
+                found = filesystem.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}".rstrip("/") or "/"))
+                listed += len(found)
+                named = [(f"{folder}/{f.base_name}".lstrip("/"), f) for f in found]
+                folders.extend(name for name, f in named if f.type == arrow_fs.FileType.Directory)
+                files = [(name, f) for name, f in named if f.type != arrow_fs.FileType.Directory]
+                for at in range(0, len(files), BATCH_ROWS):
+                    yield _entries(root, files[at:at + BATCH_ROWS])
+            if folders:
+                yield _entries(root, [(folder, None) for folder in folders])
 
 
 def stage_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per staged file: filename, uploadtime, size."""
-    rows = [(f.uri, f.filename, f.modified_ms, f.size) for f in list_stage(spark, root)]
-    df = spark.createDataFrame(rows, FILE_SCHEMA)
-    return df.select("filename", F.timestamp_millis("modified_ms").alias("uploadtime"), "size")
-
-
-def _read_text(uri: str) -> str:
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        with open(parsed.path, "rb") as fh:
-            data = fh.read()
-    else:
-        from pyarrow import fs as pafs
-        filesystem, path = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with filesystem.open_input_stream(path) as fh:
-            data = fh.read()
-    return data.decode("utf-8", errors="replace")
-
-
-def _read_files_in_tasks(batches):
-    for pdf in batches:
-        yield pd.DataFrame({
-            "filename": pdf["filename"],
-            "uploadtime": pd.to_datetime(pdf["modified_ms"], unit="ms", utc=True),
-            "content": [_read_text(u) for u in pdf["uri"]],
-        })
-
-
-LINES_PER_BATCH = 50_000
-
-
-def _open_text(uri: str):
-    """A text stream over a staged file; only a newline ends a line."""
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return open(parsed.path, encoding="utf-8", errors="replace", newline="\n")
-    import io
-    from pyarrow import fs as pafs
-    filesystem, path = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return io.TextIOWrapper(filesystem.open_input_stream(path), encoding="utf-8",
-                            errors="replace", newline="\n")
-
-
-def _read_lines_in_tasks(batches):
-    """Stream the lines of each file, in bounded batches, without holding whole files."""
-    def batch(names, times, lines):
-        return pd.DataFrame({
-            "filename": names,
-            "uploadtime": pd.to_datetime(pd.Series(times, dtype="int64"), unit="ms", utc=True),
-            "line": lines,
-        })
-
-    for pdf in batches:
-        names, times, lines = [], [], []
-        for uri, name, modified in zip(pdf["uri"], pdf["filename"], pdf["modified_ms"]):
-            with _open_text(uri) as fh:
-                for line in fh:
-                    names.append(name)
-                    times.append(modified)
-                    lines.append(line[:-1] if line.endswith("\n") else line)
-                    if len(lines) >= LINES_PER_BATCH:
-                        yield batch(names, times, lines)
-                        names, times, lines = [], [], []
-        if lines:
-            yield batch(names, times, lines)
-
-
-def _read_numbered_lines_in_tasks(batches):
-    """Stream each file's lines with their 1-based numbers, in bounded batches."""
-    def batch(names, times, numbers, lines):
-        return pd.DataFrame({
-            "filename": names,
-            "uploadtime": pd.to_datetime(pd.Series(times, dtype="int64"), unit="ms", utc=True),
-            "line_no": pd.Series(numbers, dtype="int32"),
-            "line": lines,
-        })
-
-    for pdf in batches:
-        names, times, numbers, lines = [], [], [], []
-        for uri, name, modified in zip(pdf["uri"], pdf["filename"], pdf["modified_ms"]):
-            n = 0
-            with _open_text(uri) as fh:
-                for n, line in enumerate(fh, start=1):
-                    names.append(name)
-                    times.append(modified)
-                    numbers.append(n)
-                    lines.append(line[:-1] if line.endswith("\n") else line)
-                    if len(lines) >= LINES_PER_BATCH:
-                        yield batch(names, times, numbers, lines)
-                        names, times, numbers, lines = [], [], [], []
-                # a file ending in a newline has a last, empty line
-                if n and line.endswith("\n"):
-                    names.append(name)
-                    times.append(modified)
-                    numbers.append(n + 1)
-                    lines.append("")
-        if lines:
-            yield batch(names, times, numbers, lines)
-
-
-def large_file_lines(spark: SparkSession, root: str) -> DataFrame | None:
-    """Numbered, parsed lines of the files too large to read whole, or None if there are none.
-
-    Each such file is streamed by one task, so its size is bounded by the
-    task's time, not its memory.  Columns: filename, uploadtime, line_no,
-    line, blank, raw.
-    """
-    large = [f for f in list_stage(spark, root) if f.size > MAX_WHOLE_FILE_BYTES]
-    if not large:
-        return None
-    rows = [(f.uri, f.filename, f.modified_ms, f.size) for f in large]
-    src = spark.createDataFrame(rows, FILE_SCHEMA).repartition(len(rows))
-    lines = src.mapInPandas(_read_numbered_lines_in_tasks,
-                            "filename STRING, uploadtime TIMESTAMP, line_no INT, line STRING")
-    return lines.select("filename", "uploadtime", "line_no", "line",
-                        _blank(F.col("line")).alias("blank"), _parse(F.col("line")).alias("raw"))
-
-
-def _relative_name(file_path: Column, root_uri: str) -> Column:
-    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
-    return F.substring(decoded, len(root_uri) + 2, 1 << 30)
+    """One row per file under ``root``: root, filename (stage-relative path), uploadtime, size.
 
-
-def stage_contents(spark: SparkSession, root: str, pattern: str | None = None,
-                   files: list[StagedFile] | None = None,
-                   skip_large: bool = False) -> DataFrame:
-    """One row per staged file (optionally only paths matching ``pattern``): its content.
-
-    ``files`` restricts the read to the given listing entries; by default the
-    whole stage is read.
+    The listing is written to the checkpoint folder, so everything a job derives
+    from it sees the same files.
     """
-    listing = files if files is not None else list_stage(spark, root)
-    if pattern is not None:
-        rx = re.compile(pattern)
-        listing = [f for f in listing if rx.fullmatch(f.filename)]
-    too_large = [f for f in listing if f.size > MAX_WHOLE_FILE_BYTES]
-    if too_large and skip_large:
-        listing = [f for f in listing if f.size <= MAX_WHOLE_FILE_BYTES]
-        files = listing
-    elif too_large:
-        f = too_large[0]
-        raise ValueError(f"{f.filename} has {f.size} bytes, too large to read as one row; "
-                         "read it line by line with line_rows (feed loads do so)")
-    _, qroot = _qualified(spark, root)
-    root_uri = qroot.toString().rstrip("/")
-    hidden = [f for f in listing
-              if f.size > 0 and any(_hidden_to_spark(p) for p in f.filename.split("/"))]
-    visible = [f for f in listing
-               if f.size > 0 and not any(_hidden_to_spark(p) for p in f.filename.split("/"))]
-    empty = [f for f in listing if f.size == 0]
-    parts = []
-    if visible:
-        if files is None and pattern is None:
-            scan = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
-        else:
-            scan = spark.read.text([_literal(f.uri) for f in visible], wholetext=True)
-        scan = scan.select(_relative_name(F.col("_metadata.file_path"), root_uri).alias("filename"),
-                           F.col("_metadata.file_modification_time").alias("uploadtime"),
-                           F.col("value").alias("content"))
-        parts.append(scan)
-    if hidden:
-        rows = [(f.uri, f.filename, f.modified_ms, f.size) for f in hidden]
-        src = spark.createDataFrame(rows, FILE_SCHEMA)
-        parts.append(src.repartition(max(1, min(len(rows), spark.sparkContext.defaultParallelism)))
-                     .mapInPandas(_read_files_in_tasks, CONTENT_SCHEMA))
-    if empty:
-        rows = [(f.uri, f.filename, f.modified_ms, f.size) for f in empty]
-        parts.append(spark.createDataFrame(rows, FILE_SCHEMA).select(
-            "filename", F.timestamp_millis("modified_ms").alias("uploadtime"),
-            F.lit("").alias("content")))
-    if not parts:
-        return spark.createDataFrame([], CONTENT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _literal(path: str) -> str:
-    """A path that the reader takes as it is, not as a pattern."""
-    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
-
-
-def line_rows(spark: SparkSession, root: str, files: list[StagedFile]) -> DataFrame:
-    """One row per line of the given files: filename, uploadtime, line.
-
-    Ordinary files are read by Spark's line-mode text source, which splits
-    large files across tasks; only names Spark's file sources skip go through
-    a task-side reader.  Line numbers are not kept.
+    checkpoint_root(spark)
+    folders = spark.createDataFrame([(root, "")], "root STRING, filename STRING").coalesce(1)
+    files = None
+    while files is None or not folders.isEmpty():
+        found = folders.mapInArrow(_list_folders, ENTRY_FIELDS).checkpoint()
+        some = found.where(F.col("size").isNotNull())
+        files = some if files is None else files.unionByName(some)
+        folders = (found.where(F.col("size").isNull()).select("root", "filename")
+                   .repartition(spark.sparkContext.defaultParallelism))
+    return files
+
+
+def _spread(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """The rows dealt out for reading, so that a task gets about ``TASK_BYTES``."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism,
+                                -(-n_bytes // TASK_BYTES)))
+
+
+def _newline(file: pa.NativeFile, at: int, end: int) -> int:
+    """Where the first newline from ``at`` on is, or ``end``."""
+    while at < end:
+        piece = file.read_at(min(READ_BYTES, end - at), at)
+        if not piece:
+            return end
+        found = piece.find(b"\n")
+        if found >= 0:
+            return at + found
+        at += len(piece)
+    return end
+
+
+def _text_pieces(file: pa.NativeFile, start: int, end: int, size: int) -> Iterator[bytes]:
+    """The lines that begin from ``start`` to before ``end``, in pieces of whole lines.
+
+    The newline between two pieces is left out.  A file that ends in a newline
+    has a last, empty line, which belongs to its last split.
     """
-    _, qroot = _qualified(spark, root)
-    root_uri = qroot.toString().rstrip("/")
-    hidden = [f for f in files
-              if f.size > 0 and any(_hidden_to_spark(p) for p in f.filename.split("/"))]
-    visible = [f for f in files
-               if f.size > 0 and not any(_hidden_to_spark(p) for p in f.filename.split("/"))]
-    parts = []
-    if visible:
-        scan = spark.read.text([_literal(f.uri) for f in visible], lineSep="\n")
-        parts.append(scan.select(
-            _relative_name(F.col("_metadata.file_path"), root_uri).alias("filename"),
-            F.col("_metadata.file_modification_time").alias("uploadtime"),
-            F.col("value").alias("line")))
-    if hidden:
-        rows = [(f.uri, f.filename, f.modified_ms, f.size) for f in hidden]
-        src = spark.createDataFrame(rows, FILE_SCHEMA)
-        parts.append(src.repartition(max(1, min(len(rows), spark.sparkContext.defaultParallelism)))
-                     .mapInPandas(_read_lines_in_tasks,
-                                  "filename STRING, uploadtime TIMESTAMP, line STRING"))
-    if not parts:
-        return spark.createDataFrame([], "filename STRING, uploadtime TIMESTAMP, line STRING")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def parse_line_rows(lines: DataFrame) -> DataFrame:
-    """Add ``raw`` (the parsed record, or NULL) and ``corrupt`` (non-blank, not a record).
-
-    Callers persist the result before filtering on it, so the parse runs once
-    per line rather than once per predicate.
+    last = end >= size
+    if start:
+        start = _newline(file, start - 1, size) + 1
+        if start > size or (start >= end and not last):
+            return
+    if not last:
+        end = _newline(file, end - 1, size)
+    held = bytearray()
+    while start < end:
+        piece = file.read_at(min(READ_BYTES, end - start), start)
+        if not piece:
+            break
+        start += len(piece)
+        cut = piece.rfind(b"\n")
+        if cut < 0:
+            held += piece
+        else:
+            held += piece[:cut]
+            yield bytes(held)
+            held = bytearray(piece[cut + 1:])
+    yield bytes(held)
+
+
+def _splits_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile]]:
+    for batch in batches:
+        for split in batch.to_pylist():
+            filesystem, base = storage(split["root"])
+            with filesystem.open_input_file(f"{base}/{split['filename']}") as file:
+                yield split, file
+
+
+def _ends(split: dict, split_bytes: int) -> tuple[int, int, int]:
+    start = split["split"] * split_bytes
+    return start, min(start + split_bytes, split["size"]), split["size"]
+
+
+def _count_lines(split_bytes: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, file in _splits_of(batches):
+            lines = sum(piece.count(b"\n") + 1 for piece in _text_pieces(file, *_ends(split, split_bytes)))
+            yield pa.RecordBatch.from_pydict({
+                "filename": [split["filename"]], "split": pa.array([split["split"]], pa.int64()),
+                "lines": pa.array([lines], pa.int64())})
+    return count
+
+
+def _read_lines(split_bytes: int, carried: dict[str, pa.DataType]):
+    def batch(parts: list[tuple[dict, int, int]], lines: list[str]) -> pa.RecordBatch:
+        of = pa.array(np.repeat(np.arange(len(parts)), [n for _, _, n in parts]))
+        columns = {name: pa.array([split[name] for split, _, _ in parts], kind).take(of)
+                   for name, kind in carried.items()}
+        numbers = np.concatenate([np.arange(first, first + n) for _, first, n in parts])
+        return pa.RecordBatch.from_pydict(columns | {"line_no": pa.array(numbers, pa.int64()),
+                                                     "line": pa.array(lines, pa.string())})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, lines, held = [], [], 0
+        for split, file in _splits_of(batches):
+            first = split["first_line"]
+            for piece in _text_pieces(file, *_ends(split, split_bytes)):
+                found = piece.decode("utf-8", errors="replace").split("\n")
+                parts.append((split, first, len(found)))
+                lines += found
+                first += len(found)
+                held += len(piece)
+                if held >= READ_BYTES or len(lines) >= BATCH_ROWS:
+                    yield batch(parts, lines)
+                    parts, lines, held = [], [], 0
+        if parts:
+            yield batch(parts, lines)
+    return read
+
+
+def _carried(files: DataFrame) -> StructType:
+    """The columns of a table of files that its lines keep."""
+    return StructType([f for f in files.schema if f.name not in ("root", "size")])
+
+
+def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    last = F.floor((F.col("size") - 1) / F.lit(split_bytes)).cast("bigint")
+    return files.where("size > 0").select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("split"))
+
+
+def _total(files: DataFrame) -> tuple[int, int]:
+    """The bytes to read, opening the files included, and the size of the largest file."""
+    total, largest = files.agg(F.sum(F.col("size") + OPEN_BYTES), F.max("size")).first()
+    return int(total or 0), int(largest or 0)
+
+
+def stage_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Every line of the given files: filename, uploadtime, line_no (from 1), line.
+
+    ``files`` is ``stage_files`` or a part of it.  Columns added to it come along.
+    Empty files have no lines.
     """
-    flagged = lines.select("filename", "uploadtime", _blank(F.col("line")).alias("blank"),
-                           _parse(F.col("line")).alias("raw"))
-    return flagged.select("filename", "uploadtime", "raw",
-                          (~F.col("blank") & F.col("raw").isNull()).alias("corrupt"))
+    total, largest = _total(files)
+    splits = _splits(files, split_bytes).withColumn("first_line", F.lit(1).cast("bigint"))
+    if largest > split_bytes:
+        cut = _spread(splits.where(F.col("size") > split_bytes), total)
+        counted = cut.mapInArrow(_count_lines(split_bytes), "filename STRING, split BIGINT, lines BIGINT")
+        before = Window.partitionBy("filename").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+        first = counted.select("filename", "split", F.sum("lines").over(before).alias("before"))
+        splits = splits.join(first, ["filename", "split"], "left").withColumn(
+            "first_line", F.coalesce("before", F.lit(0)) + 1).drop("before")
+    fields = _carried(files)
+    arrow = {f.name: to_arrow_type(f.dataType) for f in fields}
+    return _spread(splits, total).mapInArrow(
+        _read_lines(split_bytes, arrow), StructType([*fields, *StructType.fromDDL("line_no BIGINT, line STRING")]))
 
 
-def _is_object(v: Column) -> Column:
-    return F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
-
-
-def with_parsed_arrays(contents: DataFrame) -> DataFrame:
-    """For files holding one JSON array of objects: ``records`` (array of variants), or
-    NULL when the file is not such an array; an empty file holds no records."""
-    elements = F.try_variant_get(F.try_parse_json(F.col("content")), "$", "array<variant>")
-    valid = elements.isNotNull() & F.forall(elements, _is_object)
-    records = (F.when(F.col("content") == "", F.array().cast("array<variant>"))
-               .when(valid, elements))
-    return contents.withColumn("records", records).withColumn(
-        "n_records", F.coalesce(F.size("records"), F.lit(0)).cast("bigint"))
+def _blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITESPACE)) == ""
 
 
-def array_file_records(contents: DataFrame) -> DataFrame:
-    """Records of files that hold one JSON array of objects: filename, uploadtime, raw."""
-    parsed = with_parsed_arrays(contents)
-    return parsed.select("filename", "uploadtime", F.explode("records").alias("raw"))
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Add ``blank`` and ``raw``: the line as a variant when it is exactly one JSON object.
 
+    The parser stops after the first value and ignores what follows.  So the line is parsed
+    as the first of two array elements, and the second, a hash of the line, must come through.
+    The parse is a column of its own, so that it runs once a line.
+    """
+    text = F.concat(F.lit("["), F.col("line"), F.lit(',"'), F.md5("line"), F.lit('"]'))
+    both = lines.withColumn("both", F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"))
+    whole = ((F.size("both") == 2)
+             & (F.try_variant_get(F.get("both", F.lit(1)), "$", "string") == F.md5("line")))
+    starts = F.startswith(F.btrim("line", F.lit(WHITESPACE)), F.lit("{"))
+    return both.select(*lines.columns, _blank(F.col("line")).alias("blank"),
+                       F.when(starts & whole, F.get("both", F.lit(0))).alias("raw"))
 
-def files_with_corrupt_lines(parsed: DataFrame) -> DataFrame:
-    """Names of files holding an unparsable line (a partial aggregate: one row per file)."""
-    return parsed.where(F.col("corrupt")).select("filename").distinct()
 
+def _read_whole(carried: dict[str, pa.DataType]):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, file in _splits_of(batches):
+            yield pa.RecordBatch.from_pydict(
+                {name: pa.array([split[name]], kind) for name, kind in carried.items()}
+                | {"line": [file.read().decode("utf-8", errors="replace")]})
+    return read
 
-def loadable_records(parsed: DataFrame) -> DataFrame:
-    """Records of files with no unparsable line: filename, uploadtime, raw."""
-    bad = files_with_corrupt_lines(parsed)
-    return (parsed.where(F.col("raw").isNotNull())
-            .join(bad, "filename", "left_anti")
-            .select("filename", "uploadtime", "raw"))
 
+def parsed_arrays(files: DataFrame) -> DataFrame:
+    """The elements of files that hold one JSON array of objects, in the form of ``parsed_lines``.
 
-def _blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITESPACE)) == ""
+    ``line_no`` is the element's place.  A file that holds anything else gives one corrupt
+    row without a number.  Such a file is one JSON value, so it must fit into one.
+    """
+    fields = _carried(files)
+    whole = _spread(files.where("size > 0"), _total(files)[0]).mapInArrow(
+        _read_whole({f.name: to_arrow_type(f.dataType) for f in fields}),
+        StructType([*fields, *StructType.fromDDL("line STRING")]))
+    names = [f.name for f in fields]
+    elements = whole.select(*names, F.try_variant_get(F.try_parse_json("line"), "$", "array<variant>").alias("found"))
+    valid = F.forall("found", lambda v: F.startswith(F.schema_of_variant(v), F.lit("OBJECT")))
+    kept = elements.select(*names, F.when(valid, F.col("found")).alias("found"))
+    placed = kept.select(*names, F.col("found").isNull().alias("bad"), F.posexplode_outer("found").alias("place", "raw"))
+    return placed.where("bad OR place IS NOT NULL").select(
+        *names, (F.col("place") + 1).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line"),
+        F.lit(False).alias("blank"), "raw")
+
+
+def file_status(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file: filename, uploadtime, n_lines, n_blank, n_records, n_corrupt, first_bad_line.
+
+    ``lines`` are the parsed lines of ``files``.  Columns added to the files come along.
+    """
+    names = _carried(files).names
+    corrupt = ~F.col("blank") & F.col("raw").isNull()
+    counted = lines.groupBy(*names).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("blank"), 1)).alias("n_blank"),
+        F.count("raw").alias("n_records"), F.count(F.when(corrupt, 1)).alias("n_corrupt"),
+        F.min(F.when(corrupt, F.col("line_no"))).alias("first_bad_line"))
+    nothing = [F.lit(0).cast("bigint").alias(c) for c in ("n_lines", "n_blank", "n_records", "n_corrupt")]
+    empty = files.where("size = 0").select(*names, *nothing, F.lit(None).cast("bigint").alias("first_bad_line"))
+    return counted.unionByName(empty)
 
 
-def _parse(line: Column) -> Column:
-    """The line as a variant when it is exactly one JSON object, else NULL.
+def loadable_records(lines: DataFrame, status: DataFrame) -> DataFrame:
+    """Records of files with no corrupt line: the columns of ``lines`` but ``line`` and ``blank``.
 
-    The parser stops after the first value and ignores what follows. So the line is parsed as
-    the first of two array elements, and the second, a hash of the line, must come through.
+    ``status`` is counted here, so it should be kept (a checkpoint or a table).
     """
-    trimmed, mark = F.btrim(line, F.lit(WHITESPACE)), F.md5(line)
-    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]'))),
-                             "$", "array<variant>")
-    whole = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "string") == mark)
-    return F.when(F.startswith(trimmed, F.lit("{")) & whole, F.get(both, F.lit(0)))
-
-
-def with_parsed_lines(contents: DataFrame) -> DataFrame:
-    """Add ``lines`` (array of line, blank, raw) and per-file line counts."""
-    lines = F.when(F.col("content") == "", F.array().cast("array<string>")).otherwise(
-        F.split("content", "\n", -1))
-    parsed = F.transform(lines, lambda ln: F.struct(ln.alias("line"), _blank(ln).alias("blank"),
-                                                    _parse(ln).alias("raw")))
-    out = contents.withColumn("lines", parsed)
-    n_blank = F.size(F.filter("lines", lambda x: x["blank"]))
-    n_records = F.size(F.filter("lines", lambda x: x["raw"].isNotNull()))
-    return (out.withColumn("n_lines", F.size("lines").cast("bigint"))
-            .withColumn("n_blank", n_blank.cast("bigint"))
-            .withColumn("n_records", n_records.cast("bigint"))
-            .withColumn("n_corrupt", F.col("n_lines") - F.col("n_blank") - F.col("n_records")))
-
-
-def stage_lines(contents: DataFrame) -> DataFrame:
-    """One row per line of every file: filename, uploadtime, line_no, line, blank, raw."""
-    parsed = with_parsed_lines(contents)
-    return parsed.select("filename", "uploadtime",
-                         F.posexplode("lines").alias("pos", "l")).select(
-        "filename", "uploadtime", (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.col("l.line").alias("line"), F.col("l.blank").alias("blank"), F.col("l.raw").alias("raw"))
-
-
-def files_where(parsed: DataFrame, cond: Column) -> DataFrame:
-    """The rows of a ``with_parsed_lines`` frame that meet ``cond``.
-
-    A plain filter on the per-file counts would be pushed below the
-    projection that parses the lines, and the parse would then run once for
-    the filter and again for the output.  Selecting through a one-element
-    array and ``explode`` keeps the parse to a single evaluation per line.
+    records = lines.where(F.col("raw").isNotNull()).drop("line", "blank")
+    bad = status.where("n_corrupt > 0").select("filename", "uploadtime")
+    n_bad = bad.count()
+    if n_bad == 0:
+        return records
+    return records.join(F.broadcast(bad) if n_bad <= BROADCAST_FILES else bad, ["filename", "uploadtime"], "left_anti")
+
+
+def _hash_splits(split_bytes: int):
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, file in _splits_of(batches):
+            start, end, _ = _ends(split, split_bytes)
+            digest = hashlib.sha256()
+            for at in range(start, end, READ_BYTES):
+                digest.update(file.read_at(min(READ_BYTES, end - at), at))
+            yield pa.RecordBatch.from_pydict({"filename": [split["filename"]], "split": [split["split"]],
+                                              "digest": [digest.hexdigest()]})
+    return digests
+
+
+def file_digests(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """filename, size and digest; the digest is equal for files of equal bytes.
+
+    It is the SHA-256 of the digests of the file's splits, so a large file is read by many tasks.
     """
-    packed = F.struct(*[F.col(c) for c in parsed.columns])
-    kept = F.filter(F.array(packed), lambda _: cond)
-    return parsed.select(F.explode(kept).alias("_f")).select("_f.*")
-
-
-def file_records(contents: DataFrame) -> DataFrame:
-    """Records of files with no corrupt line: filename, uploadtime, raw."""
-    parsed = with_parsed_lines(contents)
-    ok_lines = F.when(F.col("n_corrupt") == 0, F.col("lines"))
-    return (parsed.select("filename", "uploadtime", F.explode(ok_lines).alias("l"))
-            .where(F.col("l.raw").isNotNull())
-            .select("filename", "uploadtime", F.col("l.raw").alias("raw")))
-
-
-def rejected_files(contents: DataFrame) -> DataFrame:
-    """Files holding at least one corrupt line, with the first bad line and the count."""
-    parsed = files_where(with_parsed_lines(contents), F.col("n_corrupt") > 0)
-    numbered = F.transform("lines", lambda x, i: F.when(~x["blank"] & x["raw"].isNull(), i + 1))
-    first_bad = F.array_min(F.filter(numbered, lambda i: i.isNotNull()))
-    return parsed.select("filename", "uploadtime", first_bad.cast("int").alias("first_bad_line"),
-                         F.col("n_corrupt").alias("bad_lines"))
+    hashed = _spread(_splits(files, split_bytes), _total(files)[0]).mapInArrow(
+        _hash_splits(split_bytes), "filename STRING, split BIGINT, digest STRING")
+    parts = F.sort_array(F.collect_list(F.struct("split", "digest")))
+    whole = hashed.groupBy("filename").agg(
+        F.sha2(F.array_join(F.transform(parts, lambda p: p["digest"]), ","), 256).alias("digest"))
+    return files.select("filename", "size").join(whole, "filename", "left").select(
+        "filename", "size", F.coalesce("digest", F.lit("")).alias("digest"))

@@ -11,7 +11,11 @@ import os
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from arledger.sources.stage import storage
 
 
 class MissingColumnsError(ValueError):
@@ -53,25 +57,15 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _data_files(spark: SparkSession, path: str) -> set[str]:
-    from arledger.sources.stage import list_stage
-    try:
-        return {f.uri for f in list_stage(spark, path) if f.filename.endswith(".parquet")}
-    except Exception:
-        return set()
-
-
 def append_counted(df: DataFrame, path: str) -> int:
     """Append rows to a Parquet table and return how many the write added.
 
-    The rows are written once; the count comes from the footers of the files
-    the write added, so the input is not evaluated a second time.
+    The write counts its own rows, so writers that append at the same time
+    each get their own number.
     """
-    spark = df.sparkSession
-    before = _data_files(spark, path)
-    append(df, path)
-    added = sorted(_data_files(spark, path) - before)
-    return spark.read.parquet(*added).count() if added else 0
+    written = Observation()
+    append(df.observe(written, F.count(F.lit(1)).alias("n")), path)
+    return written.get["n"]
 
 
 _TABLE_FILE = re.compile(r"(?:[^/]+=[^/]+/)*(?:[^/]+\.parquet|_SUCCESS|\.[^/]*\.crc)")
@@ -81,30 +75,29 @@ class NotATableError(ValueError):
     pass
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
+def check_replaceable(path: str) -> None:
     """Refuse to overwrite a folder that holds anything but a Parquet table.
 
     Replacing a table deletes its files, so the target must be missing, empty,
     or hold only Parquet data files, ``_SUCCESS`` markers and checksums, in
     ``key=value`` partition folders at most.
     """
-    for name in _data_files_relative(spark, path):
+    for name in _file_names(path):
         if not _TABLE_FILE.fullmatch(name):
             raise NotATableError(f"{path} holds {name!r}; refusing to overwrite a folder "
                                  "that is not a Parquet table")
 
 
-def _data_files_relative(spark: SparkSession, path: str) -> list[str]:
-    from arledger.sources.stage import list_stage
-    try:
-        return [f.filename for f in list_stage(spark, path)]
-    except (FileNotFoundError, NotADirectoryError, OSError):
-        return []
+def _file_names(path: str) -> list[str]:
+    """Paths of all files under a folder, relative to it; none when it doesn't exist."""
+    filesystem, base = storage(path)
+    found = filesystem.get_file_info(FileSelector(base, allow_not_found=True, recursive=True))
+    return [f.path[len(base) + 1:] for f in found if f.type == FileType.File]
 
 
 def overwrite(df: DataFrame, path: str, **options) -> None:
     """Overwrite the Parquet table at ``path`` after checking it is one."""
-    check_replaceable(df.sparkSession, path)
+    check_replaceable(path)
     df.write.mode("overwrite").options(**options).parquet(path)
 
 

@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 from arledger.operators.invoices import month_end_balances
 from arledger.operators.staging import flatten_ar_records
 from arledger.sources.keyed_table import merge_latest, read_keyed
-from arledger.sources.stage import line_rows, list_stage, stage_contents, with_parsed_lines
+from arledger.sources.stage import parsed_arrays, parsed_lines, stage_files, stage_lines
 
 
 def test_a_line_is_exactly_one_object(spark):
     lines = ['{"a":1}', '{"a":1} garbage', '{"a":1} {"b":2}', '{"a":1}}', '{"a":1},', '{"a":1},{"b":2}', ' {"a":[1,"]"]}\t', "[1]"]
-    contents = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "filename int, content string")
-    found = {r.filename: r.n_records for r in with_parsed_lines(contents).collect()}
-    assert found == {0: 1, 1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 6: 1, 7: 0}
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_no int, line string")
+    found = parsed_lines(rows).where("raw IS NOT NULL").collect()
+    assert sorted(r.line_no for r in found) == [0, 6]
 
 
 def test_file_names_are_no_patterns(spark, tmp_path):
     names = ["a*.json", "ab.json", "{x}.json", "[b].json", "a?.json"]
     for name in names:
         (tmp_path / name).write_text('{"n":1}')
-    files = list_stage(spark, str(tmp_path))
-    assert sorted(r.filename for r in line_rows(spark, str(tmp_path), files).collect()) == sorted(names)
-    assert sorted(r.filename for r in stage_contents(spark, str(tmp_path), files=files).collect()) == sorted(names)
+    files = stage_files(spark, str(tmp_path))
+    assert sorted(r.filename for r in stage_lines(files).collect()) == sorted(names)
+    assert sorted(r.filename for r in parsed_arrays(files).collect()) == sorted(names)
 
 
 def test_a_moved_key_leaves_no_old_row(spark, tmp_path):

@@ -40,12 +40,9 @@ def test_payments_are_reduced_before_joining(spark, sf01):
         assert scan and all("age_weighted_amount" not in line for line in scan)
 
 
-def test_stage_reads_use_python_only_for_hidden_names(spark, tmp_path):
+def test_each_staged_line_is_parsed_once(spark, tmp_path):
     from arledger.sources import stage as src
-    # made-up stage files
     (tmp_path / "ar_details_1.json").write_text('{"a": 1}')
-    plan = _plan(src.file_records(src.stage_contents(spark, str(tmp_path))))
-    assert "MapInPandas" not in plan and "BatchEvalPython" not in plan
-    (tmp_path / "_ar_details_2.json").write_text('{"a": 2}')
-    plan = _plan(src.file_records(src.stage_contents(spark, str(tmp_path))))
-    assert "MapInPandas" in plan
+    files = src.stage_files(spark, str(tmp_path))
+    plan = _plan(src.file_status(files, src.parsed_lines(src.stage_lines(files))))
+    assert plan.lower().count("parse_json(") + plan.lower().count("parsejson(") == 1, plan

@@ -1,6 +1,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from arledger.feeds import AR, CUSTOMER, PAYMENT
@@ -24,6 +25,11 @@ FILES = {
 }
 
 
+def _status(spark, root, **options):
+    files = src.stage_files(spark, str(root))
+    return src.file_status(files, src.parsed_lines(src.stage_lines(files, **options)))
+
+
 def _write_stage(root):
     for rel, text in FILES.items():
         path = os.path.join(root, rel)
@@ -35,14 +41,14 @@ def _write_stage(root):
 
 def test_listing_sees_every_file(spark, tmp_path):
     _write_stage(str(tmp_path))
-    names = {f.filename for f in src.list_stage(spark, str(tmp_path))}
-    assert names == set(FILES)
+    files = src.stage_files(spark, str(tmp_path)).collect()
+    assert {f.filename: f.size for f in files} == {name: len(text) for name, text in FILES.items()}
 
 
 def test_file_counts_cover_hidden_empty_and_broken_files(spark, tmp_path):
     _write_stage(str(tmp_path))
     meta = {r.filename: (r.n_lines, r.n_blank, r.n_records, r.n_corrupt)
-            for r in sops.stage_file_metadata(src.stage_contents(spark, str(tmp_path))).collect()}
+            for r in sops.stage_file_metadata(_status(spark, tmp_path)).collect()}
     assert set(meta) == set(FILES)
     assert meta["ar_details_1.json"] == (3, 1, 2, 0)
     assert meta["_ar_details_hidden.json"] == (2, 0, 2, 0)
@@ -103,27 +109,37 @@ def test_stopped_run_is_invisible_and_redone(spark, tmp_path):
     _write_stage(stage_root)
     wh = ingest.Warehouse(spark, str(tmp_path / "wh"))
     assert ingest.load_feed(spark, stage_root, AR, wh) == 7
-    # a second run that wrote its staging rows but stopped before its saved state
-    staging = wh.staging(AR)
-    spark.read.parquet(os.path.join(staging, "run=1")).write.parquet(
-        os.path.join(staging, "run=2"))
+    # a second load that wrote its staging rows but stopped before its commit
+    wh.read_records(AR).write.parquet(os.path.join(wh.staging(AR), "load=stopped"))
     assert wh.read_staging(AR).count() == 7
     with open(os.path.join(stage_root, "ar_details_late.json"), "w") as fh:
         fh.write('{"a": 12}')
     assert ingest.load_feed(spark, stage_root, AR, wh) == 1
-    assert wh.committed_runs(AR) == [1, 2]
+    assert sorted((r.run, r.n_rows) for r in wh.loads(AR).collect()) == [(1, 7), (2, 1)]
     assert wh.read_staging(AR).count() == 8
 
 
+def test_loads_need_no_success_markers(spark, tmp_path):
+    stage_root = str(tmp_path / "stage")
+    _write_stage(stage_root)
+    wh = ingest.Warehouse(spark, str(tmp_path / "wh"))
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        assert ingest.load_feed(spark, stage_root, AR, wh) == 7
+        assert ingest.load_feed(spark, stage_root, AR, wh) == 0
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert wh.read_staging(AR).count() == 7
+    assert not list((tmp_path / "wh").rglob("_SUCCESS"))
+
+
 def test_unknown_feed_type_is_an_error(spark, tmp_path):
-    import pytest
     wh = ingest.Warehouse(spark, str(tmp_path / "wh"))
     with pytest.raises(ValueError):
         ingest.register_manifest(spark, str(tmp_path), "INVOICE_DATA", wh)
 
 
 def test_failed_feed_job_is_recorded_and_audited(spark, tmp_path):
-    import pytest
     wh = ingest.Warehouse(spark, str(tmp_path / "wh"))
     with pytest.raises(Exception):
         ingest.ingest_feed(spark, str(tmp_path / "no_such_stage"), AR, wh)
@@ -134,32 +150,45 @@ def test_failed_feed_job_is_recorded_and_audited(spark, tmp_path):
         (AR.job_name, "failed", "DAG failed", "AR data json file load - 0rows")]
 
 
-def test_line_by_line_reading_of_large_files_gives_the_same_load(spark, tmp_path, monkeypatch):
-    stage_root = str(tmp_path / "stage")
-    _write_stage(stage_root)
-    whole = ingest.Warehouse(spark, str(tmp_path / "whole"))
-    assert ingest.load_feed(spark, stage_root, AR, whole) == 7
-    monkeypatch.setattr(ingest, "WHOLE_FILE_BYTES", 0)
-    split = ingest.Warehouse(spark, str(tmp_path / "split"))
-    assert ingest.load_feed(spark, stage_root, AR, split) == 7
-    assert ingest.load_feed(spark, stage_root, CUSTOMER, split) == 0
-    assert ingest.register_manifest(spark, stage_root, AR.key, split) == 8
-
-    def rows(wh):
-        return sorted((r.filename, r.uploadtime, r.j) for r in wh.read_staging(AR).select(
-            "filename", "uploadtime", F.to_json("raw").alias("j")).collect())
-    assert rows(whole) == rows(split)
-    bad = [(r.filename, r.first_bad_line, r.bad_lines)
-           for r in split.read_quarantine(CUSTOMER).collect()]
-    assert bad == [("customer_details_bad.json", None, 1)]
-
-
-def test_whole_file_reads_refuse_files_over_the_row_limit(spark, tmp_path, monkeypatch):
-    import pytest
-    _write_stage(str(tmp_path))
-    monkeypatch.setattr(src, "MAX_WHOLE_FILE_BYTES", 10)
-    with pytest.raises(ValueError, match="too large"):
-        src.stage_contents(spark, str(tmp_path))
+def _lines(text):
+    return text.split("\n") if text else []
+
+
+@pytest.mark.parametrize("split_bytes", [1, 2, 3, 7, 16, 1 << 20])
+def test_lines_and_numbers_do_not_depend_on_the_splits(spark, tmp_path, split_bytes):
+    # made-up texts: line ends at every place a split can begin, long lines, wide characters
+    texts = {"a": "\n", "b": "\n\n\nx", "c": "ab\ncd\n", "d": "a" * 40 + "\nb", "e": "\u00e9\u6f22\n\u6f22\r\n",
+             "f": "no end", "sub/_g": "1\n22\n333\n4444\n55555", "empty": ""}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    rows = src.stage_lines(src.stage_files(spark, str(tmp_path)), split_bytes).collect()
+    want = [(name, i, line) for name, text in texts.items() for i, line in enumerate(_lines(text), 1)]
+    assert sorted((r.filename, r.line_no, r.line) for r in rows) == sorted(want)
+
+
+def test_long_lines_are_read_in_pieces(spark, tmp_path):
+    long = "x" * (3 * src.READ_BYTES)
+    (tmp_path / "long").write_text(f"{long}\nshort\n{long}")
+    rows = src.stage_lines(src.stage_files(spark, str(tmp_path)), src.READ_BYTES).collect()
+    assert sorted((r.line_no, len(r.line)) for r in rows) == [(1, len(long)), (2, 5), (3, len(long))]
+
+
+def test_a_rejected_file_names_its_first_bad_line_whatever_its_size(spark, tmp_path):
+    lines = ['{"a": 1}'] * 50
+    lines[37] = '{"a": '
+    (tmp_path / "customer_details_x.json").write_text("\n".join(lines))
+    bad = sops.quarantine_broken_files(_status(spark, tmp_path, split_bytes=20)).collect()
+    assert [(r.filename, r.first_bad_line, r.bad_lines, r.feed) for r in bad] == [
+        ("customer_details_x.json", 38, 1, "CUSTOMER_DATA")]
+
+
+def test_copies_are_found_by_content_across_splits(spark, tmp_path):
+    for name, text in {"b": "same text", "a": "same text", "c": "same_text", "d": "", "e": "", "f": "same"}.items():
+        (tmp_path / name).write_text(text)
+    digests = src.file_digests(src.stage_files(spark, str(tmp_path)), split_bytes=4)
+    assert sorted(tuple(r) for r in sops.duplicate_content_files(digests).collect()) == [
+        ("a", "a", 2), ("b", "a", 2), ("d", "d", 2), ("e", "d", 2)]
 
 
 def test_weekly_job_twice_registers_again_and_loads_nothing_new(spark, tmp_path):
@@ -191,24 +220,3 @@ def test_array_per_file_layout(spark, tmp_path):
     rejected = sorted(r.filename for r in wh.read_quarantine(AR).collect())
     assert rejected == ["ar_details_4.json", "ar_details_5.json"]
     assert wh.manifests.read(AR.manifest_table).count() == 3
-
-
-def test_reports_stream_files_too_large_to_read_whole(spark, tmp_path, monkeypatch):
-    _write_stage(str(tmp_path))
-    (tmp_path / "ar_details_trailing.json").write_text('{"a": 1}\n')   # ends in a newline
-    root = str(tmp_path)
-
-    def reports():
-        contents = src.stage_contents(spark, root, skip_large=True)
-        large = src.large_file_lines(spark, root)
-        meta = sorted(tuple(r) for r in sops.stage_file_metadata(contents, large).collect())
-        scan = sorted((r.filename, r.line_no, r.corrupt_line) for r in
-                      sops.stage_scan_json(contents, large).collect())
-        bad = sorted(tuple(r) for r in sops.quarantine_broken_files(contents, large).collect())
-        return meta, scan, bad, large is not None
-
-    *whole, used_large = reports()
-    assert not used_large
-    monkeypatch.setattr(src, "MAX_WHOLE_FILE_BYTES", 12)
-    *streamed, used_large = reports()
-    assert used_large and streamed == whole
