@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arledger.llm import decontamination, language, language_model, neighbours, sentencepiece, sharding, simhash, token_counts, toxicity, url_rules
+from arledger.llm import decontamination, language, language_model, neighbours, phrases, sentencepiece, sharding, simhash, token_counts, toxicity, url_rules, vector_duplicates, whitening
 from arledger.llm.text import in_fold
 from arledger.sources.tables import read_table
 
@@ -94,3 +94,19 @@ def judged_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The allow or block verdict of every page's URL, and the rule behind it."""
     rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
     return url_rules.judge_urls(read_table(spark, tables, "pages", ["page_id", "url"]), rules)
+
+
+def collocated_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 phrases that stand together most."""
+    return phrases.collocations(read_table(spark, tables, "documents", ["text", "lang"]))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings on their 32 leading principal components, each with variance 1."""
+    return whitening.whitened(read_table(spark, tables, "embeddings", ["vec_id", "embedding"]))
+
+
+def duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's group of near duplicates and its number of links there."""
+    rows = vector_duplicates.near_duplicate_vectors(read_table(spark, tables, "embeddings", ["vec_id", "embedding"]))
+    return rows.select("vec_id", "n_links", F.col("component").alias("component_id"), "kept")
