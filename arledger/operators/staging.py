@@ -139,6 +139,11 @@ def _typed_fields(fields) -> list[Column]:
     return out
 
 
+def typed_records(staging: DataFrame, fields, *more: str) -> DataFrame:
+    """Staging records as typed rows, keeping the source file and the columns ``more``."""
+    return staging.select("filename", *more, *_typed_fields(fields))
+
+
 def flatten_ar_records(staging: DataFrame) -> DataFrame:
     """AR staging records as typed raw-invoice rows, keeping the source file."""
     return staging.select("filename", *_typed_fields(LOADED_RAW_DATA_FIELDS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.operators import invoices as ops
+from arledger.operators import receivables
 from arledger.schemas import LOADED_RAW_DATA, LOADED_RAW_DATA_COLUMNS
 from arledger.session import fresh_dir
 from arledger.sources import keyed_table
@@ -73,6 +74,15 @@ def exposure_by_rating_bucket(spark: SparkSession, root: str) -> DataFrame:
     return ops.exposure_by_rating_bucket(_invoices(spark, root), payments)
 
 
+def credit_application(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.credit_application(_invoices(spark, root))
+
+
+def receivables_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.receivables_dashboard(
+        _invoices(spark, root), read_table(spark, root, "customer_master", ["customer_id", "region", "sub_region", "country"]))
+
+
 def payment_master_from_invoices(spark: SparkSession, root: str) -> DataFrame:
     return ops.payment_rows_from_invoices(_invoices(spark, root))
 

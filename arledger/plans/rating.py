@@ -6,13 +6,16 @@ Each function takes the session and the folder holding ``payment_master``,
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.operators import rating as ops
+from arledger.operators.receivables import ratings_by_run
 from arledger.schemas import RATING_MASTER
 from arledger.session import fresh_dir
-from arledger.sources.tables import read_named, read_table, replace, replace_named
+from arledger.sources.tables import overwrite, read_named, read_table, replace, replace_named
 
 
 def _payments(spark: SparkSession, root: str) -> DataFrame:
@@ -53,6 +56,24 @@ def rebuild_named_rating(spark: SparkSession, database: str, target: str = "Rati
     return spark.table(f"{database}.{target}")
 
 
+def add_rating_runs(spark: SparkSession, root: str, history: str,
+                    first: _dt.date | None = None, last: _dt.date | None = None) -> DataFrame:
+    """Rebuild the ratings of the run dates from ``first`` to ``last`` (default: all) in the
+    history table, which keeps one partition per run date, and return the table.
+
+    Payments come from the invoice snapshots known on each date.  Other dates stay as they are,
+    so a repeated run changes nothing.
+    """
+    rows = ratings_by_run(read_table(spark, root, "loaded_raw_data"), _customers(spark, root), _agency(spark, root), first, last)
+    dated = rows.withColumn("run", F.col("run_date")).hint("rebalance", "run")
+    overwrite(dated, history, ["run"], partitionOverwriteMode="dynamic")
+    return spark.read.schema(dated.schema).parquet(history).drop("run")
+
+
+def rating_history(spark: SparkSession, root: str) -> DataFrame:
+    return add_rating_runs(spark, root, fresh_dir(spark, "rating_history"))
+
+
 def source_scan(spark: SparkSession, root: str) -> DataFrame:
     """The rating's three inputs, read in full after their required columns are checked:
     one row per input with its row count."""

@@ -95,10 +95,10 @@ def _file_names(path: str) -> list[str]:
     return [f.path[len(base) + 1:] for f in found if f.type == FileType.File]
 
 
-def overwrite(df: DataFrame, path: str, **options) -> None:
+def overwrite(df: DataFrame, path: str, partition_by: Iterable[str] = (), **options) -> None:
     """Overwrite the Parquet table at ``path`` after checking it is one."""
     check_replaceable(path)
-    df.write.mode("overwrite").options(**options).parquet(path)
+    df.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def replace(df: DataFrame, path: str) -> None:
