@@ -55,13 +55,11 @@ def bounded(rows: DataFrame, limit: int) -> DataFrame:
 
 def suspects(docs: DataFrame, known: DataFrame, size: int, limit: int) -> DataFrame:
     """key and text_hash of the documents that may hold one of the `known` windows of `size`
-    words: those that share a block with one. `lower` on both sides finds all that match in
-    A-Z alone, and more."""
+    words: those that share a block with one."""
     block = (size + 1) // 2
-    blocks = known.select(F.transform("window", lambda w: F.lower(w)).alias("words"))
-    blocks = bounded(blocks.select(F.explode(block_keys(F.col("words"), block, 1)).alias("block")).distinct().checkpoint(), limit)
+    blocks = bounded(known.select(F.explode(block_keys(F.col("window"), block, 1)).alias("block")).distinct().checkpoint(), limit)
     # Cut at every separator, an empty piece may come first or last. It shifts the blocks only.
-    parts = docs.select("key", "text_hash", F.split(F.lower("text"), SEPARATORS).alias("parts"))
+    parts = docs.select("key", "text_hash", F.split(ascii_lower(F.col("text")), SEPARATORS).alias("parts"))
     asked = parts.select("key", "text_hash", F.explode(block_keys(F.col("parts"), block, block)).alias("block"))
     return bounded(asked.join(blocks, "block", "left_semi").select("key", "text_hash").distinct().checkpoint(), 10 * limit)
 
