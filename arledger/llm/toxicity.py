@@ -187,8 +187,15 @@ def _row_counts(words: Words, toxic: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def constant(toxic: bool) -> ToxicityModel:
+    """A model that gives all texts with words 1, or 0."""
+    nothing = tuple(np.zeros(1 << bits, np.float32) for bits in (WORD_BITS, GROUP_BITS))
+    return ToxicityModel(nothing, Network(4), 0.0, 30.0 if toxic else -30.0)
+
+
 def train(texts: pa.Table) -> ToxicityModel:
-    """Fit a model to a table of text and toxic, which must have both classes.
+    """Fit a model to a table of text and toxic. Without words in the texts of both classes, all
+    texts get the label that most have (0 on a tie).
 
     The log-odds that the network sees in training leave out the text at hand, as they will for texts it
     has never seen. It learns from each text's window with the largest log-odds and, of
@@ -227,6 +234,8 @@ def train(texts: pa.Table) -> ToxicityModel:
         others = draw.permutation(np.setdiff1d(np.arange(len(text))[~toxic[text]], top))[: len(top)]
         some = np.concatenate([top, others])
         chosen.append((x[np.minimum(first[some] + step, len(x) - 1)], step < size[some], toxic[text[some]]))
+    if len({label for _, _, toxic in chosen for label in np.unique(toxic).tolist()}) < 2:
+        return constant(2 * n[0] > len(label))
     network = Network(4)
     x, real, toxic = (np.concatenate(c, axis=-2 if i == 0 else -1) for i, c in enumerate(zip(*chosen)))
     network.fit(x, real, toxic.astype(np.float32))
@@ -258,8 +267,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     table = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).dropna().join(chosen, "key").select("text", "toxic").toArrow()
     label = table.column("toxic").to_numpy()
     if label.all() or not label.any():
-        nothing = tuple(np.zeros(1 << bits, np.float32) for bits in (WORD_BITS, GROUP_BITS))
-        return ToxicityModel(nothing, Network(4), 0.0, 30.0 if len(label) and label.all() else -30.0)
+        return constant(len(label) > 0 and bool(label.all()))
     return train(table)
 
 
