@@ -8,6 +8,7 @@ given to one section by a stated rule, so the sections' counts add up to the doc
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,10 @@ from arledger.llm.words import pieces, ranges, text_buffers
 #: How the byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The tokenizer can't search white space of about a million characters. Runs of this length or
+#: more are cut out where PATTERN cuts them: before the last character, unless the text ends there.
+LONG_BLANK = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 @lru_cache(maxsize=2)
 def encoding_of(ranks: bytes, pattern: str):
@@ -34,6 +39,17 @@ def encoding_of(ranks: bytes, pattern: str):
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={}), size
 
 
+def encode(encoding, text: str, pattern: str) -> np.ndarray:
+    """The ids of a text's tokens."""
+    out, at = [], 0
+    for run in LONG_BLANK.finditer(text) if pattern == PATTERN else ():
+        end = run.end() - (run.end() < len(text))
+        out += [encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()), encoding._encode_single_piece(text[run.start() : end])]
+        at = end
+    last = encoding.encode_to_numpy(text[at:], disallowed_special=())
+    return np.concatenate([*out, last]).astype(last.dtype) if out else last
+
+
 def attribute(token_end: np.ndarray, token_begin: np.ndarray, begin: np.ndarray, rule: str) -> np.ndarray:
     """The number of the section that each token belongs to. Sections are given by where they
     begin, in order; each ends where the next begins.
@@ -74,7 +90,7 @@ def section_tokens(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str
         encoding, size = encoding_of(ranks, pattern)
         for batch in pieces(batches, "text"):
             data, at = text_buffers(batch.column("text"))
-            ids = [encoding.encode_to_numpy(t or "", disallowed_special=()) for t in batch.column("text").to_pylist()]
+            ids = [encode(encoding, t or "", pattern) for t in batch.column("text").to_pylist()]
             end = np.cumsum(size[np.concatenate(ids)]) if ids else np.zeros(0, np.int64)
             token_begin = np.concatenate([[0], end[:-1]]) if len(end) else end
             cuts = np.flatnonzero(data == ord(mark)) + 1
