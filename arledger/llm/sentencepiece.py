@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding over whole tables, by a batched Viterbi search.
 
 A text is cut where no piece can reach across, which leaves mostly single words, and each
-distinct word is encoded once per batch. Words of equal length advance together: at every
+distinct word is encoded once per batch. Words of equal length advance together, and long
+ones, which rarely have the same length, are padded to one: at every
 character, hashes of the substrings that end there are looked up among the sorted piece
 keys, and the best last piece is kept as a back pointer.
 
@@ -27,8 +28,12 @@ from pyspark.sql import functions as F
 from arledger.llm.words import mix, pieces, powers, ranges
 
 SPACE = "▁"
-#: Encoded words kept per Python worker.
+#: Encoded words kept per Python worker, in two generations.
 CACHE_WORDS = 250_000
+#: Words of more characters are brought to a common length by padding, an eighth at most.
+LONG_WORD = 32
+#: Still longer ones are searched in stretches that overlap.
+STRETCH, OVERLAP = 512, 128
 #: Characters of the words that are searched at once.
 SEARCH_CHARS = 1 << 16
 #: Bytes of text encoded, and ids decoded, at once.
@@ -70,6 +75,12 @@ def is_bpe(model: bytes) -> bool:
     return next((v for f, v in fields(settings) if f == 3), 1) == 2
 
 
+def padded(length: int) -> int:
+    """The common length for words of this length."""
+    step = max(1, 1 << length.bit_length() - 4) if length > LONG_WORD else 1
+    return -(-length // step) * step
+
+
 class Pieces:
     """The pieces of a model file, ready for encoding and decoding."""
 
@@ -102,6 +113,7 @@ class Pieces:
         lines = any("\n" in texts[i] for i in plain)
         self.words = re.compile(".+" if inner and lines else f"{SPACE}*[^{SPACE}]+|{SPACE}+" if lines else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+", re.S)
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         if self.bpe:
             self._merge_steps(texts, plain)
 
@@ -180,8 +192,8 @@ class Pieces:
             todo = todo[~joined & (np.maximum(of_left, of_right) > NONE)]
         return out
 
-    def search(self, chars: np.ndarray) -> np.ndarray:
-        """The pieces of words of equal length, one word a row: at every end on the best path
+    def search(self, chars: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The pieces of words, one a row, padded to equal length: at every end on the best path
         the piece's id (-1: a character that is no piece), and elsewhere -2."""
         n, length = chars.shape
         sums, (_, down) = self.prefix_sums(chars), powers(length + 1)
@@ -205,7 +217,7 @@ class Pieces:
             best = score.argmax(1)
             rows = np.arange(n)
             total[:, end], last[:, end], taken[:, end] = score[rows, best], ids[rows, best], end - begin[best]
-        path, end = np.full((n, length), -2), np.full(n, length)
+        path, end = np.full((n, length), -2), sizes.copy()
         rows = np.arange(n)
         while len(rows):
             path[rows, end[rows] - 1] = last[rows, end[rows]]
@@ -213,23 +225,63 @@ class Pieces:
             rows = rows[end[rows] > 0]
         return path
 
+    def search_stretches(self, word: str) -> np.ndarray | None:
+        """The path of a long word, from stretches searched side by side; null if two don't meet.
+
+        Pieces whose neighbours all stay apart are the BPE result, wherever the search began. So
+        a stretch may go over into the next where both have a border and the pieces at it
+        stay apart."""
+        chars = np.frombuffer((word + "\0" * (STRETCH + OVERLAP)).encode("utf-32-le", "surrogatepass"), np.uint32)
+        starts = np.arange(0, len(word), STRETCH)
+        sizes = np.minimum(STRETCH + OVERLAP, len(word) - starts)
+        rows = chars[starts[:, None] + np.arange(STRETCH + OVERLAP)]
+        some = 8 * SEARCH_CHARS // rows.shape[1]
+        paths = np.concatenate([self.search(rows[at : at + some], sizes[at : at + some]) for at in range(0, len(rows), some)])
+        out, at = np.full(len(word), -2), 0
+        for start, here, there, size in zip(starts.tolist(), paths, paths[1:], sizes[1:].tolist()):
+            ends = np.flatnonzero(there != -2)
+            borders = np.flatnonzero((here[STRETCH - 1 :] != -2) & np.append(True, there[:OVERLAP] != -2))
+            borders = borders[borders < size]
+            left, right = here[STRETCH - 1 + borders], there[ends[np.searchsorted(ends, borders)]]
+            meet = borders[(left < 0) | (right < 0) | self.apart(np.maximum(left, 0), np.maximum(right, 0))]
+            if not len(meet):
+                return None
+            stop = start + STRETCH + int(meet[0])
+            out[at:stop], at = here[at - start : stop - start], stop
+        out[at:] = paths[-1][at - starts[-1] : len(word) - starts[-1]]
+        return out
+
     def learn(self, words: list[str]) -> None:
         """Encode words that are not in the cache yet."""
         by_length: dict[int, list[str]] = {}
         for word in words:
-            by_length.setdefault(len(word), []).append(word)
+            by_length.setdefault(padded(len(word)), []).append(word)
         for length, group in by_length.items():
+            if self.bpe and length > 4 * STRETCH:
+                group = [word for word in group if not self._learn_long(word)]
             rows = max(1, SEARCH_CHARS // length)
             for at in range(0, len(group), rows):
                 some = group[at : at + rows]
-                chars = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(some), length)
-                path = self.search(chars)
+                sizes = np.full(len(some), length)
+                if length > LONG_WORD:
+                    sizes = np.array([len(word) for word in some])
+                joined = "".join(some if length <= LONG_WORD else [word.ljust(length, "\0") for word in some])
+                chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(some), length)
+                path = self.search(chars, sizes)
                 odd = (path == -1).any(1)
                 used = path >= 0
                 ends = np.cumsum(used.sum(1)) * 4
                 data = path[used].astype("<i4").tobytes()
-                for word, begin, end, rare, own in zip(some, [0, *ends[:-1].tolist()], ends.tolist(), odd.tolist(), path):
-                    self.cache[word] = self._with_unknown(word, own) if rare else data[begin:end]
+                ends = ends.tolist()
+                self.cache.update(zip(some, [data[begin:end] for begin, end in zip([0, *ends], ends)]))
+                for i in np.flatnonzero(odd).tolist():
+                    self.cache[some[i]] = self._with_unknown(some[i], path[i])
+
+    def _learn_long(self, word: str) -> bool:
+        path = self.search_stretches(word)
+        if path is not None:
+            self.cache[word] = self._with_unknown(word, path) if (path == -1).any() else path[path >= 0].astype("<i4").tobytes()
+        return path is not None
 
     def _with_unknown(self, word: str, path: np.ndarray) -> bytes:
         """A character that is no piece becomes its bytes' pieces, or the unknown piece."""
@@ -245,10 +297,12 @@ class Pieces:
         """The ids of each text as 32-bit numbers."""
         cut = [self.words.findall((" " + t).replace(" ", SPACE)) if t else [] for t in texts]
         new = set().union(*cut).difference(self.cache)
-        if len(self.cache) + len(new) > CACHE_WORDS:
-            self.cache = {}
+        if len(self.cache) + len(new) > CACHE_WORDS // 2:
+            self.older, self.cache = self.cache, {}
             new = set().union(*cut)
-        self.learn(sorted(new))
+        again = new.intersection(self.older)
+        self.cache.update((word, self.older[word]) for word in again)
+        self.learn(sorted(new - again))
         return [b"".join(map(self.cache.__getitem__, words)) for words in cut]
 
     def decode(self, ids: np.ndarray, row: np.ndarray) -> list[str]:

@@ -101,6 +101,23 @@ def test_sentencepiece_on_random_characters():
     assert [np.frombuffer(g, "<i4").tolist() for g in got] == library.SentencePieceProcessor(model_proto=data).encode(made)
 
 
+@pytest.mark.parametrize("letters", ["漢字文章數據庫中國人民大學生活", "abcdefghijklmnop", "▁ab\x00\U0001f600é"], ids=["chinese", "latin", "odd"])
+def test_sentencepiece_on_texts_without_spaces(letters):
+    data = tokenizer_file("piece_bpe_32k.model")
+    model, table = library.SentencePieceProcessor(model_proto=data), sentencepiece.Pieces(data)
+    draw = random.Random(4)
+    some = ["".join(draw.choices(letters, k=k)) for k in (33, 50, 51, 700, 2100, 5000, 200_000)]
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in table.encode(some)] == [model.encode(t) for t in some]
+
+
+def test_words_used_again_stay_encoded(monkeypatch):
+    monkeypatch.setattr(sentencepiece, "CACHE_WORDS", 8)
+    data = tokenizer_file("piece_bpe_32k.model")
+    model, table = library.SentencePieceProcessor(model_proto=data), sentencepiece.Pieces(data)
+    for text in ["the cat sat", "the dog ran off", "a cat and the dog", "the end", "the cat sat on the mat"]:
+        assert np.frombuffer(table.encode([text])[0], "<i4").tolist() == model.encode(text)
+
+
 def test_shards(docs):
     frame, rows = docs
     for shards in (1, 8):
@@ -151,6 +168,12 @@ def test_benchmark_items_without_a_key_count(spark):
     assert [r.doc_id for r in decontamination.decontaminate(asked, items).collect()] == [3]
 
 
+def test_benchmark_passages_in_capitals_beyond_ascii(spark):
+    passage = "ΛΟΓΟΣ:ΝΟΜΟΣ " * 20
+    found = decontamination.benchmark_hits(table(spark, [(1, passage), (2, passage.lower())]), table(spark, [("a", passage)], "item_id string, text string"))
+    assert {r.doc_id: r.n_hit for r in found.collect()} == {1: 40, 2: 0}
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://WWW.Example.com/en/1?x", "https://a.example.com/en/", "https://a.example.com/en", "http://notexample.com", "http://x.net/fr/a#b", "http://net/es/", "http://com", "http://b.org?u=http://example.com/en/"]
     verdicts = [None, None, None, ("www.example.com/en/", "allow"), ("example.com/en/", "block"), ("com/", "allow"), None, ("net/fr/", "block"), ("net/es/", "block"), None, None]
@@ -229,6 +252,22 @@ def test_toxicity_learns_and_its_gradient_is_right(spark):
             weight[i] += 1e-5
 
 
+@pytest.mark.parametrize("rows,scores", [([("fine", 0), ("good", 0), ("123", 1)], 0), ([("123", 0), ("bad", 1), ("worse", 1)], 1), ([("1", 0), ("2", 1)], 0)])
+def test_toxicity_when_a_class_has_no_words(spark, rows, scores):
+    docs = table(spark, [(i, t) for i, (t, _) in enumerate(rows)])
+    model = toxicity.learn_toxicity(docs, table(spark, [(i, y) for i, (_, y) in enumerate(rows)], "doc_id long, toxic int"))
+    assert {round(r.score) for r in toxicity.toxicity(table(spark, [(1, "any words")]), model).collect()} == {scores}
+
+
+def test_token_counts_of_very_long_blanks(spark):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoding, _ = token_counts.encoding_of(ranks, token_counts.PATTERN)
+    for text in ["a" + " " * 20_000 + "b c", " \n" * 10_000 + "x", "x " + "\t" * 12_000, " " * 15_000 + "!" + "\u3000" * 11_000]:
+        assert token_counts.encode(encoding, text, token_counts.PATTERN).tolist() == encoding.encode(text)
+    rows = token_counts.section_tokens(table(spark, [(1, " " * 999_999), (2, "a b")]), ranks).collect()
+    assert {r.doc_id: r.end for r in rows} == {1: 999_999, 2: 3}
+
+
 def test_token_counts_of_sections(docs):
     frame, rows = docs
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
