@@ -27,7 +27,8 @@ WORDS = 5
 BUCKET_BITS = 22
 GROUP_SUFFIXES = 2_000_000
 #: Texts of about so many bytes are counted together before anything is sent on.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20
+BATCH_ROWS = 1 << 16
 
 #: What ends a piece of text, within which phrases lie, and what separates words in it.
 STOPS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
@@ -72,11 +73,12 @@ def _scan(texts: DataFrame, frequent: np.ndarray | None) -> DataFrame:
             if frequent is None:
                 for name, n in zip(runs.names, np.bincount(runs.lang, minlength=len(runs.names)).tolist()):
                     totals[name] = totals.get(name, 0) + n
+        fields = {"lang": pa.string(), "bucket": pa.int32(), "n": pa.int64()}
+        yield pa.RecordBatch.from_pydict({"lang": [*totals], "bucket": [None] * len(totals), "n": [*totals.values()]}, pa.schema(fields))
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({
-            "lang": pa.array([*totals, *[None] * len(used)], pa.string()), "bucket": pa.array([*[None] * len(totals), *used.tolist()], pa.int32()),
-            "n": pa.array([*totals.values(), *counts[used].tolist()], pa.int64()),
-        })
+        for at in range(0, len(used), BATCH_ROWS):
+            some = used[at:at + BATCH_ROWS]
+            yield pa.RecordBatch.from_pydict({"lang": pa.nulls(len(some), pa.string()), "bucket": pa.array(some, pa.int32()), "n": pa.array(counts[some])})
 
     return texts.mapInArrow(run, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
 
