@@ -1,18 +1,20 @@
 """Collocations: phrases whose words stand together far more often than chance.
 
 Phrase counts are read from suffix trees of the corpus, cut off after `WORDS` words and
-built in parts. A first scan finds the words that occur often enough, a second one the
-word pairs. Both keep one counter per hash bucket, so what they find has a fixed size, and a
-rare phrase that shares a bucket with a frequent one merely costs time. Pairs are the
-prefixes of the trees. They are packed into groups of about `GROUP_SUFFIXES` suffixes; a
-pair with more is split by the word after it. The third scan sends each suffix, cut where it
-stops being frequent, to its prefix's group. A task sorts a group's suffixes and walks them
-as a tree, where every node's count is the sum of its leaves.
+built in parts. Three scans find the words, word pairs and word triples that occur often
+enough, each looking only where the scan before found something. They keep one counter per
+hash bucket, so what they find has a fixed size, and a rare phrase that shares a bucket
+with a frequent one merely costs time. Pairs are the prefixes of the trees. They are packed
+into groups of about `GROUP_SUFFIXES` suffixes; a pair with more is split by the word after
+it. The last scan sends each suffix, cut where it stops being frequent, to its prefix's
+group. A task sorts its suffixes and walks them as a tree, where every node's count is the
+sum of its leaves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +30,21 @@ BUCKET_BITS = 22
 GROUP_SUFFIXES = 2_000_000
 #: Texts of about so many bytes are counted together before anything is sent on.
 TEXT_BYTES = 2 << 20
-BATCH_ROWS = 1 << 16
+#: So many neighbouring counters travel together, in the fewest bytes that hold them.
+BLOCK = 1 << 12
 
 #: What ends a piece of text, within which phrases lie, and what separates words in it.
 STOPS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 GAPS = STOPS | np.isin(np.arange(256), [0x20, 0x09])
 
+#: In suffixes, a tab stands between words, and a vertical tab before the few characters below
+#: it. No word holds either, so all suffixes that begin with the same words sort side by side.
+LOW = {c: "\v" + chr(c) for c in range(0x09)}
+
 
 class Runs:
     """The words of a batch of texts: `follows` says whether the next word continues the
-    phrase, `word` and `pair` are the buckets of a word and of it with the next one."""
+    phrase, `buckets` has the buckets of each word, of it with the next one, and with two."""
 
     def __init__(self, batch: pa.RecordBatch):
         self.words = Words.of(batch.column("text"), GAPS)
@@ -51,36 +58,62 @@ class Runs:
         text = np.repeat(np.arange(batch.num_rows), self.words.counts)
         self.follows = np.zeros(n, bool)
         self.follows[:-1] = (stops[self.words.end[:-1]] == stops[self.words.start[1:]]) & (text[:-1] == text[1:])
-        shift = np.uint64(64 - BUCKET_BITS)
-        self.word = (self.keys >> shift).astype(np.int64)
-        self.next = np.append(self.keys[1:], np.uint64(0))[:n]
-        self.pair = (mix(self.keys * np.uint64(3) + self.next) >> shift).astype(np.int64)
-
-    def frequent_pairs(self, frequent: np.ndarray) -> np.ndarray:
-        often = frequent[self.word]
-        return self.follows & often & np.append(often[1:], False)[: len(often)]
-
-
-def _scan(texts: DataFrame, frequent: np.ndarray | None) -> DataFrame:
-    """bucket and n: how many words, or pairs of `frequent` words, fall into each bucket.
-    Scans of words also return lang and n, without a bucket."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, totals = np.zeros(1 << BUCKET_BITS, np.int64), {}
+        self.buckets, phrase = [], self.keys
+        for k in range(3):
+            self.buckets.append((phrase >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
+            phrase = mix(phrase * np.uint64(3) + np.append(self.keys[k + 1:], np.zeros(k + 1, np.uint64))[:n])
+
+    def frequent(self, filters: list[np.ndarray]) -> list[np.ndarray]:
+        """For each filter, where phrases of 1, 2 or 3 words begin that may be frequent; then,
+        where phrases of one word more begin whose parts all may be."""
+        found, may = [], np.ones(len(self.keys), bool)
+        for bucket, often in zip(self.buckets, filters):
+            found.append(may & often[bucket])
+            may = self.follows & found[-1] & np.append(found[-1][1:], False)[: len(may)]
+        return [*found, may]
+
+
+def _scan(texts: DataFrame, filters: list[np.ndarray], least: int) -> DataFrame:
+    """bucket and n: the buckets of phrases one word longer than there are `filters` that count
+    `least` or more. Scans of words also return lang and n, without a bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, totals = np.zeros(1 << BUCKET_BITS, np.int64), Counter()
         for batch in pieces(batches, "text", TEXT_BYTES):
             runs = Runs(batch)
-            counts += np.bincount(runs.word if frequent is None else runs.pair[runs.frequent_pairs(frequent)], minlength=len(counts))
-            if frequent is None:
-                for name, n in zip(runs.names, np.bincount(runs.lang, minlength=len(runs.names)).tolist()):
-                    totals[name] = totals.get(name, 0) + n
-        fields = {"lang": pa.string(), "bucket": pa.int32(), "n": pa.int64()}
-        yield pa.RecordBatch.from_pydict({"lang": [*totals], "bucket": [None] * len(totals), "n": [*totals.values()]}, pa.schema(fields))
-        used = np.flatnonzero(counts)
-        for at in range(0, len(used), BATCH_ROWS):
-            some = used[at:at + BATCH_ROWS]
-            yield pa.RecordBatch.from_pydict({"lang": pa.nulls(len(some), pa.string()), "bucket": pa.array(some, pa.int32()), "n": pa.array(counts[some])})
-
-    return texts.mapInArrow(run, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+            np.add.at(counts, runs.buckets[len(filters)][runs.frequent(filters)[-1]], 1)
+            if not filters:
+                totals.update(dict(zip(runs.names, np.bincount(runs.lang, minlength=len(runs.names)).tolist())))
+        table = counts.reshape(-1, BLOCK)
+        used = np.flatnonzero(table.any(1))
+        blocks = [row.astype(np.min_scalar_type(int(row.max()))).tobytes() for row in table[used]]
+        yield pa.RecordBatch.from_arrays([
+            pa.array([*totals, *[None] * len(used)], pa.string()), pa.array([*totals.values(), *[None] * len(used)], pa.int64()),
+            pa.array([*[None] * len(totals), *used.tolist()], pa.int32()), pa.array([*[None] * len(totals), *blocks], pa.binary()),
+        ], names=["lang", "n", "block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, totals = {}, Counter()
+        for batch in batches:
+            for lang, n, block, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if block is None:
+                    totals[lang] += n
+                else:
+                    sums.setdefault(block, np.zeros(BLOCK, np.int64))[:] += np.frombuffer(counts, f"u{len(counts) // BLOCK}")
+        yield pa.RecordBatch.from_pydict({"lang": pa.array([*totals], pa.string()), "bucket": pa.nulls(len(totals), pa.int32()), "n": pa.array([*totals.values()], pa.int64())})
+        for block, counts in sums.items():
+            often = np.flatnonzero(counts >= least)
+            yield pa.RecordBatch.from_pydict({"lang": pa.nulls(len(often), pa.string()), "bucket": pa.array(block * BLOCK + often, pa.int32()), "n": pa.array(counts[often])})
+
+    counted = texts.mapInArrow(count, "lang string, n long, block int, counts binary")
+    return counted.repartition("block").mapInArrow(add, "lang string, bucket int, n long")
+
+
+def _filter(buckets: pa.Table) -> np.ndarray:
+    """Whether each bucket is among those given."""
+    often = np.zeros(1 << BUCKET_BITS, bool)
+    often[buckets.column("bucket").to_numpy()] = True
+    return often
 
 
 def packed(buckets: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,74 +130,90 @@ def packed(buckets: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarr
     return first, parts
 
 
-def _suffixes(texts: DataFrame, frequent: np.ndarray, first: np.ndarray, parts: np.ndarray) -> DataFrame:
-    """group, lang, suffix and n: the suffixes of frequent words, each up to its first pair
-    that isn't frequent, with how often they occur in a batch of texts."""
+def _suffixes(texts: DataFrame, filters: list[np.ndarray], first: np.ndarray, parts: np.ndarray) -> DataFrame:
+    """group, lang, suffix and n: the suffixes of frequent words, each up to its first pair or
+    triple that isn't frequent, with how often they occur in a batch of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", TEXT_BYTES):
             runs = Runs(batch)
-            at = np.flatnonzero(frequent[runs.word])
+            words, pairs, triples, _ = runs.frequent(filters)
+            at = np.flatnonzero(words)
             if not len(at):
                 continue
-            good = np.concatenate([runs.frequent_pairs(frequent) & (parts[runs.pair] > 0), np.zeros(WORDS, bool)])
-            more, going = np.zeros(len(at), np.int64), np.ones(len(at), bool)
+            triples = np.append(triples, np.zeros(WORDS, bool))
+            more, going = np.zeros(len(at), np.int64), pairs[at]
             keys, suffix = np.append(runs.keys, np.zeros(WORDS, np.uint64)), runs.keys[at]
             third = np.zeros(len(at), np.uint64)
-            for k in range(WORDS - 1):
-                going &= good[at + k]
+            for k in range(1, WORDS):
+                if k > 1:
+                    going = going & triples[at + k - 2]
                 more += going
-                suffix = np.where(going, mix(suffix * np.uint64(3) + keys[at + k + 1]), suffix)
-                if k == 1:
+                suffix = np.where(going, mix(suffix * np.uint64(3) + keys[at + k]), suffix)
+                if k == 2:
                     third = np.where(going, keys[at + 2], third)
             _, one, n = np.unique(suffix, return_index=True, return_counts=True)
             at, more, third = at[one], more[one], third[one]
-            pair = runs.pair[at]
-            group = np.where(more > 0, first[pair] + (third % np.maximum(parts[pair], 1).astype(np.uint64)).astype(np.int64), runs.word[at] % (int(first.max()) + 1))
+            word, pair = runs.buckets[0][at], runs.buckets[1][at]
+            group = np.where(more > 0, first[pair] + (third % np.maximum(parts[pair], 1).astype(np.uint64)).astype(np.int64), word % (int(first.max()) + 1))
             text, start, end = runs.words.joined()
+            text = text.replace(b" ", b"\t")
+            found = [text[a:b].decode("utf-8", "replace") for a, b in zip(start[at].tolist(), end[at + more].tolist())]
+            if runs.words.data.min() < 0x09:
+                found = [suffix.translate(LOW) for suffix in found]
             yield pa.RecordBatch.from_pydict({
                 "group": pa.array(group, pa.int32()), "lang": pa.array(runs.names, pa.string()).take(pa.array(runs.lang[at])),
-                "suffix": pa.array([text[a:b].decode("utf-8", "replace") for a, b in zip(start[at].tolist(), end[at + more].tolist())], pa.string()),
+                "suffix": pa.array(found, pa.string()),
                 "n": pa.array(n, pa.int64()),
             })
 
     return texts.mapInArrow(run, "group int, lang string, suffix string, n long")
 
 
-def _tree_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """lang, phrase and n of every node of the trees whose leaves are the sorted suffixes."""
-    lang, path, counts = None, [], []
-    out: tuple[list, list, list] = ([], [], [])
-
-    def close(depth: int) -> None:
-        while len(path) > depth:
-            n = counts.pop()
-            for column, value in zip(out, (lang, " ".join(path), n)):
-                column.append(value)
-            path.pop()
-            if counts:
-                counts[-1] += n
-
-    def closed() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays([pa.array(out[0], pa.string()), pa.array(out[1], pa.string()), pa.array(out[2], pa.int64())], names=["lang", "phrase", "n"])
-        for column in out:
-            column.clear()
-        return batch
-
-    for batch in batches:
-        for name, suffix, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "suffix", "n"))):
-            words, same = suffix.split(" "), 0
-            if name == lang:
-                while same < min(len(words), len(path)) and words[same] == path[same]:
-                    same += 1
-            close(same)
-            lang = name
-            path += words[same:]
-            counts += [0] * (len(path) - len(counts))
-            counts[-1 if len(words) == len(path) else len(words) - 1] += n
+def _tree_counts(least: int, whole: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """lang, phrase and n of the nodes of the trees whose leaves are the sorted suffixes.
+
+    Other tasks may hold more of a single word, and of a pair in a group from `whole` on.
+    All other nodes are complete here, so those that count less than `least` are left out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lang, group, path, counts = None, 0, [], []
+        out: tuple[list, list, list] = ([], [], [])
+
+        def close(depth: int) -> None:
+            while len(path) > depth:
+                n = counts.pop()
+                if n >= least or len(path) == 1 or len(path) == 2 and group >= whole:
+                    for column, value in zip(out, (lang, " ".join(path).replace("\v", ""), n)):
+                        column.append(value)
+                path.pop()
+                if counts:
+                    counts[-1] += n
+
+        def closed() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([pa.array(out[0], pa.string()), pa.array(out[1], pa.string()), pa.array(out[2], pa.int64())], names=["lang", "phrase", "n"])
+            for column in out:
+                column.clear()
+            return batch
+
+        for batch in batches:
+            for of, name, suffix, n in zip(*(batch.column(c).to_pylist() for c in ("group", "lang", "suffix", "n"))):
+                words, same = suffix.split("\t"), 0
+                if name == lang:
+                    while same < min(len(words), len(path)) and words[same] == path[same]:
+                        same += 1
+                close(same)
+                lang = name
+                if len(words) > 1:
+                    group = of
+                path += words[same:]
+                counts += [0] * (len(path) - len(counts))
+                counts[len(words) - 1] += n
+            yield closed()
+        close(0)
         yield closed()
-    close(0)
-    yield closed()
+
+    return run
 
 
 def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "lang", group_suffixes: int = GROUP_SUFFIXES) -> tuple[DataFrame, DataFrame]:
@@ -172,15 +221,17 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     languages. Both are written to the checkpoint folder."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
-    words = _scan(texts, None).where(F.col("bucket").isNull() | (F.col("n") >= least)).checkpoint()
-    totals = words.where("lang IS NOT NULL").select("lang", F.col("n").alias("words"))
-    frequent = np.zeros(1 << BUCKET_BITS, bool)
-    frequent[words.where("bucket IS NOT NULL").select("bucket").toArrow().column(0).to_numpy()] = True
-    pairs = _scan(texts, frequent).where(F.col("n") >= least).select("bucket", "n").orderBy("bucket").toArrow()
-    first, parts = packed(pairs.column(0).to_numpy(), pairs.column(1).to_numpy(), group_suffixes)
-    suffixes = _suffixes(texts, frequent, first, parts)
-    sorted_ = suffixes.repartition("group").sortWithinPartitions("group", "lang", "suffix").select("lang", "suffix", "n")
-    nodes = sorted_.mapInArrow(_tree_counts, "lang string, phrase string, n long")
+    words = _scan(texts, [], least).checkpoint()
+    totals = words.where("bucket IS NULL").select("lang", F.col("n").alias("words"))
+    filters = [_filter(words.where("bucket IS NOT NULL").select("bucket").toArrow())]
+    pairs = _scan(texts, filters, least).where("bucket IS NOT NULL").select("bucket", "n").orderBy("bucket").toArrow()
+    filters.append(_filter(pairs))
+    filters.append(_filter(_scan(texts, filters, least).where("bucket IS NOT NULL").select("bucket").toArrow()))
+    buckets, counts = pairs.column("bucket").to_numpy(), pairs.column("n").to_numpy()
+    first, parts = packed(buckets, counts, group_suffixes)
+    whole = int(first[buckets[counts <= group_suffixes]].max(initial=-1)) + 1
+    sorted_ = _suffixes(texts, filters, first, parts).repartition("group").sortWithinPartitions("lang", "suffix")
+    nodes = sorted_.mapInArrow(_tree_counts(least, whole), "lang string, phrase string, n long")
     return nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).checkpoint(), totals
 
 

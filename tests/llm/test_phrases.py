@@ -34,7 +34,7 @@ def by_hand(docs, least, top):
 def test_phrases_equal_a_count_of_all(spark, group_suffixes):
     # made-up texts; small groups split the frequent prefixes
     draw = random.Random(1)
-    words = ["a", "B", "c", "dé", "e\x01", "漢字", "the", "of", "x.y", "z!"]
+    words = ["a", "B", "c", "dé", "e", "e\x01", "漢字", "the", "of", "x.y", "z!"]
     docs = [(draw.choice(["en", "fr", None]), " ".join(draw.choices(words, k=draw.randint(0, 60)))) for _ in range(300)]
     docs += [("en", None), ("en", ""), ("en", "word\t" * 5000)] + [("en", "a b c dé e the of a b c")] * 50
     found = collocations(spark.createDataFrame(docs, "lang string, text string"), 5, 40, group_suffixes=group_suffixes).collect()
