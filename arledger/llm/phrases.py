@@ -1,9 +1,8 @@
 """Collocations: phrases whose words stand together far more often than chance.
 
 Phrase counts are read from suffix trees of the corpus, cut off after `WORDS` words and
-built in parts. Three scans find the words, word pairs and word triples that occur often
-enough, each looking only where the scan before found something. They keep one counter per
-hash bucket, so what they find has a fixed size, and a rare phrase that shares a bucket
+built in parts. One scan for each length finds the phrases that occur often enough, looking
+only where both shorter phrases inside them do. The scans keep one counter per hash bucket, so what they find has a fixed size, and a rare phrase that shares a bucket
 with a frequent one merely costs time. Pairs are the prefixes of the trees. They are packed
 into groups of about `GROUP_SUFFIXES` suffixes; a pair with more is split by the word after
 it. The last scan sends each suffix, cut where it stops being frequent, to its prefix's
@@ -29,7 +28,9 @@ WORDS = 5
 BUCKET_BITS = 22
 GROUP_SUFFIXES = 2_000_000
 #: Texts of about so many bytes are counted together before anything is sent on.
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
+#: So many suffixes are held back to be counted together.
+HELD_ROWS = 1 << 19
 #: So many neighbouring counters travel together, in the fewest bytes that hold them.
 BLOCK = 1 << 12
 
@@ -44,7 +45,7 @@ LOW = {c: "\v" + chr(c) for c in range(0x09)}
 
 class Runs:
     """The words of a batch of texts: `follows` says whether the next word continues the
-    phrase, `buckets` has the buckets of each word, of it with the next one, and with two."""
+    phrase, `phrases` has the keys of the phrases of 1, 2 and more words that begin at each."""
 
     def __init__(self, batch: pa.RecordBatch):
         self.words = Words.of(batch.column("text"), GAPS)
@@ -58,17 +59,19 @@ class Runs:
         text = np.repeat(np.arange(batch.num_rows), self.words.counts)
         self.follows = np.zeros(n, bool)
         self.follows[:-1] = (stops[self.words.end[:-1]] == stops[self.words.start[1:]]) & (text[:-1] == text[1:])
-        self.buckets, phrase = [], self.keys
-        for k in range(3):
-            self.buckets.append((phrase >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
-            phrase = mix(phrase * np.uint64(3) + np.append(self.keys[k + 1:], np.zeros(k + 1, np.uint64))[:n])
+        self.phrases = [self.keys]
+        for k in range(1, WORDS):
+            self.phrases.append(mix(self.phrases[-1] * np.uint64(3) + np.append(self.keys[k:], np.zeros(k, np.uint64))[:n]))
+
+    def bucket(self, words: int) -> np.ndarray:
+        return (self.phrases[words - 1] >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
     def frequent(self, filters: list[np.ndarray]) -> list[np.ndarray]:
-        """For each filter, where phrases of 1, 2 or 3 words begin that may be frequent; then,
+        """For each filter, where phrases of 1, 2 and more words begin that may be frequent; then,
         where phrases of one word more begin whose parts all may be."""
         found, may = [], np.ones(len(self.keys), bool)
-        for bucket, often in zip(self.buckets, filters):
-            found.append(may & often[bucket])
+        for words, often in enumerate(filters, 1):
+            found.append(may & often[self.bucket(words)])
             may = self.follows & found[-1] & np.append(found[-1][1:], False)[: len(may)]
         return [*found, may]
 
@@ -81,7 +84,7 @@ def _scan(texts: DataFrame, filters: list[np.ndarray], least: int) -> DataFrame:
         counts, totals = np.zeros(1 << BUCKET_BITS, np.int64), Counter()
         for batch in pieces(batches, "text", TEXT_BYTES):
             runs = Runs(batch)
-            np.add.at(counts, runs.buckets[len(filters)][runs.frequent(filters)[-1]], 1)
+            counts += np.bincount(runs.bucket(len(filters) + 1)[runs.frequent(filters)[-1]], minlength=len(counts))
             if not filters:
                 totals.update(dict(zip(runs.names, np.bincount(runs.lang, minlength=len(runs.names)).tolist())))
         table = counts.reshape(-1, BLOCK)
@@ -130,42 +133,54 @@ def packed(buckets: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarr
     return first, parts
 
 
+def _together(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Each suffix once, with its summed count."""
+    table = pa.Table.from_batches(held).combine_chunks()
+    _, one, place = np.unique(table.column("key").to_numpy(), return_index=True, return_inverse=True)
+    n = np.bincount(place, table.column("n").to_numpy(), len(one)).astype(np.int64)
+    return table.take(pa.array(one)).set_column(table.column_names.index("n"), "n", pa.array(n)).combine_chunks().to_batches()[0]
+
+
 def _suffixes(texts: DataFrame, filters: list[np.ndarray], first: np.ndarray, parts: np.ndarray) -> DataFrame:
-    """group, lang, suffix and n: the suffixes of frequent words, each up to its first pair or
-    triple that isn't frequent, with how often they occur in a batch of texts."""
+    """group, lang, suffix and n: the suffixes that begin with frequent words, each as long as
+    it may be frequent, with how often they occur in a part of the texts."""
+
+    def found(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        runs = Runs(batch)
+        frequent = runs.frequent(filters)[:WORDS]
+        at = np.flatnonzero(frequent[0])
+        if not len(at):
+            return None
+        more = np.sum([often[at] for often in frequent[1:]], axis=0)
+        key, one, n = np.unique(np.stack([p[at] for p in runs.phrases])[more, np.arange(len(at))], return_index=True, return_counts=True)
+        at, more = at[one], more[one]
+        third = np.where(more > 1, np.append(runs.keys, np.zeros(2, np.uint64))[at + 2], np.uint64(0))
+        word, pair = runs.bucket(1)[at], runs.bucket(2)[at]
+        group = np.where(more > 0, first[pair] + (third % np.maximum(parts[pair], 1).astype(np.uint64)).astype(np.int64), word % (int(first.max()) + 1))
+        text, start, end = runs.words.joined()
+        text = text.replace(b" ", b"\t")
+        suffixes = [text[a:b].decode("utf-8", "replace") for a, b in zip(start[at].tolist(), end[at + more].tolist())]
+        if runs.words.data.min() < 0x09:
+            suffixes = [suffix.translate(LOW) for suffix in suffixes]
+        return pa.RecordBatch.from_pydict({
+            "group": pa.array(group, pa.int32()), "lang": pa.array(runs.names, pa.string()).take(pa.array(runs.lang[at])),
+            "suffix": pa.array(suffixes, pa.string()), "n": pa.array(n, pa.int64()), "key": pa.array(key),
+        })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for batch in pieces(batches, "text", TEXT_BYTES):
-            runs = Runs(batch)
-            words, pairs, triples, _ = runs.frequent(filters)
-            at = np.flatnonzero(words)
-            if not len(at):
-                continue
-            triples = np.append(triples, np.zeros(WORDS, bool))
-            more, going = np.zeros(len(at), np.int64), pairs[at]
-            keys, suffix = np.append(runs.keys, np.zeros(WORDS, np.uint64)), runs.keys[at]
-            third = np.zeros(len(at), np.uint64)
-            for k in range(1, WORDS):
-                if k > 1:
-                    going = going & triples[at + k - 2]
-                more += going
-                suffix = np.where(going, mix(suffix * np.uint64(3) + keys[at + k]), suffix)
-                if k == 2:
-                    third = np.where(going, keys[at + 2], third)
-            _, one, n = np.unique(suffix, return_index=True, return_counts=True)
-            at, more, third = at[one], more[one], third[one]
-            word, pair = runs.buckets[0][at], runs.buckets[1][at]
-            group = np.where(more > 0, first[pair] + (third % np.maximum(parts[pair], 1).astype(np.uint64)).astype(np.int64), word % (int(first.max()) + 1))
-            text, start, end = runs.words.joined()
-            text = text.replace(b" ", b"\t")
-            found = [text[a:b].decode("utf-8", "replace") for a, b in zip(start[at].tolist(), end[at + more].tolist())]
-            if runs.words.data.min() < 0x09:
-                found = [suffix.translate(LOW) for suffix in found]
-            yield pa.RecordBatch.from_pydict({
-                "group": pa.array(group, pa.int32()), "lang": pa.array(runs.names, pa.string()).take(pa.array(runs.lang[at])),
-                "suffix": pa.array(found, pa.string()),
-                "n": pa.array(n, pa.int64()),
-            })
+            if (more := found(batch)) is not None:
+                held.append(more)
+                rows += more.num_rows
+            if rows > HELD_ROWS:
+                held = [_together(held)]
+                rows = held[0].num_rows
+                if rows > HELD_ROWS // 2:
+                    yield held.pop().drop_columns(["key"])
+                    rows = 0
+        if held:
+            yield _together(held).drop_columns(["key"])
 
     return texts.mapInArrow(run, "group int, lang string, suffix string, n long")
 
@@ -224,9 +239,11 @@ def phrase_counts(docs: DataFrame, least: int, text: str = "text", lang: str = "
     words = _scan(texts, [], least).checkpoint()
     totals = words.where("bucket IS NULL").select("lang", F.col("n").alias("words"))
     filters = [_filter(words.where("bucket IS NOT NULL").select("bucket").toArrow())]
-    pairs = _scan(texts, filters, least).where("bucket IS NOT NULL").select("bucket", "n").orderBy("bucket").toArrow()
-    filters.append(_filter(pairs))
-    filters.append(_filter(_scan(texts, filters, least).where("bucket IS NOT NULL").select("bucket").toArrow()))
+    for length in range(2, WORDS + 1):
+        often = _scan(texts, filters, least).where("bucket IS NOT NULL").select("bucket", "n").toArrow()
+        filters.append(_filter(often))
+        if length == 2:
+            pairs = often.sort_by("bucket")
     buckets, counts = pairs.column("bucket").to_numpy(), pairs.column("n").to_numpy()
     first, parts = packed(buckets, counts, group_suffixes)
     whole = int(first[buckets[counts <= group_suffixes]].max(initial=-1)) + 1
