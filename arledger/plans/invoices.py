@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arledger.operators import invoices as ops
-from arledger.operators import receivables
+from arledger.operators import credit_risk, receivables
 from arledger.schemas import LOADED_RAW_DATA, LOADED_RAW_DATA_COLUMNS
 from arledger.session import fresh_dir
 from arledger.sources import keyed_table
@@ -83,6 +83,23 @@ def receivables_dashboard(spark: SparkSession, root: str) -> DataFrame:
         _invoices(spark, root), read_table(spark, root, "customer_master", ["customer_id", "region", "sub_region", "country"]))
 
 
+def customer_statements(spark: SparkSession, root: str) -> DataFrame:
+    return credit_risk.customer_statements(_invoices(spark, root))
+
+
+def cash_forecast(spark: SparkSession, root: str) -> DataFrame:
+    payments = read_table(spark, root, "payment_master", ["customerid", "inv_age", "term_days"])
+    return credit_risk.cash_forecast(_invoices(spark, root), payments)
+
+
+def bad_debt_provision(spark: SparkSession, root: str) -> DataFrame:
+    return credit_risk.bad_debt_provision(_invoices(spark, root))
+
+
+def rating_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return credit_risk.rating_backtest(_invoices(spark, root))
+
+
 def payment_master_from_invoices(spark: SparkSession, root: str) -> DataFrame:
     return ops.payment_rows_from_invoices(_invoices(spark, root))
 
