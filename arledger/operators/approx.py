@@ -8,7 +8,7 @@ never concentrates a join on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.functions import delayed_time, is_late, late_flag
@@ -64,11 +64,20 @@ def approx_top_late_customers(payments: DataFrame,
 
 def sampled_late_share(payments: DataFrame, customers: DataFrame, fraction: float = 0.01,
                        seed: int = 20240101) -> DataFrame:
-    """Late share per region estimated from a Bernoulli sample of the joined payment rows."""
-    cust = customers.select("customer_id", "region")
-    joined = payments.select("customerid", late_flag().alias("late")).join(
-        cust, F.col("customerid") == cust.customer_id, "inner")
-    sample = joined.where(F.rand(seed) < F.lit(fraction))
-    return (sample.groupBy("region")
+    """Late share per region, estimated from a random sample of the payments of known customers.
+
+    A payment counts once for each row its customer has.  The sample is drawn before the join:
+    every payment draws anew for the first, second and further row a customer may have,
+    and only what was drawn meets the customer's row of that number.
+    """
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("region"))
+    numbered = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "region", place.alias("place"))
+    most = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").count().agg(F.max("count")).first()[0] or 1
+    range_ = 1 << 30
+    rows = payments.where(F.col("customerid").isNotNull()).select("customerid", late_flag().alias("late"), F.monotonically_increasing_id().alias("row"))
+    drawn = F.filter(F.sequence(F.lit(1), F.lit(most)),
+                     lambda i: F.pmod(F.xxhash64(F.lit(seed), "row", i), F.lit(range_)) < F.lit(int(fraction * range_)))
+    sample = rows.select(F.col("customerid").alias("customer_id"), "late", F.explode(drawn).alias("place"))
+    return (sample.join(numbered, ["customer_id", "place"]).groupBy("region")
             .agg(F.count(F.lit(1)).alias("sampled_rows"),
                  F.avg(F.col("late").cast("double")).alias("late_share_est")))

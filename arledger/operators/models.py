@@ -1,8 +1,8 @@
 """Predictive models trained and applied with Spark ML.
 
 Both models are built from per-customer payment behaviour (counts, late
-share, mean signed delay), which is a partial aggregate over the payments,
-joined to customer attributes.  Training and scoring are distributed Spark ML
+share, mean signed delay), which is a partial aggregate over payments or paid
+invoices, joined to customer attributes.  Training and scoring are distributed Spark ML
 stages; nothing is collected to the driver except the fitted coefficients.
 """
 
@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arledger.functions import delayed_time, late_flag, on_time_score
@@ -82,27 +82,44 @@ def agency_rating_model(payments: DataFrame, customers: DataFrame, agency: DataF
     return predictions, held_out
 
 
-def late_payment_model(invoices: DataFrame, payments: DataFrame, customers: DataFrame,
+def behaviour_before(invoices: DataFrame) -> DataFrame:
+    """Per customer and invoice date: the same measures over its invoices paid before that date.
+
+    ``invoices`` has one row per invoice with its (revised) due date as ``due``.  Invoices paid
+    before they were issued are left out, so none counts towards its own date.
+    """
+    paid = invoices.where("state = 'Paid' AND date_fully_paid >= invoice_date").select(
+        "customer_id", F.col("date_fully_paid").alias("day"), F.lit(1).alias("n"), F.datediff("date_fully_paid", "due").alias("delay"))
+    asked = invoices.select("customer_id", F.col("invoice_date").alias("day"), F.lit(0).alias("n"), F.lit(0).alias("delay"))
+    daily = paid.union(asked).where(F.col("customer_id").isNotNull()).groupBy("customer_id", "day").agg(
+        F.sum("n").alias("n"), F.sum((F.col("delay") > 0).cast("int")).alias("late"), F.sum("delay").alias("delay"))
+    before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    n, late, delay = (F.sum(c).over(before).alias(c) for c in ("n", "late", "delay"))
+    return daily.select("customer_id", F.col("day").alias("invoice_date"), n, late, delay).where("n > 0").select(
+        "customer_id", "invoice_date", F.log1p("n").alias("log_payments"), (F.col("late") / F.col("n")).alias("late_share"),
+        on_time_score("n", "late").alias("score"), (F.col("delay") / F.col("n")).alias("avg_delay"))
+
+
+def late_payment_model(invoices: DataFrame, customers: DataFrame,
                        holdout: float = 0.2) -> tuple[DataFrame, DataFrame]:
     """Predict whether an open invoice will be paid after its due date.
 
     Trains a logistic regression on paid invoices (label: paid after the
     revised or original due date) from invoice terms, amount, document type
-    and the customer's payment behaviour and region; scores every open
-    invoice.  Returns (open-invoice scores, held-out rows with label and
+    and the customer's region and payment behaviour up to the invoice's date;
+    scores every open invoice.  Returns (open-invoice scores, held-out rows with label and
     probability).
     """
     snap = latest_snapshot(invoices, ["record_number", "customer_id", "state", "document_name",
                                       "invoice_date", "due_date", "revised_due_date",
                                       "date_fully_paid", "total_amount_base", "total_due_base"])
     due = F.coalesce("revised_due_date", "due_date")
-    rows = (snap.withColumn("term_days", F.datediff(due, "invoice_date").cast("double"))
+    rows = (snap.withColumn("due", due).withColumn("term_days", F.datediff(due, "invoice_date").cast("double"))
             .withColumn("log_amount", F.log1p(F.abs(F.col("total_amount_base").cast("double"))))
             .withColumn("label", F.when(F.col("date_fully_paid").isNotNull(),
                                         (F.datediff("date_fully_paid", due) > 0).cast("double"))))
-    behaviour = payment_behaviour(payments)
     attrs = _customer_attributes(customers).select("customer_id", "region")
-    rows = (rows.join(behaviour, rows.customer_id == behaviour.customerid, "left")
+    rows = (rows.join(behaviour_before(rows), ["customer_id", "invoice_date"], "left")
             .join(attrs, "customer_id", "left")
             .fillna({"log_payments": 0.0, "late_share": 0.0, "score": 5.0, "avg_delay": 0.0,
                      "region": "unknown", "term_days": 0.0, "log_amount": 0.0}))

@@ -52,4 +52,4 @@ def late_payment_model(spark: SparkSession, root: str) -> DataFrame:
     from arledger.operators.models import late_payment_model as fit
     invoices = read_table(spark, root, "loaded_raw_data")
     customers = read_table(spark, root, "customer_master")
-    return fit(invoices, _payments(spark, root), customers)[0]
+    return fit(invoices, customers)[0]

@@ -1,4 +1,6 @@
+import datetime as dt
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -48,6 +50,26 @@ def test_late_payment_model_scores_every_open_invoice(spark, sf01):
     assert all(0.0 <= r.p_late <= 1.0 for r in rows)
 
 
+def invoices_of(spark, rows):
+    """Made-up paid invoices from (number, customer, issued, days until paid), due after 30 days."""
+    start = dt.date(2022, 1, 1)
+    table = [(n, c, "Paid", "Sales Invoice", start + dt.timedelta(2000), start + dt.timedelta(day), start + dt.timedelta(day + 30), None,
+              start + dt.timedelta(day + age), Decimal(100), Decimal(0)) for n, c, day, age in rows]
+    return spark.createDataFrame(table, "record_number long, customer_id long, state string, document_name string, as_of_date date, invoice_date date, due_date date, "
+                                 "revised_due_date date, date_fully_paid date, total_amount_base decimal(18,2), total_due_base decimal(18,2)")
+
+
+def test_late_payment_model_learns_from_earlier_payments_alone(spark):
+    customers = spark.createDataFrame([(c, f"Co {c}", "EMEA", "West") for c in range(100)], "customer_id long, customer_name string, region string, sub_region string")
+    # every second customer always pays late; each invoice is issued after the one before was paid
+    known = invoices_of(spark, [(c * 8 + i, c, i * 60, 45 if c % 2 else 20) for c in range(100) for i in range(8)])
+    held_out = models.late_payment_model(known, customers)[1].where("record_number % 8 > 0").collect()
+    assert len(held_out) > 50 and all((r.p_late > 0.5) == (r.label == 1) for r in held_out)
+    # with one invoice each, nothing is known beforehand
+    single = invoices_of(spark, [(c, c, 0, 45 if c % 2 else 20) for c in range(100)])
+    assert len({round(r.p_late, 6) for r in models.late_payment_model(single, customers)[1].collect()}) == 1
+
+
 def test_agency_model_scores_only_unrated_payers(spark, sf01):
     got = jobs.agency_rating_model(spark, sf01)
     rated = {r[0] for r in duck_rows(sf01, "select customer_name from agency_rating")}
