@@ -29,11 +29,10 @@ def _rest(url: Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
 
 
-def expressions(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """Every dot-separated suffix of the host joined with every prefix of the path that has
-    one of the given lengths."""
-    labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def expressions(host: Column, path: Column, labels: list[int], path_lengths: list[int]) -> Column:
+    """Every suffix of the host that has one of the given numbers of dot-separated labels, joined
+    with every prefix of the path that has one of the given lengths."""
+    hosts = F.array_compact(F.array(*[F.when(F.size(F.split(host, r"\.")) >= n, F.substring_index(host, ".", -n)) for n in labels]))
     fitting = F.filter(F.array(*[F.lit(n) for n in path_lengths]), lambda n: n <= F.length(path))
     return F.flatten(F.transform(hosts, lambda h: F.transform(fitting, lambda n: F.concat(h, F.substring(path, 1, n)))))
 
@@ -49,15 +48,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     """
     listed = rules.groupBy("host", "path").agg(F.max("action").alias("verdict"))
     lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect() if r[0] is not None)  # at most as many as the longest path has characters
+    labels = sorted(r[0] for r in rules.where("host IS NOT NULL").select(F.size(F.split("host", r"\."))).distinct().collect())  # likewise
     rule = F.concat("host", "path")
     listed = listed.select(rule.alias("rule"), F.length("host").alias("host_length"), "verdict", F.sha2(rule, 256).alias("rule_digest"))
     listed = listed.dropna().withColumn("start", F.substring("rule_digest", 1, PREFIX_DIGITS))
     url_ = F.col(f"`{url}`")
     rows = pages.select(F.col(f"`{key}`").alias("key"), host_of(F.coalesce(url_, F.lit(""))).alias("host"), path_of(F.coalesce(url_, F.lit(""))).alias("path"))
-    if not lengths:
+    if not lengths or not labels:
         return rows.select(F.col("key").alias(key), "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict"))
     asked = rows.select("host", "path").distinct()
-    asked = asked.select("host", "path", F.explode(expressions(F.col("host"), F.col("path"), lengths)).alias("expression"))
+    asked = asked.select("host", "path", F.explode(expressions(F.col("host"), F.col("path"), labels, lengths)).alias("expression"))
     asked = asked.select("host", "path", F.sha2("expression", 256).alias("digest")).withColumn("start", F.substring("digest", 1, PREFIX_DIGITS))
     hits = asked.join(listed, "start").where(F.col("digest") == F.col("rule_digest"))
     best = hits.groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "host_length", "rule", "verdict")).alias("best"))

@@ -358,3 +358,11 @@ def test_empty_tables(spark):
         toxicity.toxicity(none, toxicity.learn_toxicity(none, labelled)), url_rules.judge_urls(table(spark, [], "page_id long, url string"), spark.createDataFrame(URL_RULES, "action string, host string, path string")),
     ]
     assert [f.count() for f in made] == [0] * len(made)
+
+
+def test_hosts_with_very_many_dots_are_judged(spark):
+    # made-up hosts
+    rules = spark.createDataFrame([("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/")], "action string, host string, path string")
+    pages = spark.createDataFrame([(1, "http://" + "a." * 50_000 + "example.com/en/x"), (2, "http://net/"), (3, "http://" + "." * 50_000 + "/en/")], "page_id long, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).collect()}
+    assert found == {1: ("example.com/en/", "block"), 2: ("net/", "block"), 3: (None, "allow")}
