@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arledger.llm.components import components
+from arledger.llm.lookup import looked_up
 from arledger.llm.text import keyed
 from arledger.llm.words import Words, pieces, ranges
 from arledger.session import checkpoint_root
@@ -230,7 +231,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     found = components(links(codes.select("fingerprint"), distance, cell_rows))
     sets = codes.join(found, codes.fingerprint == found.node, "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("set")).checkpoint()
     least = sets.groupBy("set").agg(F.min("least").alias("component"))
-    named = sets.join(least, "set").select("fingerprint", "component")
-    return rows.join(named, "fingerprint").select(
+    named = looked_up(sets, least, "set").select("fingerprint", "component").checkpoint()
+    return looked_up(rows, named, "fingerprint").select(
         F.col("key").alias(key), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component"
     )
