@@ -1,7 +1,9 @@
 """Toxicity scores of whole texts from a small recurrent network.
 
-Every word enters with what its letters and the word itself say: log-odds of toxic against
-other labelled texts, counted for whole words and for groups of four bytes. A gated
+Every word enters with vectors for the word itself and for its letters, in groups of four
+bytes. The network learns both along with its weights. Next to them stand the log-odds of toxic
+against other labelled texts, counted for the same words and groups, which also speak for
+words too rare to learn a vector for. A gated
 recurrent network reads windows of words in both directions, attention pools its states,
 and a text's score comes from its most suspicious window. Windows overlap by half and cover
 the whole text.
@@ -25,6 +27,13 @@ TRAINING_ROWS = 4_000
 WINDOW, STRIDE, HIDDEN = 32, 16, 8
 WORD_BITS, GROUP_BITS = 18, 16
 STEPS, BATCH, RATE = 500, 256, 0.01
+#: Numbers in the vector of a word and of a letter group, and how fast they are learned. Faster
+#: learning fits them to the texts at hand: fewer toxic texts are found among held-out ones.
+WORD_SIZE, GROUP_SIZE, VECTOR_RATE = 4, 2, 0.0003
+#: Words and groups in fewer labelled texts keep the vector 0, as do those never seen.
+SEEN = 3
+EVIDENCE = 4
+WIDTH = EVIDENCE + WORD_SIZE + GROUP_SIZE
 #: Windows that are scored at once.
 SCORED = 1024
 #: Texts' worth of evidence that a word says nothing, before it is counted.
@@ -38,11 +47,66 @@ def buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (words.keys >> np.uint64(64 - WORD_BITS)).astype(np.int64), (group * np.uint32(0x9E3779B1) >> np.uint32(32 - GROUP_BITS)).astype(np.int64)
 
 
-def inputs(words: Words, odds: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """What the network reads for each word: its own log-odds, the largest and the mean
+@dataclass
+class Spelling:
+    """word: the bucket of each word; group: the buckets of all words' letter groups end to
+    end; size: the number of each word's groups."""
+
+    word: np.ndarray
+    group: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> Spelling:
+        word, group = buckets(words)
+        size = words.end - words.start
+        return cls(word, group[ranges(words.start, size)], size)
+
+    def take(self, some: np.ndarray) -> Spelling:
+        first = np.cumsum(self.size) - self.size
+        return Spelling(self.word[some], self.group[ranges(first[some], self.size[some])], self.size[some])
+
+    @classmethod
+    def joined(cls, parts: list[Spelling]) -> Spelling:
+        return cls(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("word", "group", "size")))
+
+
+class Vectors:
+    """What is learned about each bucket of words and of letter groups."""
+
+    def __init__(self):
+        self.words = np.zeros((1 << WORD_BITS, WORD_SIZE), np.float32)
+        self.groups = np.zeros((1 << GROUP_BITS, GROUP_SIZE), np.float32)
+
+    def of(self, words: Spelling) -> np.ndarray:
+        """Each word's vector and the mean vector of its letter groups."""
+        if not len(words.word):
+            return np.zeros((0, WORD_SIZE + GROUP_SIZE), np.float32)
+        letters = np.add.reduceat(self.groups[words.group], np.cumsum(words.size) - words.size, axis=0)
+        return np.hstack([self.words[words.word], letters / words.size[:, None].astype(np.float32)])
+
+
+class VectorSteps:
+    """Gradient steps on vectors, smaller the more a bucket has moved. `seen` says which
+    buckets of words and of groups may move."""
+
+    def __init__(self, vectors: Vectors, seen: tuple[np.ndarray, np.ndarray]):
+        self.tables = [(table, np.zeros_like(table), may) for table, may in zip((vectors.words, vectors.groups), seen)]
+
+    def step(self, words: Spelling, gradient: np.ndarray) -> None:
+        of_letters = np.repeat(gradient[:, WORD_SIZE:] / words.size[:, None], words.size, axis=0)
+        for (table, moved, may), bucket, own in zip(self.tables, (words.word, words.group), (gradient[:, :WORD_SIZE], of_letters)):
+            distinct, at = np.unique(bucket, return_inverse=True)
+            total = np.stack([np.bincount(at, column, len(distinct)) for column in own.T], 1) * may[distinct, None]
+            moved[distinct] += total**2
+            table[distinct] -= VECTOR_RATE * total / np.sqrt(moved[distinct] + 1e-12)
+
+
+def evidence(words: Words, odds: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """What counts say of each word: its own log-odds, the largest and the mean
     of its letter groups, and how the largest stands out."""
     if not len(words.start):
-        return np.zeros((0, 4), np.float32)
+        return np.zeros((0, EVIDENCE), np.float32)
     word, group = buckets(words)
     of_groups = np.append(odds[1][group], np.float32(0))
     bounds = np.stack([words.start, words.end], 1).ravel()
@@ -104,8 +168,9 @@ class Network:
         pooled = np.einsum("tn,tnh->nh", weight, both)
         return pooled @ w["out"] + w["base"], kept | {"both": both, "weight": weight, "pooled": pooled, "real": real}
 
-    def gradients(self, x: np.ndarray, real: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean cross entropy, by the chain rule back through attention and time."""
+    def gradients(self, x: np.ndarray, real: np.ndarray, label: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Of the mean cross entropy, by the chain rule back through attention and time: for
+        each weight, and for the inputs."""
         w, n = self.weights, self.hidden
         logit, k = self.forward(x, real)
         error = (sigmoid(logit) - label)[:, None] / len(label)
@@ -114,6 +179,7 @@ class Network:
         toward = np.einsum("tnh,nh->tn", k["both"], pooled)
         focus = k["weight"] * (toward - (k["weight"] * toward).sum(0))
         grad["attention"] = np.einsum("tn,tnh->h", focus, k["both"])
+        of_x = np.zeros_like(x)
         states = k["weight"][:, :, None] * pooled + focus[:, :, None] * w["attention"]
         for i, way in enumerate("fb"):
             state, back = w[f"state_{way}"], np.zeros((x.shape[1], n), x.dtype)
@@ -130,15 +196,23 @@ class Network:
                 back = back - step * z + of_g @ state.T
             grad[f"state_{way}"], grad[f"bias_{way}"] = of_state, of_input.sum((0, 1))
             grad[f"in_{way}"] = np.einsum("tnd,tnh->dh", x, of_input)
-        return grad
+            of_x += of_input @ w[f"in_{way}"].T
+        return grad, of_x
 
-    def fit(self, x: np.ndarray, real: np.ndarray, label: np.ndarray, steps: int = STEPS) -> None:
-        """Adam over random batches, half of each from either class."""
+    def fit(self, x: np.ndarray, real: np.ndarray, label: np.ndarray, words: Spelling, at: np.ndarray, vectors: Vectors, seen: tuple[np.ndarray, np.ndarray], steps: int = STEPS) -> None:
+        """Adam over random batches, half of each from either class. x has the evidence by step and
+        window, and `at` which of `words` stands there. Their vectors learn too."""
+        learning = VectorSteps(vectors, seen)
         draw, classes = np.random.default_rng(2).choice, [np.flatnonzero(label == y) for y in (0, 1)]
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
             some = np.concatenate([draw(c, BATCH // 2) for c in classes])
-            for k, g in self.gradients(x[:, some], real[:, some], label[some]).items():
+            distinct, place = np.unique(at[:, some], return_inverse=True)
+            own = words.take(distinct)
+            gradients, of_x = self.gradients(np.concatenate([x[:, some], vectors.of(own)[place.reshape(len(at), -1)]], 2), real[:, some], label[some])
+            toward = of_x[:, :, EVIDENCE:].reshape(-1, WORD_SIZE + GROUP_SIZE)
+            learning.step(own, np.stack([np.bincount(place.ravel(), column, len(distinct)) for column in toward.T], 1))
+            for k, g in gradients.items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.999 * square[k] + 0.001 * g * g
                 change = RATE * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
@@ -148,13 +222,15 @@ class Network:
 @dataclass
 class ToxicityModel:
     odds: tuple[np.ndarray, np.ndarray]
+    vectors: Vectors
     network: Network
     slope: float = 1.0
     base: float = 0.0
 
-    def most_suspicious(self, words: Words, x: np.ndarray) -> np.ndarray:
-        """The largest window logit of each text, given each word's inputs; minus infinity
+    def most_suspicious(self, words: Words, known: np.ndarray) -> np.ndarray:
+        """The largest window logit of each text, given the evidence on each word; minus infinity
         without words."""
+        x = np.hstack([known, self.vectors.of(Spelling.of(words))])
         text, first, size = windows(words.counts, words.row[:-1])
         out = np.full(len(words.counts), -np.inf)
         for at in range(0, len(text), SCORED):
@@ -167,7 +243,7 @@ class ToxicityModel:
         return out
 
     def score(self, words: Words) -> np.ndarray:
-        most = self.most_suspicious(words, inputs(words, self.odds))
+        most = self.most_suspicious(words, evidence(words, self.odds))
         return np.where(np.isfinite(most), sigmoid(self.slope * np.where(np.isfinite(most), most, 0) + self.base), 0.0)
 
 
@@ -190,14 +266,14 @@ def _row_counts(words: Words, toxic: np.ndarray) -> list[np.ndarray]:
 def constant(toxic: bool) -> ToxicityModel:
     """A model that gives all texts with words 1, or 0."""
     nothing = tuple(np.zeros(1 << bits, np.float32) for bits in (WORD_BITS, GROUP_BITS))
-    return ToxicityModel(nothing, Network(4), 0.0, 30.0 if toxic else -30.0)
+    return ToxicityModel(nothing, Vectors(), Network(WIDTH), 0.0, 30.0 if toxic else -30.0)
 
 
 def train(texts: pa.Table) -> ToxicityModel:
     """Fit a model to a table of text and toxic. Without words in the texts of both classes, all
     texts get the label that most have (0 on a tie).
 
-    The log-odds that the network sees in training leave out the text at hand, as they will for texts it
+    Vectors and weights are learned together. The log-odds that the network sees in training leave out the text at hand, as they will for texts it
     has never seen. It learns from each text's window with the largest log-odds and, of
     texts that aren't toxic, another one. The last step fits how a text's highest window
     logit becomes its score. Texts are worked through in pieces, so little is in memory.
@@ -220,9 +296,9 @@ def train(texts: pa.Table) -> ToxicityModel:
     }
 
     def seen_in_training(words: Words, toxic: np.ndarray) -> np.ndarray:
-        return np.where(np.repeat(toxic, words.counts)[:, None], inputs(words, unseen[True]), inputs(words, unseen[False]))
+        return np.where(np.repeat(toxic, words.counts)[:, None], evidence(words, unseen[True]), evidence(words, unseen[False]))
 
-    step, chosen = np.arange(WINDOW)[:, None], []
+    step, chosen, spelled, before = np.arange(WINDOW)[:, None], [], [], 0
     for words, toxic in parts():
         x = seen_in_training(words, toxic)
         text, first, size = windows(words.counts, words.row[:-1])
@@ -233,13 +309,18 @@ def train(texts: pa.Table) -> ToxicityModel:
         top = order[np.r_[True, np.diff(text[order]) > 0]]
         others = draw.permutation(np.setdiff1d(np.arange(len(text))[~toxic[text]], top))[: len(top)]
         some = np.concatenate([top, others])
-        chosen.append((x[np.minimum(first[some] + step, len(x) - 1)], step < size[some], toxic[text[some]]))
-    if len({label for _, _, toxic in chosen for label in np.unique(toxic).tolist()}) < 2:
+        at = np.minimum(first[some] + step, len(x) - 1)
+        distinct, place = np.unique(at, return_inverse=True)
+        spelled.append(Spelling.of(words).take(distinct))
+        chosen.append((x[at], step < size[some], before + place.reshape(at.shape), toxic[text[some]]))
+        before += len(distinct)
+    if len({label for *_, toxic in chosen for label in np.unique(toxic).tolist()}) < 2:
         return constant(2 * n[0] > len(label))
-    network = Network(4)
-    x, real, toxic = (np.concatenate(c, axis=-2 if i == 0 else -1) for i, c in enumerate(zip(*chosen)))
-    network.fit(x, real, toxic.astype(np.float32))
-    model = ToxicityModel(tables, network)
+    network, vectors = Network(WIDTH), Vectors()
+    x, real, at, toxic = (np.concatenate(c, axis=-2 if i == 0 else -1) for i, c in enumerate(zip(*chosen)))
+    seen = counts[0] + counts[1] >= SEEN, counts[2] + counts[3] >= SEEN
+    network.fit(x, real, toxic.astype(np.float32), Spelling.joined(spelled), at, vectors, seen)
+    model = ToxicityModel(tables, vectors, network)
     most = np.concatenate([model.most_suspicious(words, seen_in_training(words, toxic)) for words, toxic in parts()])
     toxic = label
     seen, weight = np.isfinite(most), np.where(toxic, 0.5 / n[0], 0.5 / n[1])

@@ -242,8 +242,9 @@ def test_toxicity_learns_and_its_gradient_is_right(spark):
         p = toxicity.sigmoid(network.forward(x, real)[0])
         return -np.mean(label * np.log(p) + (1 - label) * np.log(1 - p))
 
-    for name, gradient in network.gradients(x, real, label).items():
-        weight = network.weights[name].reshape(-1)
+    gradients, of_x = network.gradients(x, real, label)
+    for name, gradient in [*gradients.items(), ("inputs", of_x)]:
+        weight = (x if name == "inputs" else network.weights[name]).reshape(-1)
         for i in range(len(weight)):
             weight[i] += 1e-5
             up = loss()
