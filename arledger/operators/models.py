@@ -8,8 +8,8 @@ stages; nothing is collected to the driver except the fitted coefficients.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -17,10 +17,24 @@ from pyspark.sql import functions as F
 
 from arledger.functions import delayed_time, late_flag, on_time_score
 from arledger.operators.invoices import latest_snapshot
+from arledger.session import fresh_dir
 
 SEED = 7
 
 
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit a pipeline that ends in a logistic regression, so that tasks can apply it in any session.
+
+    A regression fresh from training holds its training summary and thereby the Spark session,
+    which can't be sent to tasks once some job in it has observed a metric.  One that was stored
+    and read again has no summary.
+    """
+    *steps, regression = pipeline.fit(train).stages
+    path = fresh_dir(train.sparkSession, "regression")
+    regression.save(path)
+    return PipelineModel([*steps, LogisticRegressionModel.load(path)])
+
+
 def payment_behaviour(payments: DataFrame) -> DataFrame:
     """Per customer id: payments, late share, on-time score and mean signed delay."""
     per = (payments.where(F.col("customerid").isNotNull()).groupBy("customerid")
@@ -69,7 +83,7 @@ def agency_rating_model(payments: DataFrame, customers: DataFrame, agency: DataF
                                    "region_v", "sub_v"], outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"),
     ])
-    model = pipeline.fit(train)
+    model = _fit(pipeline, train)
     labels = model.stages[0].labelsArray[0]
     to_rating = IndexToString(inputCol="prediction", outputCol="predicted_rating",
                               labels=list(labels))
@@ -135,7 +149,7 @@ def late_payment_model(invoices: DataFrame, customers: DataFrame,
                         outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(train)
+    model = _fit(pipeline, train)
     p_late = vector_to_array("probability")[1]
     scores = model.transform(open_rows).select("record_number", "customer_id",
                                                p_late.alias("p_late"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from arledger.operators import models
 from arledger.plans import analytics as jobs
+from arledger.sources.tables import append_counted
 from tests.oracle import duck_rows
 
 
@@ -70,6 +71,17 @@ def test_late_payment_model_learns_from_earlier_payments_alone(spark):
     assert len({round(r.p_late, 6) for r in models.late_payment_model(single, customers)[1].collect()}) == 1
 
 
+def test_late_payment_model_scores_after_a_write_counted_its_rows(spark, tmp_path):
+    assert append_counted(spark.range(3), str(tmp_path / "counted")) == 3
+    customers = spark.createDataFrame([(1, "Co 1", "EMEA", "West")], "customer_id long, customer_name string, region string, sub_region string")
+    paid = invoices_of(spark, [(n, 1, n, 45 if n % 2 else 20) for n in range(60)])
+    still_open = paid.where("record_number < 5").selectExpr(
+        "record_number + 100 as record_number", "customer_id", "'Posted' as state", "document_name", "as_of_date", "invoice_date", "due_date",
+        "revised_due_date", "cast(null as date) as date_fully_paid", "total_amount_base", "total_amount_base as total_due_base")
+    scores = models.late_payment_model(paid.union(still_open), customers)[0].collect()
+    assert {r.record_number for r in scores} == set(range(100, 105)) and all(0 <= r.p_late <= 1 for r in scores)
+
+
 def test_agency_model_scores_only_unrated_payers(spark, sf01):
     got = jobs.agency_rating_model(spark, sf01)
     rated = {r[0] for r in duck_rows(sf01, "select customer_name from agency_rating")}
