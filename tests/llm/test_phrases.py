@@ -3,8 +3,11 @@ import re
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from arledger.llm import phrases
 from arledger.llm.phrases import collocations
 
 
@@ -48,3 +51,20 @@ def test_tables_without_frequent_phrases_give_no_rows(spark):
     empty = spark.createDataFrame([], "lang string, text string, n int, words string, score double")
     assert collocations(empty).isEmpty()
     assert collocations(spark.createDataFrame([(None, "a b", 1)], "lang string, text string, n int")).isEmpty()
+
+
+def test_a_phrase_is_sent_once_a_core_however_many_parts_the_texts_have(spark, monkeypatch):
+    sent, suffixes = [], phrases._suffixes
+    monkeypatch.setattr(phrases, "_suffixes", lambda *given: sent.append(suffixes(*given)) or sent[-1])
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(0, 200 * cores, 1, 10 * cores).selectExpr("'en' AS lang", "'a b c' AS text")
+    counts = {r.phrase: r.n for r in phrases.phrase_counts(docs, 100)[0].collect()}
+    assert counts == dict.fromkeys(["a", "b", "c", "a b", "b c", "a b c"], 200 * cores)
+    assert sent[0].count() <= 3 * cores
+
+
+def test_a_rare_word_passes_only_with_frequent_ones_in_both_its_buckets():
+    runs = phrases.Runs(pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["word"]}))
+    for tables, passes in (([0], False), ([1], False), ([0, 1], True)):
+        often = pa.table({"bucket": pa.array([runs.bucket(1, table)[0] for table in tables])})
+        assert runs.frequent([phrases._filter(often)])[0].tolist() == [passes]
